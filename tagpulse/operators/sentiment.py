@@ -63,67 +63,74 @@ class RuleConstants:
     normalization_alpha: float = 15.0
 
 
+def _shift(arr: Column, d: int, n: Column, element_type: str) -> Column:
+    """The array moved right by ``d`` places, nulls in front, same length."""
+    padded = F.concat(F.array_repeat(F.lit(None).cast(element_type), d), arr)
+    return F.slice(padded, 1, n)
+
+
 def rule_based_score(text, lexicon: Lexicon, modifiers: Modifiers, constants: RuleConstants = RuleConstants()) -> Column:
     """VADER-style compound score of a text, in [-1, 1]; null for null text.
 
     Per token: the lexicon valence (degree words score 0 themselves); an
     all-caps word in mixed-case text gains ``caps_increment`` in magnitude; a
     booster or dampener among the three preceding tokens shifts the
-    magnitude by its weight (decayed with distance); each negation among the
-    three preceding tokens multiplies by its weight; words before the first
-    contrast word are weighted by its ``contrast_before`` weight and words
-    after it by its ``contrast_after`` weight. Exclamation and question marks
-    then add to the magnitude of a non-zero sum, and the sum ``s`` is
-    normalised to ``s / sqrt(s^2 + alpha)``.
+    magnitude by its weight (decayed with distance, plus ``caps_increment``
+    when it is shouted); each negation among the three preceding tokens
+    multiplies by its weight; words before the first contrast word are
+    weighted by its ``contrast_before`` weight and words after it by its
+    ``contrast_after`` weight. Exclamation and question marks then add to
+    the magnitude of a non-zero sum, and the sum ``s`` is normalised to
+    ``s / sqrt(s^2 + alpha)``.
+
+    Every step is an array-level expression: neighbours come from shifted
+    copies of the token arrays combined with ``zip_with``, so the work per
+    post is linear in its length.
     """
     text = F.col(text) if isinstance(text, str) else text
     c = constants
     tokens = word_tokens(clean_text(text))
+    n = F.size(tokens)
     lex = lexicon.map()
     degree = F.map_concat(modifiers.map("booster"), modifiers.map("dampener"))
     negation = modifiers.map("negation")
     before = modifiers.map("contrast_before")
     after = modifiers.map("contrast_after")
 
-    def bare(t):
-        return strip_ascii_punctuation(F.lower(t))
-
-    def is_caps(t):
-        return (t == F.upper(t)) & (t != F.lower(t))
+    words = F.transform(tokens, lambda t: strip_ascii_punctuation(F.lower(t)))
+    caps = F.transform(tokens, lambda t: (t == F.upper(t)) & (t != F.lower(t)))
+    plain = F.transform(tokens, lambda t: (t != F.upper(t)))
+    mixed = F.exists(caps, lambda x: x) & F.exists(plain, lambda x: x)
+    shouted = F.when(mixed, caps).otherwise(F.transform(caps, lambda x: F.lit(False)))
 
-    has_letters = F.transform(tokens, lambda t: F.upper(t) != F.lower(t))
-    caps_flags = F.transform(tokens, is_caps)
-    mixed = F.exists(caps_flags, lambda x: x) & F.exists(
-        F.arrays_zip(caps_flags.alias("caps"), has_letters.alias("letters")),
-        lambda z: (~z["caps"]) & z["letters"],
+    base = F.zip_with(
+        tokens, words, lambda t, w: F.when(F.map_contains_key(degree, w), F.lit(0.0)).otherwise(token_valence(t, lex))
     )
-    words = F.transform(tokens, bare)
-    contrast_at = F.array_position(F.transform(words, lambda w: F.map_contains_key(before, w)), True)
-    contrast_word = F.get(words, (contrast_at - 1).cast("int"))
-
-    def adjusted(t, i):
-        w = F.get(words, i)
-        base = F.when(F.map_contains_key(degree, w), F.lit(0.0)).otherwise(token_valence(t, lex))
-        sign = F.signum(base)
-        v = base + F.when(is_caps(t) & mixed, sign * F.lit(c.caps_increment)).otherwise(F.lit(0.0))
-        for d, decay in enumerate(c.degree_decay, start=1):
-            prev_t = F.get(tokens, i - d)
-            prev_w = F.get(words, i - d)
-            shift = F.coalesce(F.try_element_at(degree, prev_w), F.lit(0.0)) * F.lit(decay)
-            shift = shift + F.when(
-                (F.abs(shift) > 0) & F.coalesce(is_caps(prev_t), F.lit(False)) & mixed,
-                F.signum(shift) * F.lit(c.caps_increment),
-            ).otherwise(F.lit(0.0))
-            v = v + sign * shift
-        for d in range(1, len(c.degree_decay) + 1):
-            prev_w = F.get(words, i - d)
-            v = v * F.coalesce(F.try_element_at(negation, prev_w), F.lit(1.0))
-        weight = F.when(contrast_at == 0, F.lit(1.0)).when(
-            i + 1 < contrast_at, F.coalesce(F.try_element_at(before, contrast_word), F.lit(1.0))
-        ).when(i + 1 > contrast_at, F.coalesce(F.try_element_at(after, contrast_word), F.lit(1.0))).otherwise(F.lit(1.0))
-        return v * weight
-
-    total = F.aggregate(F.transform(tokens, adjusted), F.lit(0.0), lambda acc, x: acc + x)
+    v = F.zip_with(base, shouted, lambda x, s: x + F.when(s, F.signum(x) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)))
+    for d, decay in enumerate(c.degree_decay, start=1):
+        prev_words = _shift(words, d, n, "string")
+        prev_shouted = _shift(shouted, d, n, "boolean")
+        shift = F.zip_with(
+            F.transform(prev_words, lambda w: F.coalesce(F.try_element_at(degree, w), F.lit(0.0)) * F.lit(decay)),
+            prev_shouted,
+            lambda s, up: s + F.when((s != 0) & F.coalesce(up, F.lit(False)), F.signum(s) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)),
+        )
+        v = F.zip_with(v, shift, lambda x, s: x + F.signum(x) * s)
+    for d in range(1, len(c.degree_decay) + 1):
+        factor = F.transform(_shift(words, d, n, "string"), lambda w: F.coalesce(F.try_element_at(negation, w), F.lit(1.0)))
+        v = F.zip_with(v, factor, lambda x, m: x * m)
+
+    at = F.array_position(F.transform(words, lambda w: F.map_contains_key(before, w)), True).cast("int")
+    word_at = F.get(words, at - 1)
+    weights = F.when(at == 0, F.array_repeat(F.lit(1.0), n)).otherwise(
+        F.concat(
+            F.array_repeat(F.coalesce(F.try_element_at(before, word_at), F.lit(1.0)), at - 1),
+            F.array(F.lit(1.0)),
+            F.array_repeat(F.coalesce(F.try_element_at(after, word_at), F.lit(1.0)), n - at),
+        )
+    )
+    total = F.aggregate(F.zip_with(v, weights, lambda x, w: x * w), F.lit(0.0), lambda acc, x: acc + x)
+
     exclamations = F.least(F.length(text) - F.length(F.translate(text, "!", "")), F.lit(c.max_exclamations))
     questions = F.length(text) - F.length(F.translate(text, "?", ""))
     emphasis = exclamations * F.lit(c.exclamation_increment) + F.when(
