@@ -61,7 +61,7 @@ def induce_valences(posts: DataFrame, lexicon: Lexicon, min_posts: int = 20, pri
     kept within [-4, 4]. Only words held by at least ``min_posts`` rows are
     returned.
     """
-    lex = lexicon.map()
+    lex = lexicon.lookup()
     tokens = word_tokens(clean_text("text"))
     per_token = F.transform(tokens, lambda t: F.struct(token_valence(t, lex).alias("v"), F.lower(t).alias("w")))
     scored = posts.select(per_token.alias("toks"))

@@ -38,6 +38,36 @@ def literal_map(keys: list, values: list, value_type: str = "string") -> Column:
     return F.map_from_arrays(F.lit(keys), F.lit(values).cast(f"array<{value_type}>"))
 
 
+class LengthBucketedMap:
+    """A literal string-keyed map split into one small map per key length.
+
+    Spark probes a map by scanning its keys; probing the map of the key's
+    own length first scans only keys that can match, which makes each probe
+    several times cheaper for lookups of a few hundred entries.
+    """
+
+    def __init__(self, entries: dict, value_type: str = "string"):
+        by_length: dict = {}
+        for key, value in entries.items():
+            by_length.setdefault(len(key), {})[key] = value
+        lengths = sorted(by_length)
+        self.value_type = value_type
+        if lengths:
+            inner = [literal_map(list(by_length[n]), list(by_length[n].values()), value_type) for n in lengths]
+            self.column = F.map_from_arrays(F.lit(lengths), F.array(*inner))
+        else:
+            self.column = None
+
+    def get(self, key: Column) -> Column:
+        """The value for ``key``, or null."""
+        if self.column is None:
+            return F.lit(None).cast(self.value_type)
+        return F.try_element_at(F.try_element_at(self.column, F.length(key)), key)
+
+    def contains(self, key: Column) -> Column:
+        return self.get(key).isNotNull()
+
+
 @dataclass
 class TopicDictionary:
     """Topic dictionary resolved to one topic per tag.
@@ -82,6 +112,12 @@ class TopicDictionary:
     def normalized_map(self) -> Column:
         return literal_map(list(self.normalized), list(self.normalized.values()))
 
+    def strict_lookup(self) -> LengthBucketedMap:
+        return LengthBucketedMap(self.strict)
+
+    def normalized_lookup(self) -> LengthBucketedMap:
+        return LengthBucketedMap(self.normalized)
+
     def normalized_all_map(self) -> Column:
         return literal_map(list(self.normalized_all), list(self.normalized_all.values()), "array<string>")
 
@@ -106,6 +142,9 @@ class Lexicon:
     def map(self) -> Column:
         return literal_map(list(self.valences), list(self.valences.values()), "double")
 
+    def lookup(self) -> LengthBucketedMap:
+        return LengthBucketedMap(self.valences, "double")
+
 
 @dataclass
 class Modifiers:

@@ -18,22 +18,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, strip_ascii_punctuation, word_tokens
-from tagpulse.operators.lookups import Lexicon, Modifiers
+from tagpulse.operators.lookups import LengthBucketedMap, Lexicon, Modifiers
 
 
-def token_valence(token: Column, lexicon_map: Column) -> Column:
+def token_valence(token: Column, lexicon_map: LengthBucketedMap) -> Column:
     """Valence of one token: lower-case form, else lower-case form trimmed of
-    edge ASCII punctuation, else 0."""
+    edge ASCII punctuation, else 0. The trimmed form is looked up only when
+    trimming changes the token."""
     lowered = F.lower(token)
+    trimmed = strip_ascii_punctuation(lowered)
     return F.coalesce(
-        F.try_element_at(lexicon_map, lowered),
-        F.try_element_at(lexicon_map, strip_ascii_punctuation(lowered)),
+        lexicon_map.get(lowered),
+        F.when(F.length(trimmed) != F.length(lowered), lexicon_map.get(trimmed)),
         F.lit(0.0),
     )
 
 
 def lexicon_score_of_cleaned(cleaned: Column, lexicon: Lexicon) -> Column:
-    lexicon_map = lexicon.map()
+    lexicon_map = lexicon.lookup()
     valences = F.transform(word_tokens(cleaned), lambda t: token_valence(t, lexicon_map))
     return F.aggregate(valences, F.lit(0.0), lambda acc, x: acc + x)
 
@@ -91,7 +93,7 @@ def rule_based_score(text, lexicon: Lexicon, modifiers: Modifiers, constants: Ru
     c = constants
     tokens = word_tokens(clean_text(text))
     n = F.size(tokens)
-    lex = lexicon.map()
+    lex = lexicon.lookup()
     degree = F.map_concat(modifiers.map("booster"), modifiers.map("dampener"))
     negation = modifiers.map("negation")
     before = modifiers.map("contrast_before")

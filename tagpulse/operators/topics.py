@@ -19,12 +19,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, extract_hashtags, split_tokens
-from tagpulse.operators.lookups import TopicDictionary
+from tagpulse.operators.lookups import LengthBucketedMap, TopicDictionary
 
 
-def _hits(keys: Column, lookup: Column) -> Column:
+def _hits(keys: Column, lookup: LengthBucketedMap) -> Column:
     """Topics of the keys found in ``lookup``, in key order."""
-    return F.array_compact(F.transform(keys, lambda k: F.try_element_at(lookup, k)))
+    return F.array_compact(F.transform(keys, lambda k: lookup.get(k)))
 
 
 def _first_hit(keys: Column, lookup: Column) -> Column:
@@ -42,11 +42,11 @@ def first_only(hits: Column) -> Column:
 
 def strict_hits_of_cleaned(cleaned: Column, dictionary: TopicDictionary) -> Column:
     lowered = F.transform(split_tokens(cleaned), lambda t: F.lower(t))
-    return _hits(lowered, dictionary.strict_map())
+    return _hits(lowered, dictionary.strict_lookup())
 
 
 def normalized_hits_of_tags(hashtags: Column, dictionary: TopicDictionary) -> Column:
-    return _hits(hashtags, dictionary.normalized_map())
+    return _hits(hashtags, dictionary.normalized_lookup())
 
 
 def strict_topic_of_cleaned(cleaned: Column, dictionary: TopicDictionary) -> Column:
@@ -61,7 +61,7 @@ def strict_topic(line, dictionary: TopicDictionary) -> Column:
 
 
 def normalized_topic_of_tags(hashtags: Column, dictionary: TopicDictionary) -> Column:
-    return _first_hit(hashtags, dictionary.normalized_map())
+    return _first_hit(hashtags, dictionary.normalized_lookup())
 
 
 def normalized_topic(text, dictionary: TopicDictionary) -> Column:

@@ -24,11 +24,26 @@ log = logging.getLogger(__name__)
 RESULT = ["topic", "sentiment_sum", "post_count", "average_sentiment"]
 
 
-def run_line_topic_sentiment(spark: SparkSession, data_dir: str, work: str, transport=None, on_error: str = "raise") -> ResultTableSink:
-    """Run the line job over what ``relay_lines`` holds now, resuming from ``work``'s checkpoint."""
+def run_line_topic_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    work: str,
+    lines_dir: str | None = None,
+    transport=None,
+    on_error: str = "raise",
+    printer=log.info,
+) -> ResultTableSink:
+    """Run the line job over what ``relay_lines`` holds now, resuming from ``work``'s checkpoint.
+
+    Lines are read from ``lines_dir`` (default ``data_dir``), the dictionary
+    and lexicon from ``data_dir``. Each non-empty batch result is printed,
+    stored under ``work/results`` and, given a ``transport``, published as a
+    snapshot.
+    """
     store = ResultTableSink(f"{work}/results")
-    publisher = TopicResultPublisher(transport=transport, store=store, printer=log.info, on_error=on_error)
-    result = jobs.line_topic_sentiment(stream_table(spark, data_dir, "relay_lines"), inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir))
+    publisher = TopicResultPublisher(transport=transport, store=store, printer=printer, on_error=on_error)
+    lines = stream_table(spark, lines_dir or data_dir, "relay_lines")
+    result = jobs.line_topic_sentiment(lines, inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir))
     jobs.run_available(result, publisher, f"{work}/checkpoint")
     return store
 
