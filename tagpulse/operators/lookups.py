@@ -188,21 +188,29 @@ class Subscription:
             box,
         )
 
-    def language_test(self, lang="lang") -> Column:
+    def language_test(self, lang="lang", pushable: bool = False) -> Column:
+        """Exact language code match; null language fails.
+
+        With ``pushable`` the bare ``IN`` predicate is returned (null for a
+        null language), which the Parquet scan can evaluate; use it only in
+        filter position, where null and false both drop the row.
+        """
         lang = F.col(lang) if isinstance(lang, str) else lang
         if not self.languages:
             return F.lit(False)
-        return F.coalesce(lang.isin(self.languages), F.lit(False))
+        test = lang.isin(self.languages)
+        return test if pushable else F.coalesce(test, F.lit(False))
 
-    def box_test(self, lon="lon", lat="lat") -> Column | None:
-        """None when the subscription has no box."""
+    def box_test(self, lon="lon", lat="lat", pushable: bool = False) -> Column | None:
+        """Bounds included; null coordinates are outside. None when the
+        subscription has no box. ``pushable`` as for ``language_test``."""
         if self.box is None:
             return None
         lon = F.col(lon) if isinstance(lon, str) else lon
         lat = F.col(lat) if isinstance(lat, str) else lat
         b = self.box
         inside = (lon >= b["west"]) & (lon <= b["east"]) & (lat >= b["south"]) & (lat <= b["north"])
-        return F.coalesce(inside, F.lit(False))
+        return inside if pushable else F.coalesce(inside, F.lit(False))
 
     def track_test(self, hashtags: Column) -> Column | None:
         """None when the subscription tracks nothing.

@@ -15,13 +15,13 @@ POST_COLUMNS = ["post_id", "created_at", "received_at", "author_id", "lang", "te
 def language_filter(spark: SparkSession, data_dir: str, sub_id: int = inputs.TRACKING_SUBSCRIPTION) -> DataFrame:
     """Stored rows whose language the subscription accepts (exact codes)."""
     s = inputs.subscription(spark, data_dir, sub_id)
-    return inputs.posts(spark, data_dir, POST_COLUMNS, where=s.language_test())
+    return inputs.posts(spark, data_dir, POST_COLUMNS, where=s.language_test(pushable=True))
 
 
 def bounding_box_filter(spark: SparkSession, data_dir: str, sub_id: int = inputs.TRACKING_SUBSCRIPTION) -> DataFrame:
     """Stored rows located inside the subscription's box, bounds included."""
     s = inputs.subscription(spark, data_dir, sub_id)
-    test = s.box_test()
+    test = s.box_test(pushable=True)
     return inputs.posts(spark, data_dir, POST_COLUMNS, where=test if test is not None else F.lit(False))
 
 
