@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators import aggregates
+from tagpulse.functions.text import extract_hashtags
+from tagpulse.operators.sentiment import polarity, rule_based_score
+from tagpulse.operators.topics import first_only, normalized_hits_of_tags
 from tagpulse.operators.units import normalized_units, posts_to_lines, strict_units
 from tagpulse.plans import inputs
 
@@ -104,3 +107,18 @@ def topic_sentiment_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         matched_only=True,
     )
     return aggregates.topic_sentiment(units, keys=("cell_lon", "cell_lat"))
+
+
+def topic_sentiment_rule_based(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-topic mean sign of the rule-based (VADER-style) compound score.
+
+    Units and topics as in normalized mode, repeats included; the polarity is
+    the sign of the compound score, with no neutral band.
+    """
+    d = inputs.dictionary(spark, data_dir)
+    lex = inputs.lexicon(spark, data_dir)
+    mods = inputs.modifiers(spark, data_dir)
+    posts = inputs.posts(spark, data_dir, ["text"])
+    staged = posts.select("text", F.explode(first_only(normalized_hits_of_tags(extract_hashtags("text"), d))).alias("topic"))
+    units = staged.select("topic", polarity(rule_based_score("text", lex, mods)).alias("polarity"))
+    return aggregates.topic_sentiment(units)
