@@ -3,7 +3,7 @@
 ``lexicon_score`` is the project's scorer: the sum of the valences of the
 cleaned tokens, reduced to a polarity of -1, 0 or +1.
 
-``rule_based_score`` is a VADER-style model (Hutto and Gilbert, ICWSM 2014)
+``with_rule_based_score`` adds a VADER-style model (Hutto and Gilbert, ICWSM 2014)
 built from array expressions: lexicon lookup adjusted for capitals, degree
 words, negation, contrast and emphasis, normalised to a compound score in
 [-1, 1]. It is VADER-style, not a copy of any published implementation; its
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, strip_ascii_punctuation, word_tokens
@@ -71,8 +71,15 @@ def _shift(arr: Column, d: int, n: Column, element_type: str) -> Column:
     return F.slice(padded, 1, n)
 
 
-def rule_based_score(text, lexicon: Lexicon, modifiers: Modifiers, constants: RuleConstants = RuleConstants()) -> Column:
-    """VADER-style compound score of a text, in [-1, 1]; null for null text.
+def with_rule_based_score(
+    df: DataFrame,
+    text: str,
+    lexicon: Lexicon,
+    modifiers: Modifiers,
+    out: str = "compound",
+    constants: RuleConstants = RuleConstants(),
+) -> DataFrame:
+    """Add a VADER-style compound score of ``text`` in [-1, 1] (null for null text).
 
     Per token: the lexicon valence (degree words score 0 themselves); an
     all-caps word in mixed-case text gains ``caps_increment`` in magnitude; a
@@ -85,58 +92,77 @@ def rule_based_score(text, lexicon: Lexicon, modifiers: Modifiers, constants: Ru
     the magnitude of a non-zero sum, and the sum ``s`` is normalised to
     ``s / sqrt(s^2 + alpha)``.
 
-    Every step is an array-level expression: neighbours come from shifted
-    copies of the token arrays combined with ``zip_with``, so the work per
-    post is linear in its length.
+    Each step is its own projection of array columns, and neighbours come
+    from shifted copies combined with ``zip_with``: every array is computed
+    once per post and the work is linear in the post's length.
     """
-    text = F.col(text) if isinstance(text, str) else text
     c = constants
-    tokens = word_tokens(clean_text(text))
-    n = F.size(tokens)
     lex = lexicon.lookup()
     degree = F.map_concat(modifiers.map("booster"), modifiers.map("dampener"))
     negation = modifiers.map("negation")
     before = modifiers.map("contrast_before")
     after = modifiers.map("contrast_after")
-
-    words = F.transform(tokens, lambda t: strip_ascii_punctuation(F.lower(t)))
-    caps = F.transform(tokens, lambda t: (t == F.upper(t)) & (t != F.lower(t)))
-    plain = F.transform(tokens, lambda t: (t != F.upper(t)))
-    mixed = F.exists(caps, lambda x: x) & F.exists(plain, lambda x: x)
-    shouted = F.when(mixed, caps).otherwise(F.transform(caps, lambda x: F.lit(False)))
-
-    base = F.zip_with(
-        tokens, words, lambda t, w: F.when(F.map_contains_key(degree, w), F.lit(0.0)).otherwise(token_valence(t, lex))
+    keep = df.columns
+    col = F.col
+
+    s1 = df.select(*keep, word_tokens(clean_text(text)).alias("_tok"))
+    s2 = s1.select(
+        *keep,
+        "_tok",
+        F.size("_tok").alias("_n"),
+        F.transform("_tok", lambda t: strip_ascii_punctuation(F.lower(t))).alias("_w"),
+        F.transform("_tok", lambda t: (t == F.upper(t)) & (t != F.lower(t))).alias("_caps"),
+        F.exists("_tok", lambda t: t != F.upper(t)).alias("_plain"),
+    )
+    s3 = s2.select(
+        *keep,
+        "_n",
+        "_w",
+        F.when(F.exists("_caps", lambda x: x) & col("_plain"), col("_caps"))
+        .otherwise(F.transform("_caps", lambda x: F.lit(False)))
+        .alias("_sh"),
+        F.zip_with(
+            "_tok", "_w", lambda t, w: F.when(F.map_contains_key(degree, w), F.lit(0.0)).otherwise(token_valence(t, lex))
+        ).alias("_v0"),
+        F.array_position(F.transform("_w", lambda w: F.map_contains_key(before, w)), True).cast("int").alias("_at"),
     )
-    v = F.zip_with(base, shouted, lambda x, s: x + F.when(s, F.signum(x) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)))
+    shifted = []
     for d, decay in enumerate(c.degree_decay, start=1):
-        prev_words = _shift(words, d, n, "string")
-        prev_shouted = _shift(shouted, d, n, "boolean")
+        prev_w = _shift(col("_w"), d, col("_n"), "string")
+        shifted += [
+            F.transform(prev_w, lambda w, decay=decay: F.coalesce(F.try_element_at(degree, w), F.lit(0.0)) * F.lit(decay)).alias(f"_deg{d}"),
+            _shift(col("_sh"), d, col("_n"), "boolean").alias(f"_up{d}"),
+            F.transform(prev_w, lambda w: F.coalesce(F.try_element_at(negation, w), F.lit(1.0))).alias(f"_neg{d}"),
+        ]
+    word_at = F.get(col("_w"), col("_at") - 1)
+    weights = F.when(col("_at") == 0, F.array_repeat(F.lit(1.0), col("_n"))).otherwise(
+        F.concat(
+            F.array_repeat(F.coalesce(F.try_element_at(before, word_at), F.lit(1.0)), col("_at") - 1),
+            F.array(F.lit(1.0)),
+            F.array_repeat(F.coalesce(F.try_element_at(after, word_at), F.lit(1.0)), col("_n") - col("_at")),
+        )
+    )
+    s4 = s3.select(*keep, "_v0", "_sh", weights.alias("_wt"), *shifted)
+
+    v = F.zip_with("_v0", "_sh", lambda x, up: x + F.when(up, F.signum(x) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)))
+    for d in range(1, len(c.degree_decay) + 1):
         shift = F.zip_with(
-            F.transform(prev_words, lambda w: F.coalesce(F.try_element_at(degree, w), F.lit(0.0)) * F.lit(decay)),
-            prev_shouted,
+            f"_deg{d}",
+            f"_up{d}",
             lambda s, up: s + F.when((s != 0) & F.coalesce(up, F.lit(False)), F.signum(s) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)),
         )
         v = F.zip_with(v, shift, lambda x, s: x + F.signum(x) * s)
     for d in range(1, len(c.degree_decay) + 1):
-        factor = F.transform(_shift(words, d, n, "string"), lambda w: F.coalesce(F.try_element_at(negation, w), F.lit(1.0)))
-        v = F.zip_with(v, factor, lambda x, m: x * m)
-
-    at = F.array_position(F.transform(words, lambda w: F.map_contains_key(before, w)), True).cast("int")
-    word_at = F.get(words, at - 1)
-    weights = F.when(at == 0, F.array_repeat(F.lit(1.0), n)).otherwise(
-        F.concat(
-            F.array_repeat(F.coalesce(F.try_element_at(before, word_at), F.lit(1.0)), at - 1),
-            F.array(F.lit(1.0)),
-            F.array_repeat(F.coalesce(F.try_element_at(after, word_at), F.lit(1.0)), n - at),
-        )
-    )
-    total = F.aggregate(F.zip_with(v, weights, lambda x, w: x * w), F.lit(0.0), lambda acc, x: acc + x)
+        v = F.zip_with(v, f"_neg{d}", lambda x, m: x * m)
+    total = F.aggregate(F.zip_with(v, "_wt", lambda x, w: x * w), F.lit(0.0), lambda acc, x: acc + x)
+    s5 = s4.select(*keep, total.alias("_total"))
 
-    exclamations = F.least(F.length(text) - F.length(F.translate(text, "!", "")), F.lit(c.max_exclamations))
-    questions = F.length(text) - F.length(F.translate(text, "?", ""))
+    t = col(text)
+    exclamations = F.least(F.length(t) - F.length(F.translate(t, "!", "")), F.lit(c.max_exclamations))
+    questions = F.length(t) - F.length(F.translate(t, "?", ""))
     emphasis = exclamations * F.lit(c.exclamation_increment) + F.when(
         questions > 1, F.least(questions, F.lit(c.max_questions)) * F.lit(c.question_increment)
     ).otherwise(F.lit(0.0))
-    boosted = total + F.signum(total) * emphasis
-    return boosted / F.sqrt(boosted * boosted + F.lit(c.normalization_alpha))
+    boosted = col("_total") + F.signum("_total") * emphasis
+    s6 = s5.select(*keep, boosted.alias("_boosted"))
+    return s6.select(*keep, (col("_boosted") / F.sqrt(col("_boosted") * col("_boosted") + F.lit(c.normalization_alpha))).alias(out))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators import aggregates
 from tagpulse.functions.text import extract_hashtags
-from tagpulse.operators.sentiment import polarity, rule_based_score
+from tagpulse.operators.sentiment import polarity, with_rule_based_score
 from tagpulse.operators.topics import first_only, normalized_hits_of_tags
 from tagpulse.operators.units import normalized_units, posts_to_lines, strict_units
 from tagpulse.plans import inputs
@@ -120,5 +120,6 @@ def topic_sentiment_rule_based(spark: SparkSession, data_dir: str) -> DataFrame:
     mods = inputs.modifiers(spark, data_dir)
     posts = inputs.posts(spark, data_dir, ["text"])
     staged = posts.select("text", F.explode(first_only(normalized_hits_of_tags(extract_hashtags("text"), d))).alias("topic"))
-    units = staged.select("topic", polarity(rule_based_score("text", lex, mods)).alias("polarity"))
+    scored = with_rule_based_score(staged, "text", lex, mods)
+    units = scored.select("topic", polarity("compound").alias("polarity"))
     return aggregates.topic_sentiment(units)

@@ -10,7 +10,7 @@ from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators import aggregates
 from tagpulse.operators.pairs import unordered_pairs
 from tagpulse.operators.sentiment import lexicon_score as score_expr
-from tagpulse.operators.sentiment import polarity, rule_based_score
+from tagpulse.operators.sentiment import polarity, with_rule_based_score
 from tagpulse.operators.topics import normalized_topic, strict_live, strict_topic, topics_mentioned
 from tagpulse.operators.units import normalized_units, posts_to_lines
 from tagpulse.plans import inputs
@@ -82,7 +82,7 @@ def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = inputs.lexicon(spark, data_dir)
     mods = inputs.modifiers(spark, data_dir)
     p = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
-    scored = p.select("post_id", "received_at", rule_based_score("text", lex, mods).alias("compound"))
+    scored = with_rule_based_score(p, "text", lex, mods).drop("text")
     return scored.withColumn("polarity", polarity("compound"))
 
 

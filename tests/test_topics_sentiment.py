@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
-from tagpulse.operators.sentiment import lexicon_score, polarity, rule_based_score
+from tagpulse.operators.sentiment import lexicon_score, polarity, with_rule_based_score
 from tagpulse.operators.topics import normalized_topic, strict_topic
 from tagpulse.plans import inputs
 
@@ -92,7 +92,7 @@ def test_rule_based_matches_brute_force(spark, sf0001):
     stored = [r.text for r in spark.read.parquet(f"{sf0001}/feed_posts.parquet").select("text").limit(500).collect()]
     texts = made_up + stored
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.c for r in df.select(rule_based_score("t", lex, mods).alias("c")).collect()]
+    got = [r.c for r in with_rule_based_score(df.withColumn("i", F.monotonically_increasing_id()), "t", lex, mods, out="c").orderBy("i").collect()]
     for text, value in zip(texts, got):
         want = brute.rule_score(text, lex.valences, mods.by_kind)
         if want is None:
@@ -106,7 +106,7 @@ def test_rule_based_directions(spark, sf0001):
     lex = inputs.lexicon(spark, sf0001)
     mods = inputs.modifiers(spark, sf0001)
     df = spark.createDataFrame([(t,) for t in ["good", "not good", "very good", "GOOD day", "good!!!", "good but awful"]], "t string")
-    c = [r.c for r in df.select(rule_based_score("t", lex, mods).alias("c")).collect()]
+    c = [r.c for r in with_rule_based_score(df.withColumn("i", F.monotonically_increasing_id()), "t", lex, mods, out="c").orderBy("i").collect()]
     good, negated, boosted, shouted, emphatic, contrast = c
     assert good > 0 > negated
     assert boosted > good and emphatic > good
