@@ -71,6 +71,15 @@ def _shift(arr: Column, d: int, n: Column, element_type: str) -> Column:
     return F.slice(padded, 1, n)
 
 
+def _degree_shift(degree: Column, decay: float):
+    """Per-word degree shift, decayed by the word's distance."""
+
+    def shift(w: Column) -> Column:
+        return F.coalesce(F.try_element_at(degree, w), F.lit(0.0)) * F.lit(decay)
+
+    return shift
+
+
 def with_rule_based_score(
     df: DataFrame,
     text: str,
@@ -130,7 +139,7 @@ def with_rule_based_score(
     for d, decay in enumerate(c.degree_decay, start=1):
         prev_w = _shift(col("_w"), d, col("_n"), "string")
         shifted += [
-            F.transform(prev_w, lambda w, decay=decay: F.coalesce(F.try_element_at(degree, w), F.lit(0.0)) * F.lit(decay)).alias(f"_deg{d}"),
+            F.transform(prev_w, _degree_shift(degree, decay)).alias(f"_deg{d}"),
             _shift(col("_sh"), d, col("_n"), "boolean").alias(f"_up{d}"),
             F.transform(prev_w, lambda w: F.coalesce(F.try_element_at(negation, w), F.lit(1.0))).alias(f"_neg{d}"),
         ]
