@@ -71,7 +71,7 @@ def substring_flag(text: Column, dictionary: TopicDictionary) -> Column:
     as a plain substring; null for null text."""
     lowered = F.lower(text)
     flag = None
-    for tag in dictionary.strict:
+    for tag in dictionary.strict_tags():
         hit = F.contains(lowered, F.lit(tag))
         flag = hit if flag is None else (flag | hit)
     return flag if flag is not None else F.when(text.isNotNull(), F.lit(False))

@@ -1,0 +1,48 @@
+"""Join forms of topic assignment and lexicon scoring, for lookup tables
+too large to inline as literal maps.
+
+A topic or a score depends only on the text, so both are computed once per
+distinct text: the text's tokens are exploded with their positions, joined
+with the lookup table (Spark picks the join strategy from runtime sizes),
+and reduced per text (``min_by`` on position, or a sum). Units get their
+result by an equi-join on the text; a text repeated by many posts is
+computed once, and adaptive execution splits its skewed join partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagpulse.functions.text import clean_text, extract_hashtags, split_tokens, strip_ascii_punctuation, word_tokens
+
+
+def _distinct_texts(units: DataFrame, text: str) -> DataFrame:
+    return units.select(F.col(text).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+
+
+def resolved_tags(topic_tags: DataFrame, lower: bool) -> DataFrame:
+    """One topic per tag (smallest priority, then name), keyed as written or lower-cased."""
+    key = F.lower("tag") if lower else F.col("tag")
+    return topic_tags.groupBy(key.alias("key")).agg(F.min_by("topic", F.struct("priority", "topic")).alias("topic"))
+
+
+def topics_by_text(units: DataFrame, text: str, topic_tags: DataFrame, strict: bool) -> DataFrame:
+    """(text, topic) for each distinct text with a matching token or hashtag."""
+    texts = _distinct_texts(units, text)
+    keys = F.transform(split_tokens(clean_text("_t")), lambda t: F.lower(t)) if strict else extract_hashtags("_t")
+    exploded = texts.select("_t", F.posexplode(keys).alias("pos", "key"))
+    hits = exploded.join(resolved_tags(topic_tags, lower=not strict), "key")
+    return hits.groupBy("_t").agg(F.min_by("topic", "pos").alias("topic")).withColumnRenamed("_t", text)
+
+
+def scores_by_text(units: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """(text, score) for each distinct non-null text: the sum of its token valences."""
+    texts = _distinct_texts(units, text)
+    tokens = texts.select("_t", F.explode_outer(word_tokens(clean_text("_t"))).alias("tok"))
+    tokens = tokens.select("_t", F.lower("tok").alias("low")).withColumn("trimmed", strip_ascii_punctuation("low"))
+    exact = lexicon.select(F.col("word").alias("low"), F.col("valence").alias("_v1"))
+    trimmed = lexicon.select(F.col("word").alias("trimmed"), F.col("valence").alias("_v2"))
+    scored = tokens.join(exact, "low", "left").join(trimmed, "trimmed", "left")
+    value = F.when(F.col("low").isNull(), F.lit(0.0)).otherwise(F.coalesce("_v1", "_v2", F.lit(0.0)))
+    return scored.groupBy("_t").agg(F.sum(value).alias("score")).withColumnRenamed("_t", text)

@@ -83,14 +83,20 @@ class TopicDictionary:
     normalized: dict  # lower-cased tag -> topic
     normalized_all: dict = field(default_factory=dict)  # lower-cased tag -> every topic listing it
     table: DataFrame | None = None
+    literal: bool = True  # False: too large to inline, operators join with ``table``
 
     @classmethod
     def from_table(cls, topic_tags: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> "TopicDictionary":
-        rows = collect_bounded(
-            topic_tags.select("topic", "priority", "tag", F.lower("tag").alias("tag_lower")).distinct(),
-            "topic dictionary",
-            limit,
-        )
+        try:
+            rows = collect_bounded(
+                topic_tags.select("topic", "priority", "tag", F.lower("tag").alias("tag_lower")).distinct(),
+                "topic dictionary",
+                limit,
+            )
+        except LookupTooLarge:
+            topic_rows = collect_bounded(topic_tags.groupBy("topic").agg(F.min("priority").alias("priority")), "topic list", limit)
+            order = sorted(topic_rows, key=lambda r: (r.priority, r.topic))
+            return cls([r.topic for r in order], {r.topic: r.priority for r in order}, {}, {}, {}, topic_tags, literal=False)
         order = sorted(rows, key=lambda r: (r.priority, r.topic))
         topics, priorities = [], {}
         for r in order:
@@ -106,25 +112,39 @@ class TopicDictionary:
                 listed.append(r.topic)
         return cls(topics, priorities, strict, normalized, normalized_all, topic_tags)
 
+    def _require_literal(self) -> None:
+        if not self.literal:
+            raise LookupTooLarge("this operator needs a topic dictionary small enough to inline")
+
+    def strict_tags(self) -> list:
+        self._require_literal()
+        return list(self.strict)
+
     def strict_map(self) -> Column:
+        self._require_literal()
         return literal_map(list(self.strict), list(self.strict.values()))
 
     def normalized_map(self) -> Column:
+        self._require_literal()
         return literal_map(list(self.normalized), list(self.normalized.values()))
 
     def strict_lookup(self) -> LengthBucketedMap:
+        self._require_literal()
         return LengthBucketedMap(self.strict)
 
     def normalized_lookup(self) -> LengthBucketedMap:
+        self._require_literal()
         return LengthBucketedMap(self.normalized)
 
     def normalized_all_map(self) -> Column:
+        self._require_literal()
         return literal_map(list(self.normalized_all), list(self.normalized_all.values()), "array<string>")
 
     def priority_map(self) -> Column:
         return literal_map(list(self.priorities), list(self.priorities.values()), "int")
 
     def normalized_tags(self) -> list:
+        self._require_literal()
         return list(self.normalized)
 
 
@@ -133,18 +153,29 @@ class Lexicon:
     """Sentiment word list: word as written -> valence."""
 
     valences: dict
+    table: DataFrame | None = None
+    literal: bool = True  # False: too large to inline, scoring joins with ``table``
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> "Lexicon":
-        rows = collect_bounded(lexicon.select("word", "valence"), "lexicon", limit)
-        return cls({r.word: float(r.valence) for r in rows})
+        try:
+            rows = collect_bounded(lexicon.select("word", "valence"), "lexicon", limit)
+        except LookupTooLarge:
+            return cls({}, lexicon.select("word", "valence"), literal=False)
+        return cls({r.word: float(r.valence) for r in rows}, lexicon.select("word", "valence"))
 
     def map(self) -> Column:
+        self._require_literal()
         return literal_map(list(self.valences), list(self.valences.values()), "double")
 
     def lookup(self) -> LengthBucketedMap:
+        self._require_literal()
         return LengthBucketedMap(self.valences, "double")
 
+    def _require_literal(self) -> None:
+        if not self.literal:
+            raise LookupTooLarge("this operator needs a lexicon small enough to inline")
+
 
 @dataclass
 class Modifiers:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines
+from tagpulse.operators import lookup_joins
 from tagpulse.operators.lookups import Lexicon, TopicDictionary
 from tagpulse.operators.sentiment import lexicon_score_of_cleaned, polarity
 from tagpulse.operators.topics import (
@@ -34,8 +35,11 @@ def strict_units(
 ) -> DataFrame:
     """Lines with their strict topic and, given a lexicon, score and polarity.
 
-    With ``matched_only`` lines without a topic are dropped.
+    With ``matched_only`` lines without a topic are dropped. Lookups too
+    large to inline are joined instead (``lookup_joins``).
     """
+    if not dictionary.literal or (lexicon is not None and not lexicon.literal):
+        return _units_by_join(lines.select(*keep, F.col(line).alias("_text")), dictionary, lexicon, True, matched_only)
     cleaned = lines.select(*keep, clean_text(line).alias("_cleaned"))
     if matched_only:
         topic = F.explode(first_only(strict_hits_of_cleaned(F.col("_cleaned"), dictionary)))
@@ -56,8 +60,11 @@ def normalized_units(
 ) -> DataFrame:
     """Whole posts with their normalized topic and, given a lexicon, score and polarity.
 
-    With ``matched_only`` posts without a topic are dropped.
+    With ``matched_only`` posts without a topic are dropped. Lookups too
+    large to inline are joined instead (``lookup_joins``).
     """
+    if not dictionary.literal or (lexicon is not None and not lexicon.literal):
+        return _units_by_join(posts.select(*keep, F.col(text).alias("_text")), dictionary, lexicon, False, matched_only)
     if matched_only:
         topic = F.explode(first_only(normalized_hits_of_tags(extract_hashtags(text), dictionary)))
     else:
@@ -70,3 +77,18 @@ def normalized_units(
     if lexicon is not None:
         out = out.withColumn("polarity", polarity("score"))
     return out
+
+
+def _units_by_join(units: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon | None, strict: bool, matched_only: bool) -> DataFrame:
+    """Units scored through joins with the lookup tables, keyed by text."""
+    keep = [c for c in units.columns if c != "_text"]
+    topics = lookup_joins.topics_by_text(units, "_text", dictionary.table, strict)
+    out = units.join(topics, "_text", "inner" if matched_only else "left")
+    if lexicon is not None:
+        scores = lookup_joins.scores_by_text(units, "_text", lexicon.table)
+        out = out.join(scores, "_text", "left").withColumn(
+            "score", F.when(F.col("_text").isNotNull(), F.coalesce("score", F.lit(0.0)))
+        )
+        out = out.withColumn("polarity", polarity("score"))
+        return out.select(*keep, "topic", "score", "polarity")
+    return out.select(*keep, "topic")

@@ -32,7 +32,7 @@ def dictionary_entry_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = read_table(spark, data_dir, "topic_tags").select("topic", "tag").distinct()
     posts = inputs.posts(spark, data_dir, ["text"])
 
-    strict_keys = F.lit(list(d.strict))
+    strict_keys = F.lit(d.strict_tags())
     lines = posts_to_lines(posts)
     line_tags = lines.select(
         F.explode(

@@ -1,0 +1,27 @@
+"""Lookups too large to inline: the join form gives the same units."""
+
+from tagpulse.operators import aggregates
+from tagpulse.operators.lookups import Lexicon, TopicDictionary
+from tagpulse.operators.units import normalized_units, posts_to_lines, strict_units
+
+from .conftest import sortable
+
+
+def test_join_form_equals_literal_form(spark, odd):
+    tags = spark.read.parquet(f"{odd}/topic_tags.parquet")
+    words = spark.read.parquet(f"{odd}/lexicon.parquet")
+    small_d, small_l = TopicDictionary.from_table(tags), Lexicon.from_table(words)
+    big_d, big_l = TopicDictionary.from_table(tags, limit=10), Lexicon.from_table(words, limit=10)
+    assert small_d.literal and small_l.literal and not big_d.literal and not big_l.literal
+    assert big_d.topics == small_d.topics
+
+    posts = spark.read.parquet(f"{odd}/feed_posts.parquet").select("post_id", "text")
+    for matched in (True, False):
+        a = normalized_units(posts, small_d, small_l, keep=["post_id"], matched_only=matched)
+        b = normalized_units(posts, big_d, big_l, keep=["post_id"], matched_only=matched)
+        assert sortable(a.collect()) == sortable(b.collect())
+    lines = posts_to_lines(posts, keep=["post_id"])
+    a = strict_units(lines, small_d, small_l, keep=["post_id", "line_no"], matched_only=True)
+    b = strict_units(lines, big_d, big_l, keep=["post_id", "line_no"], matched_only=True)
+    assert sortable(aggregates.topic_sentiment(a).collect()) == sortable(aggregates.topic_sentiment(b).collect())
+    assert sortable(a.collect()) == sortable(b.collect())
