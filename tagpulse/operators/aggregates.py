@@ -65,7 +65,10 @@ def running_sums(
     within = Window.partitionBy(*partition, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = cdf.select(*cdf.columns, *[F.sum(s).over(within).alias(f"_run_{s}") for s in sums])
     chunk_totals = cdf.groupBy(*partition, "_chunk").agg(*[F.sum(s).alias(f"_tot_{s}") for s in sums])
-    earlier = Window.partitionBy(*partition).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per key and chunk (e.g. per day): small enough for one window.
+    earlier = (Window.partitionBy(*partition) if partition else Window.partitionBy(F.lit(0))).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = chunk_totals.select(
         *partition, "_chunk", *[F.coalesce(F.sum(f"_tot_{s}").over(earlier), F.lit(0)).alias(f"_off_{s}") for s in sums]
     )

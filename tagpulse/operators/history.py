@@ -3,14 +3,14 @@
 A live job publishes the totals since start after every 2-second interval.
 From stored rows the same history is rebuilt without replaying the stream:
 
-1. per (interval, topic) totals of polarity and units (partial aggregation);
-2. a grid of every interval holding at least one row times the dictionary's
-   topics, made by exploding the topic list in each interval's row (no
-   join with a topics table);
-3. running sums per topic over intervals, computed per (topic, day) window
-   with the totals of earlier days added back (``running_sums``), so one
-   topic's history is spread over many tasks;
-4. rows kept once the topic has at least one unit.
+1. one aggregate gives one row per interval holding a row, with each
+   dictionary topic's polarity sum and unit count as columns (partial
+   aggregation before the shuffle);
+2. running sums of those columns are taken per day of intervals, with the
+   totals of earlier days added back (``running_sums``), so the history is
+   spread over one window per day instead of one global window;
+3. an unpivot turns each interval row into one row per topic seen so far;
+   quiet topics carry their earlier totals forward by construction.
 
 The rebuilt history is stored with one folder per UTC day of intervals
 (``day=...``); writing a day again replaces that folder only (dynamic
@@ -43,36 +43,66 @@ def interval_totals(units: DataFrame, arrival: str = "received_at", width_micros
     )
 
 
-def _day_chunk():
-    return bucket_index("batch_start", 24 * 3600 * MICROS_PER_SECOND)
+def _day_chunk(col: str = "batch_start"):
+    return bucket_index(col, 24 * 3600 * MICROS_PER_SECOND)
+
+
+def _interval_columns(units: DataFrame, topics: list, arrival: str, width_micros: int) -> DataFrame:
+    """One row per interval holding a unit (matched or not): per-topic polarity
+    sums ``s<i>`` and unit counts ``n<i>`` in dictionary order."""
+    aggs = []
+    for i, t in enumerate(topics):
+        hit = F.col("topic") == F.lit(t)
+        aggs += [
+            F.sum(F.when(hit, F.col("polarity")).otherwise(F.lit(0))).cast("long").alias(f"s{i}"),
+            F.count_if(hit).alias(f"n{i}"),
+        ]
+    return units.groupBy(interval_start(arrival, width_micros).alias("batch_start")).agg(*aggs)
+
+
+def _cumulate(per_interval: DataFrame, topics: list) -> DataFrame:
+    """Running per-topic sums over intervals, spread over (day) windows."""
+    sums = [f"{k}{i}" for i in range(len(topics)) for k in ("s", "n")]
+    return aggregates.running_sums(per_interval, [], "batch_start", _day_chunk(), sums)
+
+
+def _unpivot(cum: DataFrame, topics: list, keep_when) -> DataFrame:
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("topic"),
+                F.col(f"cum_s{i}").alias("sentiment_sum"),
+                F.col(f"cum_n{i}").alias("post_count"),
+                keep_when(i).alias("_keep"),
+            )
+            for i, t in enumerate(topics)
+        ]
+    )
+    out = cum.select("batch_start", F.explode(F.filter(rows, lambda r: r["_keep"])).alias("r")).select(
+        "batch_start", "r.topic", "r.sentiment_sum", "r.post_count"
+    )
+    return aggregates.with_average(out)
 
 
-def cumulative_all_topics(
-    units: DataFrame, arrivals: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS
-) -> DataFrame:
-    """Totals since start after each interval holding a row, for every topic seen so far.
+def cumulative_all_topics(units: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
+    """Totals since start after each interval holding a unit, for every topic seen so far.
 
-    ``units`` are matched units with ``topic`` and ``polarity``; ``arrivals``
-    holds the arrival times of all rows (matched or not), which decide the
-    intervals.
+    ``units`` are all units (``topic`` null when unmatched) with ``polarity``
+    and the arrival column; every interval holding one appears. Topics seen
+    so far are carried forward through quiet intervals. The work is one
+    aggregate to one row per interval (topics as columns), running sums per
+    day with earlier days added back, and an unpivot.
     """
-    totals = interval_totals(units, arrival, width_micros)
-    intervals = arrivals.select(interval_start(arrival, width_micros).alias("batch_start")).distinct()
-    grid = intervals.select("batch_start", F.explode(F.lit(topics)).alias("topic"))
-    filled = grid.join(totals, ["batch_start", "topic"], "left").fillna(0, ["s", "n"])
-    cum = aggregates.running_sums(filled, ["topic"], "batch_start", _day_chunk(), ["s", "n"])
-    out = cum.where(F.col("cum_n") > 0).select(
-        "batch_start", "topic", F.col("cum_s").alias("sentiment_sum"), F.col("cum_n").alias("post_count")
-    )
-    return aggregates.with_average(out)
+    per_interval = _interval_columns(units, topics, arrival, width_micros)
+    cum = _cumulate(per_interval, topics)
+    return _unpivot(cum, topics, lambda i: F.col(f"cum_n{i}") > 0)
 
 
-def cumulative_changed_topics(units: DataFrame, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
+def cumulative_changed_topics(units: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
     """Totals since start, only for the topics with a unit in each interval (a change feed)."""
-    totals = interval_totals(units, arrival, width_micros)
-    cum = aggregates.running_sums(totals, ["topic"], "batch_start", _day_chunk(), ["s", "n"])
-    out = cum.select("batch_start", "topic", F.col("cum_s").alias("sentiment_sum"), F.col("cum_n").alias("post_count"))
-    return aggregates.with_average(out)
+    per_interval = _interval_columns(units, topics, arrival, width_micros)
+    cum = _cumulate(per_interval, topics)
+    return _unpivot(cum, topics, lambda i: F.col(f"n{i}") > 0)
 
 
 def snapshots(history: DataFrame) -> DataFrame:

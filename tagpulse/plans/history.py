@@ -15,8 +15,8 @@ def relay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     d = inputs.dictionary(spark, data_dir)
     lex = inputs.lexicon(spark, data_dir)
     lines = inputs.relay_lines(spark, data_dir, ["received_at", "line"])
-    units = strict_units(lines, d, lex, keep=["received_at"], matched_only=True)
-    return hist.cumulative_all_topics(units, lines.select("received_at"), d.topics)
+    units = strict_units(lines, d, lex, keep=["received_at"], matched_only=False)
+    return hist.cumulative_all_topics(units, d.topics)
 
 
 def write_relay_history(spark: SparkSession, data_dir: str, target: str) -> hist.HistoryTable:
@@ -50,6 +50,7 @@ def dashboard_snapshot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_sentiment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change feed: after each 2-second arrival interval, the new totals of the topics that changed."""
+    d = inputs.dictionary(spark, data_dir)
     posts = inputs.posts(spark, data_dir, ["received_at", "text"])
-    units = normalized_units(posts, inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir), keep=["received_at"], matched_only=True)
-    return hist.cumulative_changed_topics(units)
+    units = normalized_units(posts, d, inputs.lexicon(spark, data_dir), keep=["received_at"], matched_only=True)
+    return hist.cumulative_changed_topics(units, d.topics)
