@@ -230,3 +230,108 @@ TOPIC_DICTIONARY_SQL = f"""
 SELECT tag, first(topic ORDER BY priority, topic) AS topic, count(DISTINCT topic)::INT AS topics,
        (tag = lower(tag) AND {_clean('tag')} = tag) AS strict_live
 FROM topic_tags GROUP BY tag"""
+
+STRIP_PUNCTUATION_SQL = """
+SELECT post_id, received_at, regexp_replace(replace(text, '''', ''), '[^\\p{L}\\p{N}_#]', ' ', 'g') AS stripped FROM feed_posts"""
+
+HASHTAG_CASE_VARIANTS_SQL = f"""
+SELECT written, lower(written) AS hashtag, count(*)::BIGINT AS mentions
+FROM (SELECT unnest(regexp_extract_all(text, '{_TAG}')) AS written FROM feed_posts) GROUP BY written"""
+
+TOP_HASHTAGS_DAILY_SQL = f"""
+WITH c AS (
+  SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, hashtag, count(*)::BIGINT AS mentions
+  FROM (SELECT created_at, unnest({_tags('text')}) AS hashtag FROM feed_posts) GROUP BY ALL
+)
+SELECT day, rank, hashtag, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY mentions DESC, hashtag)::INT AS rank FROM c
+) WHERE rank <= 10"""
+
+TRENDING_HASHTAGS_SLIDING_SQL = f"""
+WITH occ AS (
+  SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC')
+           + INTERVAL 15 MINUTE * (extract('minute' FROM created_at AT TIME ZONE 'UTC')::INT // 15) AS slot,
+         unnest({_tags('text')}) AS hashtag
+  FROM feed_posts
+),
+w AS (
+  SELECT slot - INTERVAL 15 MINUTE * k AS window_start, hashtag, count(*)::BIGINT AS mentions
+  FROM occ, range(4) t(k) GROUP BY ALL
+)
+SELECT window_start, rank, hashtag, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY mentions DESC, hashtag)::INT AS rank FROM w
+) WHERE rank <= 5"""
+
+HASHTAG_BURST_SCORE_SQL = f"""
+WITH c AS (
+  SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, hashtag, count(*)::BIGINT AS mentions
+  FROM (SELECT created_at, unnest({_tags('text')}) AS hashtag FROM feed_posts) GROUP BY ALL
+)
+SELECT a.day, a.hashtag, a.mentions,
+       coalesce((SELECT sum(b.mentions) FROM c b WHERE b.hashtag = a.hashtag AND b.day >= a.day - 7 AND b.day < a.day), 0) / 7.0 AS baseline,
+       a.mentions / (1 + coalesce((SELECT sum(b.mentions) FROM c b WHERE b.hashtag = a.hashtag AND b.day >= a.day - 7 AND b.day < a.day), 0) / 7.0) AS burst
+FROM c a"""
+
+TOPIC_SENTIMENT_GEO_GRID_SQL = f"""
+WITH {_LOOKUPS},
+units AS (
+  SELECT floor(lon / 10)::INT * 10 AS cell_lon, floor(lat / 10)::INT * 10 AS cell_lat,
+         {_normalized_topic('text')} AS topic, sign({_score('text')})::INT AS polarity
+  FROM feed_posts, lookups WHERE lon IS NOT NULL AND lat IS NOT NULL
+)
+SELECT cell_lon, cell_lat, topic, sum(polarity)::BIGINT AS sentiment_sum, count(*)::BIGINT AS post_count,
+       {_average('sum(polarity)', 'count(*)')} AS average_sentiment
+FROM units WHERE topic IS NOT NULL GROUP BY ALL"""
+
+TOPIC_SHARE_OF_VOICE_SQL = f"""
+WITH {_LOOKUPS},
+units AS (SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, {_normalized_topic('text')} AS topic FROM feed_posts, lookups),
+c AS (SELECT day, topic, count(*)::BIGINT AS posts FROM units GROUP BY ALL)
+SELECT day, topic, posts, posts / sum(posts) OVER (PARTITION BY day) AS share FROM c QUALIFY topic IS NOT NULL"""
+
+TOPIC_OVERLAP_COUNTS_SQL = """
+WITH tags AS (SELECT DISTINCT lower(tag) AS k, topic FROM topic_tags),
+post_tags AS (SELECT DISTINCT post_id, unnest(regexp_extract_all(lower(text), '#[\\p{L}\\p{N}_]+')) AS h FROM feed_posts),
+post_topics AS (SELECT DISTINCT p.post_id, t.topic FROM post_tags p JOIN tags t ON p.h = t.k)
+SELECT a.topic AS topic_a, b.topic AS topic_b, count(DISTINCT a.post_id)::BIGINT AS posts
+FROM post_topics a JOIN post_topics b ON a.post_id = b.post_id AND a.topic < b.topic GROUP BY 1, 2"""
+
+DICTIONARY_ENTRY_HITS_SQL = f"""
+WITH lines AS (SELECT unnest({_lines('text')}) AS line FROM feed_posts WHERE text IS NOT NULL),
+line_tokens AS (SELECT DISTINCT line_id, lower(tok) AS tok FROM (
+  SELECT row_number() OVER () AS line_id, unnest(string_split({_clean('line')}, ' ')) AS tok FROM lines)),
+strict AS (SELECT tok AS tag, count(*)::BIGINT AS n FROM line_tokens GROUP BY tok),
+post_tags AS (SELECT DISTINCT row_id, h FROM (SELECT row_number() OVER () AS row_id, unnest({_tags('text')}) AS h FROM feed_posts)),
+normal AS (SELECT h, count(*)::BIGINT AS n FROM post_tags GROUP BY h)
+SELECT t.topic, t.tag, coalesce(s.n, 0)::BIGINT AS strict_lines, coalesce(n.n, 0)::BIGINT AS normalized_posts
+FROM (SELECT DISTINCT topic, tag FROM topic_tags) t
+LEFT JOIN strict s ON s.tag = t.tag LEFT JOIN normal n ON n.h = lower(t.tag)"""
+
+_PASSES = f"""
+  list_contains(s.languages, p.lang)
+  AND (
+    (len(s.track) = 0 AND s.box IS NULL)
+    OR (len(s.track) > 0 AND len(list_intersect({_tags('p.text')}, list_transform(s.track, lambda t: lower(t)))) > 0)
+    OR (s.box IS NOT NULL AND p.lon BETWEEN s.box.west AND s.box.east AND p.lat BETWEEN s.box.south AND s.box.north)
+  )"""
+
+SUBSCRIPTION_FILTER_SQL = f"""
+SELECT s.sub_id, p.post_id, p.received_at FROM feed_posts p, subscriptions s WHERE coalesce({_PASSES}, false)"""
+
+SUBSCRIPTION_KEPT_COUNTS_SQL = f"""
+SELECT s.sub_id,
+  count(*) FILTER (WHERE list_contains(s.languages, p.lang))::BIGINT AS language_kept,
+  count(*) FILTER (WHERE len(s.track) > 0 AND len(list_intersect({_tags('p.text')}, list_transform(s.track, lambda t: lower(t)))) > 0)::BIGINT AS track_kept,
+  count(*) FILTER (WHERE s.box IS NOT NULL AND p.lon BETWEEN s.box.west AND s.box.east AND p.lat BETWEEN s.box.south AND s.box.north)::BIGINT AS box_kept,
+  count(*) FILTER (WHERE coalesce({_PASSES}, false))::BIGINT AS kept,
+  CASE WHEN any_value(s.keywords) IS NULL THEN NULL ELSE
+    count(*) FILTER (WHERE p.text IS NOT NULL AND len(list_filter(s.keywords, lambda k: contains(lower(p.text), lower(k)))) > 0) END::BIGINT AS keyword_kept
+FROM subscriptions s, feed_posts p GROUP BY s.sub_id"""
+
+LATE_POSTS_SQL = """
+WITH arrivals AS (SELECT received_at, max(created_at) AS m FROM feed_posts GROUP BY received_at),
+marks AS (SELECT received_at, max(m) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM arrivals)
+SELECT p.post_id, p.received_at, p.created_at,
+       (epoch_us(k.wm) - 600000000 - epoch_us(p.created_at))::BIGINT AS lateness_us
+FROM feed_posts p JOIN marks k USING (received_at)
+WHERE epoch_us(p.created_at) < epoch_us(k.wm) - 600000000"""

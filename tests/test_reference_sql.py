@@ -35,6 +35,18 @@ CASES = {
     "tracked_hashtag_popularity": (filters.tracked_hashtag_popularity, reference_sql.TRACKED_HASHTAG_POPULARITY_SQL),
     "substring_flag": (filters.substring_flag, reference_sql.SUBSTRING_FLAG_SQL),
     "topic_dictionary": (topics.topic_dictionary, reference_sql.TOPIC_DICTIONARY_SQL),
+    "strip_punctuation": (posts.strip_punctuation, reference_sql.STRIP_PUNCTUATION_SQL),
+    "hashtag_case_variants": (posts.hashtag_case_variants, reference_sql.HASHTAG_CASE_VARIANTS_SQL),
+    "top_hashtags_daily": (hashtags.top_hashtags_daily, reference_sql.TOP_HASHTAGS_DAILY_SQL),
+    "trending_hashtags_sliding": (hashtags.trending_hashtags_sliding, reference_sql.TRENDING_HASHTAGS_SLIDING_SQL),
+    "hashtag_burst_score": (hashtags.hashtag_burst_score, reference_sql.HASHTAG_BURST_SCORE_SQL),
+    "topic_sentiment_geo_grid": (topic_sentiment.topic_sentiment_geo_grid, reference_sql.TOPIC_SENTIMENT_GEO_GRID_SQL),
+    "topic_share_of_voice": (topics.topic_share_of_voice, reference_sql.TOPIC_SHARE_OF_VOICE_SQL),
+    "topic_overlap_counts": (topics.topic_overlap_counts, reference_sql.TOPIC_OVERLAP_COUNTS_SQL),
+    "dictionary_entry_hits": (topics.dictionary_entry_hits, reference_sql.DICTIONARY_ENTRY_HITS_SQL),
+    "subscription_filter": (filters.subscription_filter, reference_sql.SUBSCRIPTION_FILTER_SQL),
+    "subscription_kept_counts": (filters.subscription_kept_counts, reference_sql.SUBSCRIPTION_KEPT_COUNTS_SQL),
+    "late_posts": (posts.late_posts, reference_sql.LATE_POSTS_SQL),
 }
 
 # Content of a post is the same in every copy, but which copy's columns
