@@ -4,7 +4,7 @@ The table is stored as its distinct deliveries, keyed by (post_id,
 received_at). A merge appends only deliveries the table does not hold yet
 (a left-anti join on the key), so merging the same rows again, in another
 order or split into batches, leaves the table unchanged. The posts view
-groups deliveries by post_id: content from its earliest delivery, the
+groups deliveries by post_id: each content column from its earliest delivery holding it, the
 earliest arrival, and the number of distinct arrivals. A post delivered
 very many times is reduced by map-side partial aggregation, never gathered
 in one task.
@@ -44,9 +44,17 @@ class PostStore:
         d = self.deliveries()
         if d is None:
             raise FileNotFoundError(self.deliveries_path)
-        first = F.min_by(F.struct(*CONTENT), F.col("received_at"))
-        return (
-            d.groupBy("post_id")
-            .agg(first.alias("c"), F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("deliveries"))
-            .select("post_id", *[F.col("c")[c].alias(c) for c in CONTENT], "first_received_at", "deliveries")
+        return d.groupBy("post_id").agg(
+            *[earliest_non_null(c).alias(c) for c in CONTENT],
+            F.min("received_at").alias("first_received_at"),
+            F.count(F.lit(1)).alias("deliveries"),
         )
+
+
+def earliest_non_null(column: str, order: str = "received_at"):
+    """The column's value from the earliest delivery where it is not null.
+
+    Copies of a post carry the same content; a copy that lost a field does
+    not blank it out.
+    """
+    return F.min_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(order)))

@@ -335,3 +335,94 @@ SELECT p.post_id, p.received_at, p.created_at,
        (epoch_us(k.wm) - 600000000 - epoch_us(p.created_at))::BIGINT AS lateness_us
 FROM feed_posts p JOIN marks k USING (received_at)
 WHERE epoch_us(p.created_at) < epoch_us(k.wm) - 600000000"""
+
+_RELAY_INTERVALS = f"""
+{_LOOKUPS},
+u AS (
+  SELECT make_timestamp((epoch_us(received_at) // 2000000) * 2000000) AS b,
+         {_strict_topic('line')} AS topic, sign({_score('line')})::INT AS polarity
+  FROM relay_lines, lookups
+),
+intervals AS (SELECT DISTINCT b FROM u),
+tp AS (SELECT DISTINCT topic FROM u WHERE topic IS NOT NULL),
+tot AS (SELECT b, topic, sum(polarity) AS s, count(*) AS n FROM u WHERE topic IS NOT NULL GROUP BY ALL),
+filled AS (
+  SELECT i.b, tp.topic, coalesce(t.s, 0) AS s, coalesce(t.n, 0) AS n
+  FROM intervals i CROSS JOIN tp LEFT JOIN tot t ON t.b = i.b AND t.topic = tp.topic
+),
+history AS (
+  SELECT b AS batch_start, topic,
+         sum(s) OVER w::BIGINT AS sentiment_sum, sum(n) OVER w::BIGINT AS post_count
+  FROM filled WINDOW w AS (PARTITION BY topic ORDER BY b ROWS UNBOUNDED PRECEDING)
+),
+kept AS (
+  SELECT batch_start, topic, sentiment_sum, post_count, {_average('sentiment_sum', 'post_count')} AS average_sentiment
+  FROM history WHERE post_count > 0
+)"""
+
+RESULT_HISTORY_SQL = f"""
+WITH {_RELAY_INTERVALS}
+SELECT * FROM kept"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {_RELAY_INTERVALS}
+SELECT * FROM kept WHERE batch_start = (SELECT max(b) FROM intervals)"""
+
+DASHBOARD_SNAPSHOT_FEED_SQL = f"""
+WITH {_RELAY_INTERVALS}
+SELECT batch_start, list(topic ORDER BY topic) AS labels, list(average_sentiment ORDER BY topic) AS "values"
+FROM kept GROUP BY batch_start"""
+
+# Topics of the stored dictionary, in priority order.
+OFFLINE_REPORT_SQL = f"""
+WITH {_RELAY_INTERVALS}
+SELECT batch_start,
+  max(average_sentiment) FILTER (WHERE topic = 'cycling') AS cycling,
+  max(average_sentiment) FILTER (WHERE topic = 'sailing') AS sailing,
+  max(average_sentiment) FILTER (WHERE topic = 'chess') AS chess,
+  max(average_sentiment) FILTER (WHERE topic = 'climbing') AS climbing,
+  max(average_sentiment) FILTER (WHERE topic = 'rowing') AS rowing,
+  max(average_sentiment) FILTER (WHERE topic = 'esports') AS esports,
+  max(average_sentiment) FILTER (WHERE topic = 'surfing') AS surfing,
+  max(average_sentiment) FILTER (WHERE topic = 'skating') AS skating
+FROM kept GROUP BY batch_start"""
+
+RUNNING_HISTORY_SQL = f"""
+WITH {_LOOKUPS},
+u AS (
+  SELECT (received_at AT TIME ZONE 'UTC')::DATE AS day, {_normalized_topic('text')} AS topic, sign({_score('text')})::INT AS polarity
+  FROM feed_posts, lookups
+),
+days AS (SELECT unnest(range((SELECT min(day) FROM u), (SELECT max(day) FROM u) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day),
+tp AS (SELECT DISTINCT topic FROM u WHERE topic IS NOT NULL),
+tot AS (SELECT day, topic, sum(polarity) AS s, count(*) AS n FROM u WHERE topic IS NOT NULL GROUP BY ALL),
+filled AS (SELECT d.day, tp.topic, coalesce(t.s, 0) AS s, coalesce(t.n, 0) AS n FROM days d CROSS JOIN tp LEFT JOIN tot t ON t.day = d.day AND t.topic = tp.topic),
+h AS (SELECT day, topic, sum(s) OVER w::BIGINT AS sentiment_sum, sum(n) OVER w::BIGINT AS post_count
+      FROM filled WINDOW w AS (PARTITION BY topic ORDER BY day ROWS UNBOUNDED PRECEDING))
+SELECT day, topic, sentiment_sum, post_count, {_average('sentiment_sum', 'post_count')} AS average_sentiment FROM h WHERE post_count > 0"""
+
+STREAM_TOPIC_SENTIMENT_UPDATES_SQL = f"""
+WITH {_LOOKUPS},
+u AS (
+  SELECT make_timestamp((epoch_us(received_at) // 2000000) * 2000000) AS b, {_normalized_topic('text')} AS topic, sign({_score('text')})::INT AS polarity
+  FROM feed_posts, lookups
+),
+tot AS (SELECT b, topic, sum(polarity) AS s, count(*) AS n FROM u WHERE topic IS NOT NULL GROUP BY ALL),
+h AS (SELECT b AS batch_start, topic, sum(s) OVER w::BIGINT AS sentiment_sum, sum(n) OVER w::BIGINT AS post_count
+      FROM tot WINDOW w AS (PARTITION BY topic ORDER BY b ROWS UNBOUNDED PRECEDING))
+SELECT batch_start, topic, sentiment_sum, post_count, {_average('sentiment_sum', 'post_count')} AS average_sentiment FROM h"""
+
+EVENT_TIME_WINDOW_SENTIMENT_SQL = f"""
+WITH {_LOOKUPS},
+units AS (
+  SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AS window_start, {_normalized_topic('text')} AS topic, sign({_score('text')})::INT AS polarity
+  FROM feed_posts, lookups
+)
+SELECT window_start, topic, sum(polarity)::BIGINT AS sentiment_sum, count(*)::BIGINT AS post_count,
+       {_average('sum(polarity)', 'count(*)')} AS average_sentiment
+FROM units WHERE topic IS NOT NULL GROUP BY ALL"""
+
+STREAM_DEDUP_POSTS_SQL = """
+SELECT post_id, any_value(created_at) AS created_at, min(received_at) AS received_at, any_value(author_id) AS author_id,
+       any_value(lang) AS lang, any_value(text) AS text, any_value(lon) AS lon, any_value(lat) AS lat
+FROM feed_posts GROUP BY post_id"""

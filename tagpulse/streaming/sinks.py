@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.posts_table import earliest_non_null
 from tagpulse.operators.ranking import top_k
 
 log = logging.getLogger(__name__)
@@ -90,8 +91,7 @@ class FirstArrivalSink:
         content = [c for c in self.columns if c not in ("post_id", "received_at")]
         first = (
             df.groupBy("post_id")
-            .agg(F.min_by(F.struct(*content), F.col("received_at")).alias("_c"), F.min("received_at").alias("received_at"))
-            .select("post_id", *[F.col("_c")[c].alias(c) for c in content], "received_at")
+            .agg(*[earliest_non_null(c).alias(c) for c in content], F.min("received_at").alias("received_at"))
             .select(*self.columns)
         )
         spark = df.sparkSession

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tagpulse.plans import feed, filters, hashtags, posts, reference_sql, topic_sentiment, topics
+from tagpulse.plans import feed, filters, hashtags, history, posts, reference_sql, streams, topic_sentiment, topics
 
 from .conftest import duckdb_rows, sortable
 
@@ -47,12 +47,17 @@ CASES = {
     "subscription_filter": (filters.subscription_filter, reference_sql.SUBSCRIPTION_FILTER_SQL),
     "subscription_kept_counts": (filters.subscription_kept_counts, reference_sql.SUBSCRIPTION_KEPT_COUNTS_SQL),
     "late_posts": (posts.late_posts, reference_sql.LATE_POSTS_SQL),
+    "result_history": (history.result_history, reference_sql.RESULT_HISTORY_SQL),
+    "latest_snapshot": (history.latest_snapshot, reference_sql.LATEST_SNAPSHOT_SQL),
+    "dashboard_snapshot_feed": (history.dashboard_snapshot_feed, reference_sql.DASHBOARD_SNAPSHOT_FEED_SQL),
+    "offline_report": (history.offline_report, reference_sql.OFFLINE_REPORT_SQL),
+    "running_history": (topics.running_history, reference_sql.RUNNING_HISTORY_SQL),
+    "stream_topic_sentiment_updates": (history.stream_topic_sentiment_updates, reference_sql.STREAM_TOPIC_SENTIMENT_UPDATES_SQL),
+    "event_time_window_sentiment": (streams.event_time_window_sentiment, reference_sql.EVENT_TIME_WINDOW_SENTIMENT_SQL),
+    "stream_dedup_posts": (streams.stream_dedup_posts, reference_sql.STREAM_DEDUP_POSTS_SQL),
+    "posts_dedup_upsert": (posts.posts_dedup_upsert, reference_sql.POSTS_DEDUP_UPSERT_SQL),
 }
 
-# Content of a post is the same in every copy, but which copy's columns
-# the upsert returns is free; compare the key, arrival and delivery count.
-POSTS_KEY_SQL = "SELECT post_id, first_received_at, deliveries FROM (" + reference_sql.POSTS_DEDUP_UPSERT_SQL + ")"
-
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -65,8 +70,3 @@ def test_matches_reference_sql(spark, request, name, folder):
     if name not in ("repeated_texts",):
         assert got, "reference result should not be empty"
     assert got == want
-
-
-def test_posts_dedup_upsert_matches_reference(spark, sf001):
-    got = sortable(posts.posts_dedup_upsert(spark, sf001).select("post_id", "first_received_at", "deliveries").collect())
-    assert got == sortable(duckdb_rows(sf001, POSTS_KEY_SQL))
