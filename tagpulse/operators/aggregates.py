@@ -59,9 +59,12 @@ def running_sums(
     coarse bucket of ``order``, such as its day): running sums are taken
     within each (partition, chunk) window, and the totals of earlier chunks,
     one small row per chunk, are added back. Work spreads over keys times
-    chunks. Input rows must be unique per (partition, order).
+    chunks. Input rows must be unique per (partition, order), and ``chunk``
+    must be integral.
     """
-    cdf = df.withColumn("_chunk", chunk)
+    # A non-nullable chunk key keeps Catalyst from inferring different null
+    # filters on the two uses of the input, so the input's shuffle is reused.
+    cdf = df.withColumn("_chunk", F.coalesce(chunk.cast("long"), F.lit(0).cast("long")))
     within = Window.partitionBy(*partition, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = cdf.select(*cdf.columns, *[F.sum(s).over(within).alias(f"_run_{s}") for s in sums])
     chunk_totals = cdf.groupBy(*partition, "_chunk").agg(*[F.sum(s).alias(f"_tot_{s}") for s in sums])

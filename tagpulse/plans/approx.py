@@ -66,4 +66,4 @@ def sampled_posts_per_topic(spark: SparkSession, data_dir: str, k: int = 100, se
     keyed = topical.withColumn("_priority", F.xxhash64(F.lit(seed), "post_id"))
     w = Window.partitionBy("topic").orderBy("_priority", "post_id")
     chosen = keyed.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
-    return chosen.groupBy("topic", "post_id").agg(F.first("text").alias("text"))
+    return chosen.groupBy("topic", "post_id").agg(F.first("text", ignorenulls=True).alias("text"))

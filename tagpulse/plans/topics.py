@@ -128,7 +128,8 @@ def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     grid = days.select("day", F.explode(F.lit(d.topics)).alias("topic"))
     filled = grid.join(daily, ["day", "topic"], "left").fillna(0, ["s", "n"])
-    cum = aggregates.running_sums(filled, ["topic"], "day", F.date_trunc("month", F.col("day")), ["s", "n"])
+    month = F.year("day") * 12 + F.month("day")
+    cum = aggregates.running_sums(filled, ["topic"], "day", month, ["s", "n"])
     out = cum.where(F.col("cum_n") > 0).select(
         "day", "topic", F.col("cum_s").alias("sentiment_sum"), F.col("cum_n").alias("post_count")
     )
