@@ -4,7 +4,8 @@ A message is accepted when its value is exactly one JSON object, with JSON
 white space around it allowed, whose ``text`` member is a JSON string (the
 last occurrence wins for a repeated key). Parsing uses Spark's variant type
 (``try_parse_json``), so every member keeps its JSON type and a number or an
-object in ``text`` is told apart from a string. Sessions must allow
+object in ``text`` is told apart from a string. Jobs parse each message once
+into a column (``with_variant``) and read every member from it. Sessions must allow
 duplicate keys (``spark.sql.variant.allowDuplicateKeys``), which keeps the
 last occurrence.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, LF and CR.
-_JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+_JSON_SPACE = " \t\n\r"
 
 REASONS = ("not_json", "not_object", "notice", "no_text", "text_not_string")
 
@@ -31,6 +32,11 @@ def parse(value) -> Column:
     return F.try_parse_json(_col(value))
 
 
+def with_variant(raw, value: str = "value", name: str = "_v"):
+    """Add the parsed message as a VARIANT column, parsed once per message."""
+    return raw.withColumn(name, parse(value))
+
+
 def member(variant: Column, path: str) -> Column:
     """A member as VARIANT: SQL null when absent, a variant null for JSON null."""
     return F.try_variant_get(variant, path, "variant")
@@ -41,7 +47,7 @@ def json_type(variant: Column) -> Column:
     return F.schema_of_variant(variant)
 
 
-def reject_reason(value) -> Column:
+def reject_reason(value, variant=None) -> Column:
     """Why a message is skipped, or null when it is accepted.
 
     not_json - not one complete JSON document (empty, cut off, single-quoted,
@@ -52,8 +58,8 @@ def reject_reason(value) -> Column:
     boolean, an array or an object.
     """
     value = _col(value)
-    v = parse(value)
-    trimmed = F.regexp_replace(value, _JSON_SPACE_EDGES, "")
+    v = _col(variant) if variant is not None else parse(value)
+    trimmed = F.btrim(value, F.lit(_JSON_SPACE))
     first = F.substring(trimmed, 1, 1)
     last = F.right(trimmed, F.lit(1))
     complete = v.isNotNull() & ~((first == "{") & (last != "}")) & ~((first == "[") & (last != "]"))

@@ -15,14 +15,16 @@ log = logging.getLogger(__name__)
 
 
 def with_reason(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason``: null for accepted messages, else why it is skipped."""
-    return raw.withColumn("reason", feedjson.reject_reason(value))
+    """Add ``_v`` (the parsed message) and ``reason``: null for accepted
+    messages, else why it is skipped."""
+    parsed = feedjson.with_variant(raw, value)
+    return parsed.withColumn("reason", feedjson.reject_reason(value, F.col("_v")))
 
 
 def accepted_texts(raw: DataFrame, keep: list = ("raw_id", "received_at"), value: str = "value") -> DataFrame:
     """Accepted messages with ``keep`` columns, post_id and the text member as is."""
-    v = feedjson.parse(value)
     staged = with_reason(raw.select(*keep, value), value).where(F.col("reason").isNull())
+    v = F.col("_v")
     return staged.select(
         *keep,
         feedjson.integer_member(v, "$.id").alias("post_id"),
@@ -32,7 +34,7 @@ def accepted_texts(raw: DataFrame, keep: list = ("raw_id", "received_at"), value
 
 def typed_posts(raw: DataFrame, value: str = "value") -> DataFrame:
     """Every message with its reason and typed fields (null where absent or mistyped)."""
-    v = feedjson.parse(value)
+    v = F.col("_v")
     text = feedjson.string_member(v, "$.text")
     return with_reason(raw, value).select(
         "raw_id",
@@ -57,6 +59,7 @@ def reject_counts(raw: DataFrame, value: str = "value") -> DataFrame:
     """Skipped messages per reason."""
     return (
         with_reason(raw.select(value), value)
+        .select("reason")
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("messages"))
@@ -89,8 +92,7 @@ def relay_forward(raw: DataFrame) -> tuple[DataFrame, Observation]:
     counts once the result is computed.
     """
     staged, obs = observe_rejects(with_reason(raw.select("raw_id", "value")))
-    v = feedjson.parse("value")
-    texts = staged.where(F.col("reason").isNull()).select("raw_id", feedjson.string_member(v, "$.text").alias("text"))
+    texts = staged.where(F.col("reason").isNull()).select("raw_id", feedjson.string_member(F.col("_v"), "$.text").alias("text"))
     return forward_lines(texts), obs
 
 

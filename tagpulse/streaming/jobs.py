@@ -55,14 +55,14 @@ def raw_feed_topic_sentiment(raw: DataFrame, dictionary: TopicDictionary, lexico
     Rejected messages are counted per batch as the observed metric
     ``feed_rejects`` (in each batch's progress report) and skipped.
     """
-    staged = raw.select("value").withColumn("reason", feedjson.reject_reason("value"))
+    staged = feedjson.with_variant(raw.select("value"))
+    staged = staged.withColumn("reason", feedjson.reject_reason("value", F.col("_v")))
     staged = staged.observe(
         "feed_rejects",
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    v = feedjson.parse("value")
-    texts = staged.where(F.col("reason").isNull()).select(feedjson.string_member(v, "$.text").alias("text"))
+    texts = staged.where(F.col("reason").isNull()).select(feedjson.string_member(F.col("_v"), "$.text").alias("text"))
     return post_topic_sentiment(texts, dictionary, lexicon)
 
 
