@@ -80,3 +80,12 @@ def running_sums(
     for s in sums:
         out = out.withColumn(f"cum_{s}", (F.col(f"_run_{s}") + F.col(f"_off_{s}")).cast("long"))
     return out.drop("_chunk", *[f"_run_{s}" for s in sums], *[f"_off_{s}" for s in sums])
+
+
+def result_view(result: DataFrame, name: str = "topic_results") -> DataFrame:
+    """Register a result as a temporary view and select its reported columns in SQL.
+
+    Lets dashboards and ad-hoc readers query the current result by name.
+    """
+    result.createOrReplaceTempView(name)
+    return result.sparkSession.sql(f"SELECT topic, average_sentiment FROM {name}")

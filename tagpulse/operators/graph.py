@@ -28,16 +28,22 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def connected_components(arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """node -> smallest node of its component, by min-label propagation.
+    """node -> smallest node of its component, by min-label propagation
+    with pointer jumping.
 
     Each round a node takes the smallest label among itself and its
-    neighbours; the loop stops when no label changes.
+    neighbours, then the label of the node its label names (labels only
+    decrease and always name a node of the same component). Jumping brings
+    the number of rounds from the graph's diameter down to about its
+    logarithm. The loop stops when no label changes.
     """
     arcs = _cut(arcs.select("src", "dst"))
     labels = _cut(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offers = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        stepped = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        their = stepped.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+        updated = stepped.join(their, "label", "left").select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"))
         updated = _cut(updated)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated

@@ -57,3 +57,18 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
+
+
+def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the text files a relay drops into ``folder``, as a stream (``line``)."""
+    return spark.readStream.text(folder).withColumnRenamed("value", "line")
+
+
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a TCP relay, as a stream (``line``).
+
+    The socket source cannot replay after a failure, so it suits live
+    demonstrations; a folder or a message queue source keeps exactly-once
+    recovery.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load().withColumnRenamed("value", "line")
