@@ -125,3 +125,16 @@ def test_deduplicated_ignores_extra_copies(spark, sf001, tmp_path):
     a = sorted(topic_sentiment.topic_sentiment_deduplicated(spark, sf001).collect())
     b = sorted(topic_sentiment.topic_sentiment_deduplicated(spark, str(folder)).collect())
     assert a == b
+
+
+def test_distinct_authors_within_five_percent(spark, sf001):
+    from tagpulse.plans import topics
+
+    est = {r.topic: r.authors for r in approx.approx_distinct_authors_per_topic(spark, sf001).collect()}
+    assigned = topics.topic_assign_normalized(spark, sf001).where(F.col("topic").isNotNull())
+    posts = spark.read.parquet(f"{sf001}/feed_posts.parquet").select("post_id", "received_at", "author_id")
+    exact = assigned.join(posts, ["post_id", "received_at"]).groupBy("topic").agg(F.count_distinct("author_id").alias("n"))
+    rows = exact.collect()
+    assert {r.topic for r in rows} == set(est)
+    for r in rows:
+        assert abs(est[r.topic] - r.n) <= 0.05 * r.n

@@ -111,3 +111,21 @@ def test_rule_based_directions(spark, sf0001):
     assert good > 0 > negated
     assert boosted > good and emphatic > good
     assert contrast < 0
+
+
+def test_rule_based_topic_sentiment_brute_force(spark, sf0001):
+    from tagpulse.plans.topic_sentiment import topic_sentiment_rule_based
+
+    d = inputs.dictionary(spark, sf0001)
+    lex = inputs.lexicon(spark, sf0001)
+    mods = inputs.modifiers(spark, sf0001)
+    totals = {}
+    for r in spark.read.parquet(f"{sf0001}/feed_posts.parquet").select("text").collect():
+        topic = brute.normalized_topic(r.text, d.normalized)
+        if topic is None:
+            continue
+        c = brute.rule_score(r.text, lex.valences, mods.by_kind)
+        s, n = totals.get(topic, (0, 0))
+        totals[topic] = (s + (c > 0) - (c < 0), n + 1)
+    got = {r.topic: (r.sentiment_sum, r.post_count) for r in topic_sentiment_rule_based(spark, sf0001).collect()}
+    assert got == totals
