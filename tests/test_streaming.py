@@ -154,3 +154,41 @@ def test_raw_feed_stream_equals_normalized_over_accepted(spark, sf001):
     texts = feed.json_post_extract(spark, sf001)
     units = normalized_units(texts, inputs.dictionary(spark, sf001), inputs.lexicon(spark, sf001), matched_only=True)
     assert got == sortable(aggregates.topic_sentiment(units).collect())
+
+
+def test_update_mode_emits_only_changed_topics(spark, sf001):
+    from tagpulse.sources.tables import stream_table
+    from tagpulse.streaming.sinks import UpsertLogSink
+
+    d = inputs.dictionary(spark, sf001)
+    lex = inputs.lexicon(spark, sf001)
+    posts = spark.read.parquet(table_path(sf001, "feed_posts"))
+    landing, work = fresh_dir("landing-"), fresh_dir("work-")
+    # First portion: everything; second portion: a few posts of one topic only.
+    posts.write.parquet(table_path(landing, "feed_posts"))
+    sink = UpsertLogSink(os.path.join(work, "changes"), ["topic"])
+
+    def run():
+        result = jobs.post_topic_sentiment(stream_table(spark, landing, "feed_posts"), d, lex)
+        jobs.run_available(result, sink, os.path.join(work, "checkpoint"), output_mode="update")
+
+    run()
+    picked = posts.where(F.lower("text").contains("#kickflip") & ~F.lower("text").contains("#matchday")).limit(5).collect()
+    one_topic = spark.createDataFrame(picked, posts.schema)
+    from tagpulse.operators.topics import normalized_topic
+
+    expected_topics = {r.t for r in one_topic.select(normalized_topic("text", d).alias("t")).collect() if r.t}
+    one_topic.write.mode("append").parquet(table_path(landing, "feed_posts"))
+    run()
+    stored = spark.read.parquet(sink.path)
+    last = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0])
+    assert {r.topic for r in last.collect()} == expected_topics
+    both = sortable(sink.current(spark).select(*streams.RESULT).collect())
+    units = normalized_units_for(spark, sf001, posts.unionByName(one_topic))
+    assert both == sortable(aggregates.topic_sentiment(units).collect())
+
+
+def normalized_units_for(spark, data_dir, posts):
+    from tagpulse.operators.units import normalized_units
+
+    return normalized_units(posts, inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir), matched_only=True)
