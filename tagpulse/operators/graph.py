@@ -55,30 +55,36 @@ def connected_components(arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block: int = 10, max_rounds: int = 10_000) -> DataFrame:
     """Weighted PageRank: rank(v) = (1-d)/N + d * sum rank(u) * w(u,v) / W(u).
 
-    Starts from 1/N. Rounds run in blocks of ``block`` within one plan; the
-    block's result is checkpointed and the loop stops once the last round
-    changed no rank by more than ``tolerance``.
+    Starts from 1/N. Every node of the graph has an edge in both
+    directions, so each round is one join of ranks with edge shares and one
+    aggregate per destination. Rounds run in blocks within one plan; each
+    block's result is checkpointed, and the loop stops once the block's
+    last round changed no rank by more than ``tolerance``.
     """
     out_weight = arcs.groupBy("src").agg(F.sum("weight").alias("_w"))
     shares = _cut(arcs.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")))
     nodes = shares.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)).withColumn("previous", F.lit(None).cast("double")))
     teleport = (1.0 - damping) / n
+
+    def step(ranks: DataFrame) -> DataFrame:
+        flow = shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        return flow.groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") * F.col("share"))).alias("rank")
+        )
+
+    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
     done = 0
     while done < max_rounds:
-        for _ in range(block):
-            flow = shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("share")).alias("inflow")
-            )
-            ranks = ranks.select("node", F.col("rank").alias("previous")).join(
-                flow.withColumnRenamed("dst", "node"), "node", "left"
-            ).select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"), "previous")
-        ranks = _cut(ranks)
+        for _ in range(block - 1):
+            ranks = step(ranks)
+        before = _cut(ranks)
+        after = _cut(step(before).join(before.withColumnRenamed("rank", "previous"), "node"))
         done += block
-        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("previous"))).alias("d")).first().d
+        delta = after.agg(F.max(F.abs(F.col("rank") - F.col("previous"))).alias("d")).first().d
+        ranks = after.select("node", "rank")
         if delta is not None and delta <= tolerance:
-            return ranks.select("node", "rank")
+            return ranks
     raise RuntimeError("page rank did not converge")
 
 
