@@ -52,9 +52,12 @@ def spread(df: DataFrame) -> DataFrame:
     On many-file inputs the scan already has enough partitions and this is a
     no-op, so no shuffle is added at scale.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism)
 

@@ -192,3 +192,30 @@ def normalized_units_for(spark, data_dir, posts):
     from tagpulse.operators.units import normalized_units
 
     return normalized_units(posts, inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir), matched_only=True)
+
+
+def test_http_transport_posts_form_fields(monkeypatch):
+    import urllib.parse
+    import urllib.request
+
+    from tagpulse.streaming.sinks import http_transport
+
+    seen = []
+
+    class Reply:
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout=None):
+        seen.append((request.full_url, request.get_method(), urllib.parse.parse_qs(request.data.decode())))
+        return Reply()
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # The address is made up for the test; nothing is contacted.
+    http_transport("http://dashboard.invalid/updateData")(["chess", "rowing"], [0.5, -0.25])
+    assert seen == [
+        ("http://dashboard.invalid/updateData", "POST", {"label": ["['chess', 'rowing']"], "data": ["[0.5, -0.25]"]})
+    ]
