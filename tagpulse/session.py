@@ -25,12 +25,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "tagpulse", **conf) -> SparkSession:
-    """Create or get a session with the recommended settings plus ``conf``."""
+# For streams whose state grows with the data (every hashtag seen, every
+# (hour, topic) window): keep state in RocksDB on executor disk instead of
+# the JVM heap.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "tagpulse", large_state: bool = False, **conf) -> SparkSession:
+    """Create or get a session with the recommended settings plus ``conf``.
+
+    ``large_state`` keeps streaming state in RocksDB, for leaderboards over
+    all hashtags or long-running event-time windows.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
+    if large_state:
+        settings.update(LARGE_STATE_CONF)
     settings.setdefault("spark.ui.enabled", "false")
     settings.update(conf)
     for key, value in settings.items():
