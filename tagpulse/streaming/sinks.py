@@ -188,3 +188,28 @@ def top_k_result(k: int) -> Callable[[DataFrame], DataFrame]:
         return top_k(df, k)
 
     return rank
+
+
+def push_snapshots(snapshots: DataFrame, transport: Callable[[list, list], None], on_error: str = "raise") -> dict:
+    """Replay stored snapshots to a dashboard endpoint in interval order.
+
+    A dashboard keeps the last snapshot it received, so pushes must follow
+    ``batch_start`` order; rows are brought to the driver one partition at a
+    time (``toLocalIterator``), never all at once. A failed push stops the
+    replay unless ``on_error="log"``, which logs it and carries on. Returns
+    the numbers of pushed and failed snapshots.
+    """
+    if on_error not in ("raise", "log"):
+        raise ValueError("on_error must be 'raise' or 'log'")
+    pushed = failed = 0
+    ordered = snapshots.select("batch_start", "labels", "values").orderBy("batch_start")
+    for row in ordered.toLocalIterator(prefetchPartitions=True):
+        try:
+            transport(list(row.labels), list(row.values))
+            pushed += 1
+        except Exception:
+            failed += 1
+            if on_error == "raise":
+                raise
+            log.exception("pushing the snapshot of %s failed; carrying on", row.batch_start)
+    return {"pushed": pushed, "failed": failed}

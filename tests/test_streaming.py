@@ -219,3 +219,18 @@ def test_http_transport_posts_form_fields(monkeypatch):
     assert seen == [
         ("http://dashboard.invalid/updateData", "POST", {"label": ["['chess', 'rowing']"], "data": ["[0.5, -0.25]"]})
     ]
+
+
+def test_push_snapshots_in_order(spark, sf001):
+    from tagpulse.plans import history
+    from tagpulse.streaming.sinks import push_snapshots
+
+    snaps = history.dashboard_snapshot_feed(spark, sf001).where(F.dayofmonth("batch_start") == 3)
+    transport = Recorder()
+    counts = push_snapshots(snaps, transport)
+    rows = snaps.orderBy("batch_start").collect()
+    assert counts == {"pushed": len(rows), "failed": 0}
+    assert transport.sent == [form_payload(r.labels, r.values) for r in rows]
+    with pytest.raises(ConnectionError):
+        push_snapshots(snaps, Recorder(fail=True))
+    assert push_snapshots(snaps, Recorder(fail=True), on_error="log") == {"pushed": 0, "failed": len(rows)}
