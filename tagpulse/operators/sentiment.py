@@ -71,13 +71,16 @@ def _shift(arr: Column, d: int, n: Column, element_type: str) -> Column:
     return F.slice(padded, 1, n)
 
 
-def _degree_shift(degree: Column, decay: float):
-    """Per-word degree shift, decayed by the word's distance."""
+def _apply_degree(decay: float, caps_increment: float):
+    """Shift a valence by the degree word ``decay`` places before it."""
 
-    def shift(w: Column) -> Column:
-        return F.coalesce(F.try_element_at(degree, w), F.lit(0.0)) * F.lit(decay)
+    def apply(x: Column, m: Column) -> Column:
+        s = F.coalesce(m["deg"], F.lit(0.0)) * F.lit(decay)
+        shouted = F.coalesce(m["up"], F.lit(False))
+        s = s + F.when((s != 0) & shouted, F.signum(s) * F.lit(caps_increment)).otherwise(F.lit(0.0))
+        return x + F.signum(x) * s
 
-    return shift
+    return apply
 
 
 def with_rule_based_score(
@@ -135,14 +138,17 @@ def with_rule_based_score(
         ).alias("_v0"),
         F.array_position(F.transform("_w", lambda w: F.map_contains_key(before, w)), True).cast("int").alias("_at"),
     )
-    shifted = []
-    for d, decay in enumerate(c.degree_decay, start=1):
-        prev_w = _shift(col("_w"), d, col("_n"), "string")
-        shifted += [
-            F.transform(prev_w, _degree_shift(degree, decay)).alias(f"_deg{d}"),
-            _shift(col("_sh"), d, col("_n"), "boolean").alias(f"_up{d}"),
-            F.transform(prev_w, lambda w: F.coalesce(F.try_element_at(negation, w), F.lit(1.0))).alias(f"_neg{d}"),
-        ]
+    # Each word's modifiers, shifted once per distance to line up with the
+    # tokens they modify.
+    mods_of_word = F.zip_with(
+        "_w",
+        "_sh",
+        lambda w, up: F.struct(
+            F.coalesce(F.try_element_at(degree, w), F.lit(0.0)).alias("deg"),
+            F.coalesce(F.try_element_at(negation, w), F.lit(1.0)).alias("neg"),
+            up.alias("up"),
+        ),
+    )
     word_at = F.get(col("_w"), col("_at") - 1)
     weights = F.when(col("_at") == 0, F.array_repeat(F.lit(1.0), col("_n"))).otherwise(
         F.concat(
@@ -151,18 +157,17 @@ def with_rule_based_score(
             F.array_repeat(F.coalesce(F.try_element_at(after, word_at), F.lit(1.0)), col("_n") - col("_at")),
         )
     )
-    s4 = s3.select(*keep, "_v0", "_sh", weights.alias("_wt"), *shifted)
+    s4 = s3.select(*keep, "_v0", "_sh", "_n", weights.alias("_wt"), mods_of_word.alias("_m"))
+    mod_type = "struct<deg:double,neg:double,up:boolean>"
+    s4 = s4.select(
+        *keep, "_v0", "_sh", "_wt", *[_shift(col("_m"), d, col("_n"), mod_type).alias(f"_p{d}") for d in range(1, len(c.degree_decay) + 1)]
+    )
 
     v = F.zip_with("_v0", "_sh", lambda x, up: x + F.when(up, F.signum(x) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)))
+    for d, decay in enumerate(c.degree_decay, start=1):
+        v = F.zip_with(v, f"_p{d}", _apply_degree(decay, c.caps_increment))
     for d in range(1, len(c.degree_decay) + 1):
-        shift = F.zip_with(
-            f"_deg{d}",
-            f"_up{d}",
-            lambda s, up: s + F.when((s != 0) & F.coalesce(up, F.lit(False)), F.signum(s) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)),
-        )
-        v = F.zip_with(v, shift, lambda x, s: x + F.signum(x) * s)
-    for d in range(1, len(c.degree_decay) + 1):
-        v = F.zip_with(v, f"_neg{d}", lambda x, m: x * m)
+        v = F.zip_with(v, f"_p{d}", lambda x, m: x * F.coalesce(m["neg"], F.lit(1.0)))
     total = F.aggregate(F.zip_with(v, "_wt", lambda x, w: x * w), F.lit(0.0), lambda acc, x: acc + x)
     s5 = s4.select(*keep, total.alias("_total"))
 
