@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.text import truncated_average
 from tagpulse.functions.timeutil import MICROS_PER_SECOND, bucket_index, floor_time
 from tagpulse.operators import aggregates
 
@@ -105,6 +106,34 @@ def cumulative_changed_topics(units: DataFrame, topics: list, arrival: str = "re
     return _unpivot(cum, topics, lambda i: F.col(f"n{i}") > 0)
 
 
+def snapshots_of_units(units: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
+    """Aligned labels-and-values snapshots straight from the per-interval
+    totals: each interval's row already holds every topic, so the arrays are
+    built in place (topics in code-point order) with no regrouping shuffle."""
+    per_interval = _interval_columns(units, topics, arrival, width_micros)
+    cum = _cumulate(per_interval, topics)
+    index = {t: i for i, t in enumerate(topics)}
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("topic"),
+                F.when(
+                    F.col(f"cum_n{index[t]}") > 0,
+                    truncated_average(F.col(f"cum_s{index[t]}"), F.col(f"cum_n{index[t]}")),
+                ).alias("average"),
+                (F.col(f"cum_n{index[t]}") > 0).alias("seen"),
+            )
+            for t in sorted(topics)
+        ]
+    )
+    seen = F.filter(entries, lambda e: e["seen"])
+    return cum.select(
+        "batch_start",
+        F.transform(seen, lambda e: e["topic"]).alias("labels"),
+        F.transform(seen, lambda e: e["average"]).alias("values"),
+    ).where(F.size("labels") > 0)
+
+
 def snapshots(history: DataFrame) -> DataFrame:
     """One aligned labels-and-values row per interval, topics in code-point order.
 

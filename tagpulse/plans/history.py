@@ -45,7 +45,10 @@ def offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned labels-and-values snapshot the dashboard receives after each interval."""
-    return hist.snapshots(relay_history(spark, data_dir))
+    d = inputs.dictionary(spark, data_dir)
+    lines = inputs.relay_lines(spark, data_dir, ["received_at", "line"])
+    units = strict_units(lines, d, inputs.lexicon(spark, data_dir), keep=["received_at"], matched_only=False)
+    return hist.snapshots_of_units(units, d.topics)
 
 
 def stream_topic_sentiment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
