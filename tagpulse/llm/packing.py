@@ -28,7 +28,9 @@ END_OF_DOCUMENT = 1
 # A byte-level tokenizer with the usual pattern of words led by one space always
 # starts a token at a space before a visible character.
 _CUT = re.compile(r" (?=\S)")
-_REMEMBERED = 500_000  # strings between such spaces whose ids a worker keeps
+# So it does between a letter and most punctuation.
+_AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=[.,|$&%*#!?;:])")
+_REMEMBERED = 1_000_000  # strings between such spaces whose ids a worker keeps
 
 
 class CachedTokenizer:
@@ -49,9 +51,12 @@ class CachedTokenizer:
             split.append([first, *[" " + part for part in rest]])
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = list({part for parts in split for part in parts if part not in self.known})
-        for part, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(coded.ids, "<u4").tobytes()
+        new = {part: _AFTER_WORD.split(part) for parts in split for part in parts if part not in self.known}
+        fresh = list({piece for pieces in new.values() for piece in pieces if piece not in self.known})
+        for piece, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
+        for part, pieces in new.items():
+            self.known[part] = b"".join([self.known[piece] for piece in pieces])
         return [b"".join([self.known[part] for part in parts]) for parts in split]
 
 

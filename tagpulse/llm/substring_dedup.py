@@ -59,9 +59,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").to_pylist()
         for start, end in chunks(texts):
             owner, at, sizes, anchors, bodies = passages(*word_hashes(texts[start:end]))
+            again = np.ones(len(owner), bool)  # repeats within a document need no search
+            again[np.unique(mixed(bodies.view(np.uint64)) + owner.astype(np.uint64), return_index=True)[1]] = False
+            anchors[again] += np.arange(again.sum())  # and no common place to meet
             ids = batch.column("doc_id").slice(start, end - start).take(pa.array(owner))
-            columns = [ids, pa.array(at, pa.int32()), pa.array(sizes, pa.int32()), pa.array(anchors), pa.array(bodies)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "n", "anchor", "body"])
+            columns = [ids, pa.array(at, pa.int32()), pa.array(sizes, pa.int32()), pa.array(anchors), pa.array(bodies), pa.array(again)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "n", "anchor", "body", "again"])
 
 
 def _search(table: pa.Table) -> pa.Table:
@@ -89,10 +92,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    found = texts.mapInArrow(_cut, f"doc_id {id_type}, at int, n int, anchor long, body long")
+    found = texts.mapInArrow(_cut, f"doc_id {id_type}, at int, n int, anchor long, body long, again boolean")
     anchor = Window.partitionBy("anchor")
     judged = stored(
-        found.withColumn("copy", F.lag("body").over(anchor.orderBy("body", "doc_id", "at")).eqNullSafe(F.col("body")))
+        found.withColumn("copy", F.col("again") | F.lag("body").over(anchor.orderBy("body", "doc_id", "at")).eqNullSafe(F.col("body")))
         .withColumn("differ", F.min("body").over(anchor) != F.max("body").over(anchor))
         .where(F.col("copy") | F.col("differ"))
         .withColumn("popular", F.count("*").over(anchor) > POPULAR)
