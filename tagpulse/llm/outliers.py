@@ -18,7 +18,7 @@ WINDOW = 5
 # Transformed statistics, each with the least standard deviation it is given:
 # most documents have no symbols or repeats at all, and a spread of zero would
 # make the first one an outlier.
-FEATURES = {"mean_word_length": 0.05, "symbol_share": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1}
+FEATURES = {"mean_word_length": 0.1, "symbol_share": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1}
 SUBSET = 0.75  # share of a group that the estimate rests on
 LEAST_GROUP = 50  # smaller groups give no estimate and lose nothing to it
 # Squared distance from which a document is rejected: beyond it lies one in
