@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +61,14 @@ def train_profiles(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list[
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.get(F.array(share), F.lit(0))[F.col("lang")] * 1_000_000)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                codes, counts = ngrams(" ".join(texts))
-                yield pd.DataFrame({"lang": lang, "code": codes, "n": counts})
+            for language, text in zip(batch.column("lang"), batch.column("text"), strict=True):
+                codes, counts = ngrams(text.as_py())
+                columns = [pa.array([language.as_py()] * len(codes), pa.string()), pa.array(codes), pa.array(counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "code", "n"])
 
-    totals = chosen.mapInPandas(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    totals = chosen.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     best = totals.groupBy("lang").agg(
         F.expr(f"slice(sort_array(collect_list(struct(-n AS m, code))), 1, {PROFILE})").alias("top")
     )
@@ -103,11 +104,12 @@ def identify(documents: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         best = int(distances.argmin())
         return names[best], 1.0 - float(distances[best]) / (PROFILE * len(own))
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [judge(t) for t in batch["text"]]
-            yield batch.assign(lang_pred=[f[0] for f in found], score=[f[1] for f in found])
+            found = [judge(text.as_py()) for text in batch.column("text")]
+            languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, languages, scores], [*batch.schema.names, "lang_pred", "score"])
 
     kept = documents.drop("lang_pred", "score")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInPandas(predict, f"{columns}, lang_pred string, score double")
+    return kept.mapInArrow(predict, f"{columns}, lang_pred string, score double")

@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 1
 _CUT = re.compile(r" (?=\S)")
 # So it does between a letter and most punctuation.
 _AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=[.,|$&%*#!?;:])")
-_REMEMBERED = 1_000_000  # strings between such spaces whose ids a worker keeps
+_REMEMBERED = 250_000  # strings between such places whose ids a worker keeps, twice
 
 
 class CachedTokenizer:
@@ -43,6 +43,7 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = []
@@ -50,7 +51,11 @@ class CachedTokenizer:
             first, *rest = _CUT.split(text)
             split.append([first, *[" " + part for part in rest]])
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}  # strings still in use come back from here
+        for parts in split:
+            for part in parts:
+                if part not in self.known and part in self.older:
+                    self.known[part] = self.older[part]
         new = {part: _AFTER_WORD.split(part) for parts in split for part in parts if part not in self.known}
         fresh = list({piece for pieces in new.values() for piece in pieces if piece not in self.known})
         for piece, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
