@@ -9,7 +9,7 @@ pieces of each length, numbered, fill the patterns' places.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +26,40 @@ from tagpulse.llm.cutting_stock import whole_patterns, width_classes
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
+# How byte-level BPE vocabularies of this kind cut a text before merging bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A byte-level tokenizer with the usual pattern of words led by one space always
 # starts a token at a space before a visible character.
 _CUT = re.compile(r" (?=\S)")
 # So it does between a letter and most punctuation.
 _AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=[.,|$&%*#!?;:])")
-_REMEMBERED = 250_000  # strings between such places whose ids a worker keeps, twice
+_REMEMBERED = 150_000  # strings between such places whose ids a worker keeps, twice
+
+
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """Byte strings and ids of a byte-level BPE vocabulary in a tokenizer file.
+
+    Such files write each byte as one printable character: itself if it is
+    visible in Latin-1, else the next free one from U+0100.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
 class CachedTokenizer:
-    """Token ids of texts, as little-endian 32-bit bytes. Each distinct word is tokenised once."""
+    """Token ids of texts, as little-endian 32-bit bytes. Each distinct word is tokenised once.
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+    ``path`` is a byte-level BPE tokenizer file. Special tokens written in a
+    text are ordinary text.
+    """
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str) -> None:
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_WORDS, mergeable_ranks=byte_ranks(path), special_tokens={})
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -57,9 +75,8 @@ class CachedTokenizer:
                 if part not in self.known and part in self.older:
                     self.known[part] = self.older[part]
         new = {part: _AFTER_WORD.split(part) for parts in split for part in parts if part not in self.known}
-        fresh = list({piece for pieces in new.values() for piece in pieces if piece not in self.known})
-        for piece, coded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
+        for piece in {piece for pieces in new.values() for piece in pieces if piece not in self.known}:
+            self.known[piece] = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
         for part, pieces in new.items():
             self.known[part] = b"".join([self.known[piece] for piece in pieces])
         return [b"".join([self.known[part] for part in parts]) for parts in split]

@@ -11,14 +11,14 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 21  # texts hashed together, about
+CHUNK_BYTES = 1 << 19  # texts hashed together, about
 _FACTOR = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2 ** 64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _FACTOR, np.uint64)
     down = np.full(size, pow(_FACTOR, -1, 2**64), np.uint64)
@@ -35,7 +35,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def running_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for many, also overlapping, ranges."""
-    up, down = _powers(1 << max(21, len(values).bit_length()))
+    up, down = _powers(1 << max(20, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return (sums[ends] - sums[starts]) * down[starts]
@@ -69,7 +69,7 @@ def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if size >= CHUNK_BYTES or i - start >= 4_000:
+        if size >= CHUNK_BYTES or i - start >= 2_000:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):

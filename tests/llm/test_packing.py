@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tagpulse.llm import cutting_stock, packing
 from tagpulse.llm.common import stored
@@ -12,9 +13,18 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @pytest.mark.parametrize("text", ["", " ", "a  b", "a \n b", "x\n\n  y ", "tab\t b", "it's, 12 34!! z", "\x1c b \x1fd", "é², è  ñ", " \r\n q", "a<|endoftext|>b"])
 def test_cached_ids_equal_whole_text_ids(text):
-    cached = packing.CachedTokenizer(TOKENIZER)
-    whole = cached.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(cached.encode([text])[0], "<u4").tolist() == whole
+    reference = Tokenizer.from_file(TOKENIZER)
+    reference.encode_special_tokens = True
+    ids = packing.CachedTokenizer(TOKENIZER).encode([text])[0]
+    assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_cached_ids_of_stored_documents(spark, sf0001):
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
+    reference = Tokenizer.from_file(TOKENIZER)
+    reference.encode_special_tokens = True
+    expected = [e.ids for e in reference.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.CachedTokenizer(TOKENIZER).encode(texts)] == expected
 
 
 @pytest.mark.parametrize("lengths", [[], [7], [100] * 30, [60, 40, 33, 33, 33, 99, 1, 1, 1], list(range(1, 101))])
