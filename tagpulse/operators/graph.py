@@ -9,6 +9,8 @@ most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(arcs: DataFrame) -> DataFrame:
     """node -> smallest node of its component, by min-label propagation
     with pointer jumping.
 
@@ -39,7 +41,7 @@ def connected_components(arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     arcs = _cut(arcs.select("src", "dst"))
     labels = _cut(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         stepped = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         their = stepped.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
@@ -49,10 +51,9 @@ def connected_components(arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
-def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block: int = 10, max_rounds: int = 10_000) -> DataFrame:
+def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block: int = 10) -> DataFrame:
     """Weighted PageRank: rank(v) = (1-d)/N + d * sum rank(u) * w(u,v) / W(u).
 
     Starts from 1/N. Every node of the graph has an edge in both
@@ -65,6 +66,8 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     shares = _cut(arcs.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")))
     nodes = shares.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(0.0))
     teleport = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
@@ -74,21 +77,18 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         )
 
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    done = 0
-    while done < max_rounds:
+    while True:
         for _ in range(block - 1):
             ranks = step(ranks)
         before = _cut(ranks)
         after = _cut(step(before).join(before.withColumnRenamed("rank", "previous"), "node"))
-        done += block
         delta = after.agg(F.max(F.abs(F.col("rank") - F.col("previous"))).alias("d")).first().d
         ranks = after.select("node", "rank")
-        if delta is not None and delta <= tolerance:
+        if delta <= tolerance:
             return ranks
-    raise RuntimeError("page rank did not converge")
 
 
-def propagate_labels(arcs: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def propagate_labels(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Round-by-round topic spreading from labelled seed nodes.
 
     ``seeds`` holds (node, topic, priority). In each round every unlabelled
@@ -99,7 +99,7 @@ def propagate_labels(arcs: DataFrame, seeds: DataFrame, max_rounds: int = 1000)
     """
     graph_nodes = arcs.select(F.col("src").alias("node")).distinct()
     labels = _cut(seeds.join(graph_nodes, "node").select("node", "topic", "priority", F.lit(0).alias("round")))
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         votes = (
             arcs.join(labels.select(F.col("node").alias("src"), "topic", "priority"), "src")
             .join(labels.select(F.col("node").alias("dst")), "dst", "left_anti")
@@ -114,4 +114,3 @@ def propagate_labels(arcs: DataFrame, seeds: DataFrame, max_rounds: int = 1000)
         if chosen.limit(1).count() == 0:
             return labels
         labels = _cut(labels.unionByName(chosen))
-    raise RuntimeError("label propagation did not converge")

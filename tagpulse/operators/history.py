@@ -23,7 +23,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tagpulse.session import new_work_dir
+from tagpulse.sources.tables import path_exists
 from tagpulse.functions.text import truncated_average
 from tagpulse.functions.timeutil import MICROS_PER_SECOND, bucket_index, floor_time
 from tagpulse.operators import aggregates
@@ -134,30 +137,33 @@ def snapshots_of_units(units: DataFrame, topics: list, arrival: str = "received_
     ).where(F.size("labels") > 0)
 
 
-def snapshots(history: DataFrame) -> DataFrame:
-    """One aligned labels-and-values row per interval, topics in code-point order.
-
-    Each interval gathers at most one row per dictionary topic.
-    """
-    return history.groupBy("batch_start").agg(
-        F.array_sort(F.collect_list(F.struct("topic", "average_sentiment"))).alias("_r")
-    ).select(
-        "batch_start",
-        F.transform("_r", lambda r: r["topic"]).alias("labels"),
-        F.transform("_r", lambda r: r["average_sentiment"]).alias("values"),
-    )
-
-
 class HistoryTable:
     """Stored per-interval results, one folder per UTC day of intervals."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema: StructType | None = None
+
+    def _stored(self) -> DataFrame:
+        """Stored rows; after a write in this run the table may also be empty."""
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(self.path)
 
     def write(self, history: DataFrame) -> None:
-        """Write intervals; the days written replace their earlier rows."""
+        """Write intervals; each replaces its earlier rows, all other intervals stay.
+
+        Only the folders of the days written are read and rewritten.
+        """
         keyed = history.select(*RESULT_COLUMNS, _day_chunk().alias("day_id"))
+        if path_exists(self.spark, self.path):
+            stored = self.spark.read.schema(keyed.schema).parquet(self.path)
+            staged = new_work_dir(self.spark, "history")
+            same_days = stored.join(keyed.select("day_id").distinct(), "day_id", "left_semi")
+            kept = same_days.join(keyed.select("batch_start").distinct(), "batch_start", "left_anti")
+            kept.select(keyed.columns).unionByName(keyed).write.parquet(staged)
+            keyed = self.spark.read.schema(keyed.schema).parquet(staged)
+        self.schema = keyed.schema
         (
             keyed.repartition("day_id")
             .sortWithinPartitions("batch_start", "topic")
@@ -168,11 +174,11 @@ class HistoryTable:
         )
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*RESULT_COLUMNS)
+        return self._stored().select(*RESULT_COLUMNS)
 
     def latest(self) -> DataFrame:
         """Rows of the newest stored interval (only the newest day is scanned)."""
-        stored = self.spark.read.parquet(self.path)
+        stored = self._stored()
         newest_day = stored.agg(F.max("day_id").alias("day_id"))
         last_day = stored.join(newest_day, "day_id")
         newest = last_day.agg(F.max("batch_start").alias("batch_start"))

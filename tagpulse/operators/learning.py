@@ -47,10 +47,16 @@ def predict_topics(model, posts: DataFrame) -> DataFrame:
     """Add ``predicted_topic`` (a label the model was trained on) to posts with ``features_text``."""
     labels = model.stages[0].labels
     to_topic = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=labels)
-    scored = model.transform(posts.withColumn("labelled_topic", F.coalesce("labelled_topic", F.lit(labels[0]))))
+    scored = posts
+    for stage in model.stages[1:]:  # without the label indexer: prediction needs no label
+        scored = stage.transform(scored)
     return to_topic.transform(scored)
 
 
+# Punctuation around a word; a leading # stays, so that hashtags are told apart.
+_OUTER_MARKS = r"^[^\p{L}\p{N}#]+|[^\p{L}\p{N}]+$"
+
+
 def induce_valences(posts: DataFrame, lexicon: Lexicon, min_posts: int = 20, prior_posts: float = 5.0) -> DataFrame:
     """Valences for frequent words missing from the lexicon.
 
@@ -63,12 +69,12 @@ def induce_valences(posts: DataFrame, lexicon: Lexicon, min_posts: int = 20, pri
     """
     lex = lexicon.lookup()
     tokens = word_tokens(clean_text("text"))
-    per_token = F.transform(tokens, lambda t: F.struct(token_valence(t, lex).alias("v"), F.lower(t).alias("w")))
+    per_token = F.transform(tokens, lambda t: F.struct(token_valence(t, lex).alias("v"), F.regexp_replace(F.lower(t), _OUTER_MARKS, "").alias("w")))
     scored = posts.select(per_token.alias("toks"))
     scored = scored.select(
         F.aggregate(F.transform("toks", lambda x: x["v"]), F.lit(0.0), lambda a, x: a + x).alias("sum_v"),
         F.size(F.filter("toks", lambda x: x["v"] != 0)).alias("n_v"),
-        F.array_distinct(F.transform(F.filter("toks", lambda x: x["v"] == 0), lambda x: x["w"])).alias("unknown"),
+        F.array_distinct(F.transform(F.filter("toks", lambda x: (x["v"] == 0) & ~lex.contains(x["w"])), lambda x: x["w"])).alias("unknown"),
     ).where(F.col("n_v") > 0)
     context = scored.select((F.col("sum_v") / F.col("n_v")).alias("context"), F.explode("unknown").alias("raw"))
     words = context.select(F.regexp_extract("raw", r"^\p{L}+$", 0).alias("word"), "context").where(F.length("word") > 1)

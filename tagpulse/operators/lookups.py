@@ -12,12 +12,14 @@ operator, which broadcasts nothing unchecked.
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LOOKUP_ROWS = 100_000
+MAX_LOOKUP_ROWS = 1_000_000
 
 
 class LookupTooLarge(ValueError):
@@ -38,31 +40,25 @@ def literal_map(keys: list, values: list, value_type: str = "string") -> Column:
     return F.map_from_arrays(F.lit(keys), F.lit(values).cast(f"array<{value_type}>"))
 
 
-class LengthBucketedMap:
-    """A literal string-keyed map split into one small map per key length.
+class HashedLookup:
+    """A literal string-keyed table probed by hash.
 
-    Spark probes a map by scanning its keys; probing the map of the key's
-    own length first scans only keys that can match, which makes each probe
-    several times cheaper for lookups of a few hundred entries.
+    The entries lie in an array of small maps, about one entry each; a probe
+    goes straight to the map that the key's checksum names, so its cost does
+    not grow with the table.
     """
 
     def __init__(self, entries: dict, value_type: str = "string"):
-        by_length: dict = {}
+        buckets: list = [{} for _ in range(max(1, len(entries)))]
         for key, value in entries.items():
-            by_length.setdefault(len(key), {})[key] = value
-        lengths = sorted(by_length)
-        self.value_type = value_type
-        if lengths:
-            inner = [literal_map(list(by_length[n]), list(by_length[n].values()), value_type) for n in lengths]
-            self.column = F.map_from_arrays(F.lit(lengths), F.array(*inner))
-        else:
-            self.column = None
+            buckets[zlib.crc32(key.encode("utf-8")) % len(buckets)][key] = value
+        self.size = len(buckets)
+        self.column = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
 
     def get(self, key: Column) -> Column:
         """The value for ``key``, or null."""
-        if self.column is None:
-            return F.lit(None).cast(self.value_type)
-        return F.try_element_at(F.try_element_at(self.column, F.length(key)), key)
+        bucket = F.crc32(F.encode(key, "UTF-8")) % F.lit(self.size)
+        return F.try_element_at(F.get(self.column, bucket.cast("int")), key)
 
     def contains(self, key: Column) -> Column:
         return self.get(key).isNotNull()
@@ -120,28 +116,18 @@ class TopicDictionary:
         self._require_literal()
         return list(self.strict)
 
-    def strict_map(self) -> Column:
+    def strict_lookup(self) -> HashedLookup:
         self._require_literal()
-        return literal_map(list(self.strict), list(self.strict.values()))
+        return HashedLookup(self.strict)
 
-    def normalized_map(self) -> Column:
+    def normalized_lookup(self) -> HashedLookup:
         self._require_literal()
-        return literal_map(list(self.normalized), list(self.normalized.values()))
+        return HashedLookup(self.normalized)
 
-    def strict_lookup(self) -> LengthBucketedMap:
+    def normalized_all_lookup(self) -> HashedLookup:
+        """Every topic that lists a lower-cased tag."""
         self._require_literal()
-        return LengthBucketedMap(self.strict)
-
-    def normalized_lookup(self) -> LengthBucketedMap:
-        self._require_literal()
-        return LengthBucketedMap(self.normalized)
-
-    def normalized_all_map(self) -> Column:
-        self._require_literal()
-        return literal_map(list(self.normalized_all), list(self.normalized_all.values()), "array<string>")
-
-    def priority_map(self) -> Column:
-        return literal_map(list(self.priorities), list(self.priorities.values()), "int")
+        return HashedLookup(self.normalized_all, "array<string>")
 
     def normalized_tags(self) -> list:
         self._require_literal()
@@ -164,13 +150,9 @@ class Lexicon:
             return cls({}, lexicon.select("word", "valence"), literal=False)
         return cls({r.word: float(r.valence) for r in rows}, lexicon.select("word", "valence"))
 
-    def map(self) -> Column:
-        self._require_literal()
-        return literal_map(list(self.valences), list(self.valences.values()), "double")
-
-    def lookup(self) -> LengthBucketedMap:
+    def lookup(self) -> HashedLookup:
         self._require_literal()
-        return LengthBucketedMap(self.valences, "double")
+        return HashedLookup(self.valences, "double")
 
     def _require_literal(self) -> None:
         if not self.literal:
@@ -191,8 +173,9 @@ class Modifiers:
             by_kind.setdefault(r.kind, {})[r.word] = float(r.weight)
         return cls(by_kind)
 
-    def map(self, kind: str) -> Column:
-        words = self.by_kind.get(kind, {})
+    def map(self, *kinds: str) -> Column:
+        """Word -> weight of these kinds; a word of several has the last one's weight."""
+        words = {word: weight for kind in kinds for word, weight in self.by_kind.get(kind, {}).items()}
         return literal_map(list(words), list(words.values()), "double")
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, strip_ascii_punctuation, word_tokens
-from tagpulse.operators.lookups import LengthBucketedMap, Lexicon, Modifiers
+from tagpulse.operators.lookups import HashedLookup, Lexicon, Modifiers
 
 
-def token_valence(token: Column, lexicon_map: LengthBucketedMap) -> Column:
+def token_valence(token: Column, lexicon_map: HashedLookup) -> Column:
     """Valence of one token: lower-case form, else lower-case form trimmed of
     edge ASCII punctuation, else 0. The trimmed form is looked up only when
     trimming changes the token."""
@@ -110,7 +110,7 @@ def with_rule_based_score(
     """
     c = constants
     lex = lexicon.lookup()
-    degree = F.map_concat(modifiers.map("booster"), modifiers.map("dampener"))
+    degree = modifiers.map("booster", "dampener")
     negation = modifiers.map("negation")
     before = modifiers.map("contrast_before")
     after = modifiers.map("contrast_after")

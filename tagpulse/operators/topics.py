@@ -19,10 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, extract_hashtags, split_tokens
-from tagpulse.operators.lookups import LengthBucketedMap, TopicDictionary
+from tagpulse.operators.lookups import HashedLookup, TopicDictionary
 
 
-def _hits(keys: Column, lookup: LengthBucketedMap) -> Column:
+def _hits(keys: Column, lookup: HashedLookup) -> Column:
     """Topics of the keys found in ``lookup``, in key order."""
     return F.array_compact(F.transform(keys, lambda k: lookup.get(k)))
 
@@ -75,7 +75,8 @@ def topics_mentioned(hashtags: Column, dictionary: TopicDictionary) -> Column:
 
     A tag listed under two topics adds both.
     """
-    lists = F.transform(hashtags, lambda h: F.try_element_at(dictionary.normalized_all_map(), h))
+    listed = dictionary.normalized_all_lookup()
+    lists = F.transform(hashtags, listed.get)
     return F.array_sort(F.array_distinct(F.flatten(F.array_compact(lists))))
 
 
@@ -87,4 +88,4 @@ def strict_live(tag) -> Column:
     white-space character of the cleaner.
     """
     tag = F.col(tag) if isinstance(tag, str) else tag
-    return (tag == F.lower(tag)) & (clean_text(tag) == tag)
+    return (tag == F.lower(tag)) & (clean_text(tag) == tag) & ~F.contains(tag, F.lit(" "))

@@ -29,12 +29,14 @@ def malformed_skip(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_relay_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the relay forwards: raw_id, line_no, line for each accepted message.
 
-    Skipped messages are counted through an observation, reported in the
-    log once the lines are computed.
+    Lines come in the order of arrival. The number of skipped messages of each
+    kind is written to the log.
     """
     ensure_json_duplicates_last_wins(spark)
-    lines, _ = feed.relay_forward(inputs.raw_feed(spark, data_dir, ["raw_id", "value"]))
-    return lines
+    raw = inputs.raw_feed(spark, data_dir, ["raw_id", "value"])
+    log.info("skipped messages: %s", [tuple(r) for r in feed.reject_counts(raw).collect()])
+    lines, _ = feed.relay_forward(raw)
+    return lines.orderBy("raw_id", "line_no")
 
 
 def keyword_relay_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +62,25 @@ def ingest_raw_feed(raw: DataFrame, target: str) -> dict:
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
     observed, obs = feed.observe_rejects(staged)
-    observed.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(target)
     counts = obs.get
     log.info("raw feed landed at %s: %s", target, counts)
     return counts
 
 
+def _landed(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    """Landed messages of one outcome, possibly none."""
+    none = feed.typed_posts(spark.createDataFrame([], "raw_id long, received_at timestamp, value string"))
+    columns = none.select(*feed.POST_COLUMNS, "value", "reason", F.lit("").alias("outcome"))
+    return spark.read.schema(columns.schema).parquet(target).where(F.col("outcome") == outcome)
+
+
 def read_landed_posts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/outcome=accepted").select(*feed.POST_COLUMNS)
+    return _landed(spark, target, "accepted").select(*feed.POST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/outcome=rejected").select("raw_id", "received_at", "value", "reason")
+    return _landed(spark, target, "rejected").select("raw_id", "received_at", "value", "reason")
 
 
 def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ dictionary expansion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import graph
@@ -21,8 +21,8 @@ def frequent_arcs(spark: SparkSession, data_dir: str, min_posts: int) -> DataFra
 def tag_cooccurrence_components(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:
     """Each connected hashtag with its component (smallest member) and component size."""
     labels = graph.connected_components(frequent_arcs(spark, data_dir, min_posts))
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(F.col("node").alias("hashtag"), F.col("label").alias("component"), size.alias("size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("hashtag"), F.col("label").alias("component"), "size")
 
 
 def tag_rank(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:

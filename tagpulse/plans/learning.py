@@ -29,8 +29,8 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = posts.persist()
     train = posts.where(F.col("labelled_topic").isNotNull() & (F.pmod("post_id", F.lit(HOLDOUT_MODULUS)) != 0))
     model = learning.train_topic_classifier(train)
-    predicted = learning.predict_topics(model, posts.withColumnRenamed("labelled_topic", "_labelled").withColumn("labelled_topic", F.col("_labelled")))
-    return predicted.select("post_id", F.col("_labelled").alias("labelled_topic"), "predicted_topic")
+    predicted = learning.predict_topics(model, posts)
+    return predicted.select("post_id", "labelled_topic", "predicted_topic")
 
 
 def lexicon_induction(spark: SparkSession, data_dir: str, min_posts: int = 20) -> DataFrame:

@@ -45,6 +45,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's own file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer partitions than the
     cluster runs at once (a table stored as one unsplittable file).

@@ -7,13 +7,16 @@ batch replaces its rows instead of adding them.
 
 from __future__ import annotations
 
+import contextlib
 import logging
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tagpulse.operators.posts_table import earliest_non_null
 from tagpulse.operators.ranking import top_k
@@ -31,6 +34,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Stored batches; with the schema of a batch written in this run, none of them needs to hold a row."""
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
+    return reader.parquet(path)
+
+
 class ResultTableSink:
     """Stores the complete result of each batch under ``batch_id=<n>``.
 
@@ -41,13 +50,15 @@ class ResultTableSink:
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
+        self.schema: StructType | None = None
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         out = self.transform(df) if self.transform else df
+        self.schema = out.schema
         _write_batch(out, self.path, batch_id)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
+        stored = _read_batches(spark, self.path, self.schema)
         newest = stored.agg(F.max("batch_id").alias("batch_id"))
         return stored.join(newest, "batch_id").drop("batch_id")
 
@@ -62,12 +73,14 @@ class UpsertLogSink:
     def __init__(self, path: str, keys: list):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.schema: StructType | None = None
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
+        self.schema = df.schema
         _write_batch(df, self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
+        stored = _read_batches(spark, self.path, self.schema)
         values = [c for c in stored.columns if c not in self.keys and c != "batch_id"]
         latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
@@ -86,6 +99,7 @@ class FirstArrivalSink:
     def __init__(self, path: str, columns: list):
         self.path = path.rstrip("/")
         self.columns = columns
+        self.schema: StructType | None = None
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         content = [c for c in self.columns if c not in ("post_id", "received_at")]
@@ -101,10 +115,11 @@ class FirstArrivalSink:
         except Exception as exc:  # no batch stored yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
+        self.schema = first.schema
         _write_batch(first, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id")
+        return _read_batches(spark, self.path, self.schema).drop("batch_id")
 
 
 def snapshot_row(result: DataFrame) -> DataFrame:
@@ -125,8 +140,8 @@ def http_transport(url: str, timeout: float = 5.0) -> Callable[[list, list], Non
 
     def send(labels: list, values: list) -> None:
         body = urllib.parse.urlencode(form_payload(labels, values)).encode()
-        with urllib.request.urlopen(urllib.request.Request(url, data=body, method="POST"), timeout=timeout):
-            pass
+        with contextlib.suppress(urllib.error.HTTPError):  # an error status is a reply too
+            urllib.request.urlopen(urllib.request.Request(url, data=body, method="POST"), timeout=timeout).close()
 
     return send
 
