@@ -140,8 +140,10 @@ def http_transport(url: str, timeout: float = 5.0) -> Callable[[list, list], Non
 
     def send(labels: list, values: list) -> None:
         body = urllib.parse.urlencode(form_payload(labels, values)).encode()
-        with contextlib.suppress(urllib.error.HTTPError):  # an error status is a reply too
-            urllib.request.urlopen(urllib.request.Request(url, data=body, method="POST"), timeout=timeout).close()
+        request = urllib.request.Request(url, data=body, method="POST")
+        # An error status is a reply too; connection errors go to the caller.
+        with contextlib.suppress(urllib.error.HTTPError), urllib.request.urlopen(request, timeout=timeout):
+            pass
 
     return send
 
