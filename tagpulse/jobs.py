@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "result_history": history.result_history,
     "latest_snapshot": history.latest_snapshot,
     "offline_report": history.offline_report,
-    "stream_topic_sentiment_updates": history.stream_topic_sentiment_updates,
+    "stream_topic_sentiment_updates": streams.stream_topic_sentiment_updates,
     "posts_dedup_upsert": posts.posts_dedup_upsert,
     "line_framing": posts.line_framing,
     "clean_text": posts.clean_text,

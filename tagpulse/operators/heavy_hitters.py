@@ -1,87 +1,26 @@
-"""Frequent items with bounded memory: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters while reading its hashtags in Arrow
-batches; summaries from all tasks are merged in Spark by adding counters
-and subtracting the (k+1)-th largest, which keeps the Misra-Gries bound
-(Agarwal et al., "Mergeable Summaries", PODS 2012): every estimate is at
-most the true count and at least the true count minus M / (k + 1), where M
-is the number of occurrences. Memory per task is k counters plus one batch,
-whatever the data size, and the merged summary has at most
-(tasks x k) rows.
-"""
+"""Frequent items with bounded memory, by Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-task summariser ships with the task, so executors need no copy of
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "hashtag string, counter long"
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the counters above the (k+1)-th largest, minus that value."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _summarise(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            tags = batch["hashtag"]
-            total += len(tags)
-            local = tags.value_counts()
-            summary = _reduce(summary.add(local, fill_value=0).astype("int64"), k)
-        rows = pd.DataFrame({"hashtag": summary.index.astype(object), "counter": summary.values.astype("int64")})
-        # The task's number of occurrences travels as a row without a hashtag.
-        yield pd.concat([rows, pd.DataFrame({"hashtag": [None], "counter": [total]})], ignore_index=True)
-
-    return summarise
-
+# Items each sketch tracks. An estimate is off by at most about three times
+# the number of occurrences divided by this: 0.03 %.
+TRACKED = 10_000
 
-def heavy_hitters(occurrences: DataFrame, share: float = 0.01, slack: float = 0.005) -> DataFrame:
-    """Hashtags with at least ``share`` of all occurrences, with estimates.
 
-    With k = ceil(2 / slack) counters each estimate is at most slack/2 * M
-    below the truth; reporting estimates of at least (share - slack/2) * M
-    returns every tag with ``share`` * M true mentions and none with fewer
-    than (share - slack/2) * M.
+def heavy_hitters(occurrences: DataFrame, share: float = 0.01) -> DataFrame:
+    """Hashtags with at least ``share`` of all occurrences, with estimated mentions.
 
-    Merging: task summaries are added per hashtag; the k + 1 largest sums
-    are taken with ``orderBy().limit()`` (a per-task top-k, at most k + 1
-    rows reach one place); the (k+1)-th largest is subtracted from the
-    first k. The occurrence total rides along as the row without a hashtag.
+    No frequent hashtag is missed; one that falls short of the share by less
+    than the sketch's error may be reported too.
     """
-    k = int(-(-2 // slack))
-    per_task = occurrences.select("hashtag").mapInPandas(_summarise(k), _SUMMARY_SCHEMA)
-    combined = per_task.groupBy("hashtag").agg(F.sum("counter").alias("counter"))
-    top = combined.where(F.col("hashtag").isNotNull()).orderBy(F.desc("counter"), F.asc("hashtag")).limit(k + 1)
-    total = combined.where(F.col("hashtag").isNull())
-    small = top.unionByName(total)
-    everything = Window.partitionBy(F.lit(0))
-    ranked = small.select(
-        "hashtag",
-        "counter",
-        F.max(F.when(F.col("hashtag").isNull(), F.col("counter"))).over(everything).alias("total"),
-        F.row_number().over(Window.partitionBy(F.col("hashtag").isNull()).orderBy(F.desc("counter"), F.asc("hashtag"))).alias("_r"),
+    most = ceil(2 / share)  # twice as many as can hold the share
+    found = occurrences.where(F.col("hashtag").isNotNull()).agg(
+        F.expr(f"approx_top_k(hashtag, {most}, {TRACKED})").alias("top"), F.count("*").alias("total")
     )
-    cut = F.max(F.when(F.col("hashtag").isNotNull() & (F.col("_r") == k + 1), F.col("counter"))).over(everything)
-    estimates = ranked.select("hashtag", (F.col("counter") - F.coalesce(cut, F.lit(0))).alias("estimate"), "total", "_r")
-    threshold = (F.lit(share) - F.lit(slack / 2)) * F.col("total")
-    return estimates.where(
-        F.col("hashtag").isNotNull() & (F.col("_r") <= k) & (F.col("estimate") > 0) & (F.col("estimate") >= threshold)
-    ).select("hashtag", F.col("estimate").alias("mentions_estimate"))
+    estimates = found.select("total", F.inline("top").alias("hashtag", "mentions_estimate"))
+    return estimates.where(F.col("mentions_estimate") >= share * F.col("total")).select("hashtag", "mentions_estimate")

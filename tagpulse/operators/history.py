@@ -40,18 +40,11 @@ def interval_start(arrival, width_micros: int = INTERVAL_MICROS):
     return floor_time(arrival, width_micros)
 
 
-def interval_totals(units: DataFrame, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
-    """Per (batch_start, topic): polarity sum and unit count of units received in it."""
-    return units.groupBy(interval_start(arrival, width_micros).alias("batch_start"), "topic").agg(
-        F.sum("polarity").cast("long").alias("s"), F.count(F.lit(1)).alias("n")
-    )
-
-
 def _day_chunk(col: str = "batch_start"):
     return bucket_index(col, 24 * 3600 * MICROS_PER_SECOND)
 
 
-def _interval_columns(units: DataFrame, topics: list, arrival: str, width_micros: int) -> DataFrame:
+def interval_columns(units: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
     """One row per interval holding a unit (matched or not): per-topic polarity
     sums ``s<i>`` and unit counts ``n<i>`` in dictionary order."""
     aggs = []
@@ -97,23 +90,27 @@ def cumulative_all_topics(units: DataFrame, topics: list, arrival: str = "receiv
     aggregate to one row per interval (topics as columns), running sums per
     day with earlier days added back, and an unpivot.
     """
-    per_interval = _interval_columns(units, topics, arrival, width_micros)
+    per_interval = interval_columns(units, topics, arrival, width_micros)
     cum = _cumulate(per_interval, topics)
     return _unpivot(cum, topics, lambda i: F.col(f"cum_n{i}") > 0)
 
 
-def cumulative_changed_topics(units: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
-    """Totals since start, only for the topics with a unit in each interval (a change feed)."""
-    per_interval = _interval_columns(units, topics, arrival, width_micros)
-    cum = _cumulate(per_interval, topics)
-    return _unpivot(cum, topics, lambda i: F.col(f"n{i}") > 0)
+def changes_of_totals(stored: DataFrame, topics: list) -> DataFrame:
+    """Totals since start, only for the topics with a unit in each interval (a change feed).
+
+    ``stored`` holds rows of ``interval_columns``; an interval whose units came
+    in several batches has several rows, which are added up.
+    """
+    sums = [f"{k}{i}" for i in range(len(topics)) for k in ("s", "n")]
+    per_interval = stored.groupBy("batch_start").agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+    return _unpivot(_cumulate(per_interval, topics), topics, lambda i: F.col(f"n{i}") > 0)
 
 
 def snapshots_of_units(units: DataFrame, topics: list, arrival: str = "received_at", width_micros: int = INTERVAL_MICROS) -> DataFrame:
     """Aligned labels-and-values snapshots straight from the per-interval
     totals: each interval's row already holds every topic, so the arrays are
     built in place (topics in code-point order) with no regrouping shuffle."""
-    per_interval = _interval_columns(units, topics, arrival, width_micros)
+    per_interval = interval_columns(units, topics, arrival, width_micros)
     cum = _cumulate(per_interval, topics)
     index = {t: i for i, t in enumerate(topics)}
     entries = F.array(

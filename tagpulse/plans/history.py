@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators import history as hist
-from tagpulse.operators.units import normalized_units, strict_units
+from tagpulse.operators.units import strict_units
 from tagpulse.plans import inputs
 from tagpulse.session import new_work_dir
+from tagpulse.streaming.sinks import push_snapshots
 
 
 def relay_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +46,17 @@ def offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.pivot_report(table.read(), inputs.dictionary(spark, data_dir).topics)
 
 
-def dashboard_snapshot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aligned labels-and-values snapshot the dashboard receives after each interval."""
+def dashboard_snapshot_feed(
+    spark: SparkSession, data_dir: str, transport: Callable[[list, list], None] | None = None, on_error: str = "raise"
+) -> DataFrame:
+    """The aligned labels-and-values snapshot the dashboard receives after each interval.
+
+    With a ``transport`` every snapshot is also pushed, in interval order.
+    """
     d = inputs.dictionary(spark, data_dir)
     lines = inputs.relay_lines(spark, data_dir, ["received_at", "line"])
     units = strict_units(lines, d, inputs.lexicon(spark, data_dir), keep=["received_at"], matched_only=False)
-    return hist.snapshots_of_units(units, d.topics)
-
-
-def stream_topic_sentiment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change feed: after each 2-second arrival interval, the new totals of the topics that changed."""
-    d = inputs.dictionary(spark, data_dir)
-    posts = inputs.posts(spark, data_dir, ["received_at", "text"])
-    units = normalized_units(posts, d, inputs.lexicon(spark, data_dir), keep=["received_at"], matched_only=True)
-    return hist.cumulative_changed_topics(units, d.topics)
+    snapshots = hist.snapshots_of_units(units, d.topics)
+    if transport is not None:
+        push_snapshots(snapshots, transport, on_error)
+    return snapshots

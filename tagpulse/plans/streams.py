@@ -11,8 +11,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tagpulse.operators import history
 from tagpulse.operators.ranking import top_k
+from tagpulse.operators.units import normalized_units
 from tagpulse.plans import inputs
 from tagpulse.session import ensure_json_duplicates_last_wins, new_work_dir
 from tagpulse.sources.tables import stream_table
@@ -24,7 +27,7 @@ log = logging.getLogger(__name__)
 RESULT = ["topic", "sentiment_sum", "post_count", "average_sentiment"]
 
 
-def run_line_topic_sentiment(
+def start_line_topic_sentiment(
     spark: SparkSession,
     data_dir: str,
     work: str,
@@ -32,19 +35,26 @@ def run_line_topic_sentiment(
     transport=None,
     on_error: str = "raise",
     printer=log.info,
-) -> ResultTableSink:
-    """Run the line job over what ``relay_lines`` holds now, resuming from ``work``'s checkpoint.
-
-    Lines are read from ``lines_dir`` (default ``data_dir``), the dictionary
-    and lexicon from ``data_dir``. Each non-empty batch result is printed,
-    stored under ``work/results`` and, given a ``transport``, published as a
-    snapshot.
+    trigger: dict = jobs.LIVE_TRIGGER,
+) -> tuple[StreamingQuery, ResultTableSink]:
+    """Start the line job: by default a batch every 2 seconds until stopped.
+
+    Resumes from ``work``'s checkpoint. Lines are read from ``lines_dir``
+    (default ``data_dir``), the dictionary and lexicon from ``data_dir``. Each
+    non-empty batch result is printed, stored under ``work/results`` and,
+    given a ``transport``, published as a snapshot.
     """
     store = ResultTableSink(f"{work}/results")
     publisher = TopicResultPublisher(transport=transport, store=store, printer=printer, on_error=on_error)
     lines = stream_table(spark, lines_dir or data_dir, "relay_lines")
     result = jobs.line_topic_sentiment(lines, inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir))
-    jobs.run_available(result, publisher, f"{work}/checkpoint")
+    return jobs.start(result, publisher, f"{work}/checkpoint", trigger=trigger), store
+
+
+def run_line_topic_sentiment(spark: SparkSession, data_dir: str, work: str, **options) -> ResultTableSink:
+    """Run the line job over what ``relay_lines`` holds now, then stop."""
+    query, store = start_line_topic_sentiment(spark, data_dir, work, trigger=jobs.CATCH_UP_TRIGGER, **options)
+    query.awaitTermination()
     return store
 
 
@@ -73,6 +83,26 @@ def stream_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.latest(spark).select(*RESULT)
 
 
+def run_topic_sentiment_updates(spark: SparkSession, data_dir: str, work: str, posts_dir: str | None = None) -> DataFrame:
+    """Bring the change feed under ``work`` up to date with the posts that arrived since the last run.
+
+    A batch stores only the totals of the arrival intervals that its own posts
+    fall in; totals since start are added up on read. So late posts correct
+    their interval, and no state grows with the feed.
+    """
+    topics = inputs.dictionary(spark, data_dir)
+    posts = stream_table(spark, posts_dir or data_dir, "feed_posts").select("received_at", "text")
+    units = normalized_units(posts, topics, inputs.lexicon(spark, data_dir), keep=["received_at"], matched_only=True)
+    store = ResultTableSink(f"{work}/totals", transform=lambda batch: history.interval_columns(batch, topics.topics))
+    jobs.run_available(units, store, f"{work}/checkpoint", output_mode="append")
+    return history.changes_of_totals(store.batches(spark), topics.topics)
+
+
+def stream_topic_sentiment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change feed: after each 2-second arrival interval, the new totals of the topics that changed."""
+    return run_topic_sentiment_updates(spark, data_dir, new_work_dir(spark, "stream_topic_sentiment_updates"))
+
+
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live popularity of subscription 101's tracked tags among the posts it keeps."""
     work = new_work_dir(spark, "stream_hashtag_counts")

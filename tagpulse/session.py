@@ -73,12 +73,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ensure_json_duplicates_last_wins(spark: SparkSession) -> None:
     """JSON objects with a repeated key keep the last occurrence."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python file operations on local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))

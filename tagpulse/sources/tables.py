@@ -52,20 +52,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than the
-    cluster runs at once (a table stored as one unsplittable file).
+    """Share out a scan that would run as one task: a small table, or one whose
+    file has a single row group.
 
-    On many-file inputs the scan already has enough partitions and this is a
-    no-op, so no shuffle is added at scale.
+    At most one split of input is moved. Scans of two splits or more stay as
+    they are, so no large table is shuffled before its filters; cut its files
+    or set ``spark.sql.files.maxPartitionBytes`` to get more tasks.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+    if df.rdd.getNumPartitions() != 1:
         return df
-    if partitions >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators.posts_table import earliest_non_null
-from tagpulse.operators.ranking import top_k
+from tagpulse.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,9 @@ class ResultTableSink:
         self.schema = out.schema
         _write_batch(out, self.path, batch_id)
 
+    def batches(self, spark: SparkSession) -> DataFrame:
+        return _read_batches(spark, self.path, self.schema)
+
     def latest(self, spark: SparkSession) -> DataFrame:
         stored = _read_batches(spark, self.path, self.schema)
         newest = stored.agg(F.max("batch_id").alias("batch_id"))
@@ -90,10 +94,11 @@ class FirstArrivalSink:
     """Appends each post once, at its first arrival, whatever batch its
     copies come in.
 
-    Per batch: one row per post_id (earliest received_at), minus the post
-    ids already stored by earlier batches (a left-anti join on post_id), written
-    under ``batch_id=<n>``. A replayed batch is compared with earlier batches
-    only and overwrites its own folder, so nothing is emitted twice.
+    Rows are stored by the day of ``created_at``, which all copies of a post
+    share, then by batch. A batch keeps one row per post_id (earliest
+    received_at) and drops the ids that earlier batches stored; only the days
+    that it holds are read for that. A replayed batch is compared with earlier
+    batches only and overwrites its own folders, so nothing is emitted twice.
     """
 
     def __init__(self, path: str, columns: list):
@@ -102,24 +107,26 @@ class FirstArrivalSink:
         self.schema: StructType | None = None
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
         content = [c for c in self.columns if c not in ("post_id", "received_at")]
         first = (
             df.groupBy("post_id")
             .agg(*[earliest_non_null(c).alias(c) for c in content], F.min("received_at").alias("received_at"))
-            .select(*self.columns)
+            .select(*self.columns, F.coalesce(utc_day("created_at").cast("string"), F.lit("none")).alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
         )
-        spark = df.sparkSession
-        try:
-            earlier = spark.read.parquet(self.path).where(F.col("batch_id") < batch_id).select("post_id")
-            first = first.join(earlier, "post_id", "left_anti")
-        except Exception as exc:  # no batch stored yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
         self.schema = first.schema
-        _write_batch(first, self.path, batch_id)
+        if path_exists(spark, self.path):
+            days = df.select(F.coalesce(utc_day("created_at").cast("string"), F.lit("none")).alias("day")).distinct()
+            touched = [r.day for r in days.collect()]  # one short string per day
+            earlier = self._stored(spark).where(F.col("day").isin(touched) & (F.col("batch_id") < batch_id))
+            first = first.join(earlier.select("post_id"), "post_id", "left_anti")
+        first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path)
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return (spark.read if self.schema is None else spark.read.schema(self.schema)).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.path, self.schema).drop("batch_id")
+        return self._stored(spark).drop("day", "batch_id")
 
 
 def snapshot_row(result: DataFrame) -> DataFrame:
@@ -198,15 +205,6 @@ class TopicResultPublisher:
             result.unpersist()
 
 
-def top_k_result(k: int) -> Callable[[DataFrame], DataFrame]:
-    """Batch transform ranking a complete hashtag-count result to its top k."""
-
-    def rank(df: DataFrame) -> DataFrame:
-        return top_k(df, k)
-
-    return rank
-
-
 def push_snapshots(snapshots: DataFrame, transport: Callable[[list, list], None], on_error: str = "raise") -> dict:
     """Replay stored snapshots to a dashboard endpoint in interval order.
 

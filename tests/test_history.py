@@ -60,7 +60,7 @@ def test_running_history_last_day_equals_totals(spark, sf001):
 
 
 def test_change_feed_last_rows_equal_totals(spark, sf001):
-    feed = history.stream_topic_sentiment_updates(spark, sf001)
+    feed = streams.stream_topic_sentiment_updates(spark, sf001)
     latest = feed.groupBy("topic").agg(F.max_by(F.struct("sentiment_sum", "post_count"), "batch_start").alias("v"))
     got = sorted((r.topic, r.v.sentiment_sum, r.v.post_count) for r in latest.collect())
     want = sorted((r.topic, r.sentiment_sum, r.post_count) for r in topic_sentiment.topic_sentiment_normalized(spark, sf001).collect())

@@ -52,7 +52,7 @@ CASES = {
     "dashboard_snapshot_feed": (history.dashboard_snapshot_feed, reference_sql.DASHBOARD_SNAPSHOT_FEED_SQL),
     "offline_report": (history.offline_report, reference_sql.OFFLINE_REPORT_SQL),
     "running_history": (topics.running_history, reference_sql.RUNNING_HISTORY_SQL),
-    "stream_topic_sentiment_updates": (history.stream_topic_sentiment_updates, reference_sql.STREAM_TOPIC_SENTIMENT_UPDATES_SQL),
+    "stream_topic_sentiment_updates": (streams.stream_topic_sentiment_updates, reference_sql.STREAM_TOPIC_SENTIMENT_UPDATES_SQL),
     "event_time_window_sentiment": (streams.event_time_window_sentiment, reference_sql.EVENT_TIME_WINDOW_SENTIMENT_SQL),
     "stream_dedup_posts": (streams.stream_dedup_posts, reference_sql.STREAM_DEDUP_POSTS_SQL),
     "posts_dedup_upsert": (posts.posts_dedup_upsert, reference_sql.POSTS_DEDUP_UPSERT_SQL),

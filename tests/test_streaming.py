@@ -40,6 +40,38 @@ def test_line_stream_equals_batch_across_restarts(spark, sf001):
     assert counts == sorted(counts) and counts[0] < counts[-1]
 
 
+def test_live_job_publishes_a_result_per_batch(spark, sf001):
+    lines = spark.read.parquet(table_path(sf001, "relay_lines"))
+    landing, work, transport = fresh_dir("landing-"), fresh_dir("work-"), Recorder()
+    parts = [lines.where((F.col("line_seq") >= lo) & (F.col("line_seq") < lo + 500)) for lo in (0, 500, 1000)]
+    parts[0].write.parquet(table_path(landing, "relay_lines"))
+    query, store = streams.start_line_topic_sentiment(spark, sf001, work, lines_dir=landing, transport=transport)
+    try:
+        query.processAllAvailable()
+        for part in parts[1:]:
+            part.write.mode("append").parquet(table_path(landing, "relay_lines"))
+            query.processAllAvailable()
+        durations = [p.durationMs["triggerExecution"] for p in query.recentProgress if p.numInputRows]
+    finally:
+        query.stop()
+    print("milliseconds per batch:", durations)
+    assert len(transport.sent) >= 3
+    result = sorted(store.latest(spark).collect(), key=lambda r: r.topic)
+    assert transport.sent[-1] == form_payload([r.topic for r in result], [r.average_sentiment for r in result])
+    units = strict_units(lines.where("line_seq < 1500"), inputs.dictionary(spark, sf001), inputs.lexicon(spark, sf001), matched_only=True)
+    assert sortable(store.latest(spark).select(*streams.RESULT).collect()) == sortable(aggregates.topic_sentiment(units).collect())
+
+
+def test_change_feed_resumes_and_corrects_late_intervals(spark, sf001):
+    posts = spark.read.parquet(table_path(sf001, "feed_posts"))
+    landing, work = fresh_dir("landing-"), fresh_dir("work-")
+    for remainder in (0, 1):  # both runs hold posts of the same intervals
+        posts.where(F.pmod("post_id", F.lit(2)) == remainder).write.mode("append").parquet(table_path(landing, "feed_posts"))
+        got = sortable(streams.run_topic_sentiment_updates(spark, sf001, work, posts_dir=landing).collect())
+    assert got == sortable(streams.stream_topic_sentiment_updates(spark, sf001).collect())
+    assert got == sortable(streams.run_topic_sentiment_updates(spark, sf001, work, posts_dir=landing).collect())
+
+
 def test_new_checkpoint_starts_from_zero(spark, sf001):
     lines = spark.read.parquet(table_path(sf001, "relay_lines"))
     landing = fresh_dir("landing-")
@@ -95,8 +127,9 @@ def test_first_arrival_sink_across_batches_and_replay(spark):
     later = batch([(1, None, t0 + dt.timedelta(hours=3), 9, "en", "a", None, None), (2, None, t0, 8, "es", "b", 1.0, 2.0)])
     sink(later, 1)
     sink(later, 1)  # a replayed batch
+    sink(batch([(3, None, t0 + dt.timedelta(days=2), 7, "en", "c", None, None)]), 2)
     got = sorted((r.post_id, r.received_at) for r in sink.read(spark).collect())
-    assert got == [(1, t0), (2, t0)]
+    assert got == [(1, t0), (2, t0), (3, t0 + dt.timedelta(days=2))]
 
 
 class Recorder:
@@ -231,6 +264,8 @@ def test_push_snapshots_in_order(spark, sf001):
     rows = snaps.orderBy("batch_start").collect()
     assert counts == {"pushed": len(rows), "failed": 0}
     assert transport.sent == [form_payload(r.labels, r.values) for r in rows]
+    everything = Recorder()
+    assert history.dashboard_snapshot_feed(spark, sf001, transport=everything).count() == len(everything.sent)
     with pytest.raises(ConnectionError):
         push_snapshots(snaps, Recorder(fail=True))
     assert push_snapshots(snaps, Recorder(fail=True), on_error="log") == {"pushed": 0, "failed": len(rows)}
