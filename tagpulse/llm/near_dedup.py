@@ -101,9 +101,17 @@ def _jaccard(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def _links(buckets: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Verified links within buckets (``key``, ``doc_id``, ``weight``), and the bucket rows
-    left over: members of larger buckets that are not similar to their bucket's centre.
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets of shingles are similar enough."""
+    compared = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b")), "b").join(
+        sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a")), "a"
+    )
+    return stored(compared.where(_jaccard(F.col("_a"), F.col("_b")) >= SIMILAR).select("a", "b"), "near_links")
+
+
+def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Verified links within buckets (``key``, ``doc_id``, ``weight``): between all members
+    of small ones, and between each member of a larger one and the bucket's centre.
 
     The centre is the member whose other buckets are fullest: an original
     shares more bands with its altered copies than they do with each other.
@@ -118,12 +126,40 @@ def _links(buckets: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("doc_id") != F.col("centre")))
     to_centre = large.select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
     pairs = all_pairs.unionByName(to_centre).distinct()
-    compared = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b")), "b").join(
-        sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a")), "a"
+    return _similar(pairs, sets)
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    return links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+
+
+def _links_between_classes(buckets: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) that the comparisons with centres can miss: between members of one
+    larger bucket that are in different ``classes`` (node, label) so far.
+
+    Two sets with similarity 0.8 share one of their rarest fifth of shingles,
+    so only documents that meet in such a shingle are compared.
+    """
+    larger = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET), "key")
+    labelled = larger.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    divided = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    members = labelled.join(divided, "key", "left_semi").select("doc_id", "label").distinct()
+    shingles = stored(sets.join(members, "doc_id").select("doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "near_open")
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("label") < F.max("label")).alias("meets"))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "shingle", "meets")))  # one document's shingles
+    rarest = F.expr(f"slice(ranked, 1, size - cast(ceil(size * {SIMILAR}bd) as int) + 1)")
+    rare = (
+        shingles.join(spread, "shingle")
+        .groupBy("doc_id", "label", "size")
+        .agg(ranked.alias("ranked"))
+        .select("doc_id", "label", "size", F.explode(F.filter(rarest, lambda x: x["meets"])["shingle"]).alias("shingle"))
     )
-    links = stored(compared.where(_jaccard(F.col("_a"), F.col("_b")) >= SIMILAR).select("a", "b"), "near_links")
-    left = large.join(links.select(F.col("a").alias("centre"), F.col("b").alias("doc_id")), ["centre", "doc_id"], "left_anti")
-    return links, left.select("key", "doc_id", "weight")
+    rare = stored(rare, "near_rare")
+    one, other = rare.alias("one"), rare.alias("other")
+    meeting = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.label") < F.col("other.label")))
+    alike = F.least("one.size", "other.size") >= F.greatest("one.size", "other.size") * SIMILAR
+    pairs = meeting.where(alike).select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+    return _similar(stored(pairs, "near_meeting"), sets)
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -160,14 +196,12 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     members = documents.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(members.mapInArrow(_sets, f"doc_id {id_type}, shingles array<int>"), "near_sets")
 
-    links, left = _links(buckets, sets)
-    every = links
-    while not links.isEmpty() and not left.isEmpty():  # the rest may be similar among themselves
-        links, left = _links(stored(left, "near_rest"), sets)
-        every = every.unionByName(links)
-    arcs = every.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    arcs = arcs.unionByName(arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    groups = stored(connected_components(arcs).select(F.col("node").alias("first"), "label"), "near_groups")
+    links = _links(buckets, sets)
+    groups = stored(connected_components(_arcs(links)), "near_groups")
+    missed = _links_between_classes(buckets, sets, groups)
+    if not missed.isEmpty():
+        groups = stored(connected_components(_arcs(links.unionByName(missed))), "near_groups")
+    groups = groups.withColumnRenamed("node", "first")
     return (
         documents.select("doc_id")
         .join(copies, "doc_id", "left")

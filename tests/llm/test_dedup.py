@@ -48,6 +48,19 @@ def test_near_duplicate_classes_equal_all_pairs(spark, invented):
     assert {r["doc_id"] for r in kept.collect()} == set(label)
 
 
+def test_copies_that_drift_away_stay_in_one_class(spark):
+    """Each text is similar to the next ones only, so no text is near to all others of its class."""
+    pick = random.Random(5)
+    text = [f"w{pick.randrange(300)}" for _ in range(120)]
+    texts = []
+    for at in pick.sample(range(120), 60):
+        texts.append(" ".join(text))
+        text[at] = f"edit{at}"
+    texts += ["another text of its own", " ".join(reversed(text))]
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.duplicate_classes(corpus(spark, texts)).collect()}
+    assert found == {**dict.fromkeys(range(60), 0), 60: 60, 61: 61}
+
+
 @pytest.mark.parametrize("popular", [0, 1_000])
 def test_repeated_passages_equal_window_by_window_search(spark, invented, monkeypatch, popular):
     monkeypatch.setattr(substring_dedup, "POPULAR", popular)
