@@ -79,10 +79,15 @@ def schedule(documents: DataFrame, weights: dict[str, float], block_chars: int =
     sources must fit the driver, as the weights do.
     """
     facts = stored(documents.select("doc_id", "source", _source(), _size().alias("_size")), "mix_sizes")
-    placed = running_total(facts, ["_source"], ["doc_id"], slices_for(facts.count()), F.col("_size"), name="place")
+    return _scheduled(facts, ["doc_id"], weights, block_chars).select("doc_id", "source", "block", "slot", "place")
+
+
+def _scheduled(rows: DataFrame, order: list[str], weights: dict[str, float], block_chars: int) -> DataFrame:
+    """Add block, slot and place to rows with ``_source`` and ``_size``; each source's rows are shuffled by ``order``."""
+    placed = running_total(rows, ["_source"], order, slices_for(rows.count()), F.col("_size"), name="place")
     shares = integer_shares({s: w for s, w in weights.items() if w > 0})
     cycle = sum(shares.values())
-    table = documents.sparkSession.createDataFrame(
+    table = rows.sparkSession.createDataFrame(
         [(s, len(slots), slots) for s, slots in fair_slots(shares).items()], "_source string, _share int, _slots array<int>"
     )
     last = F.lit(2**62)
@@ -90,11 +95,14 @@ def schedule(documents: DataFrame, weights: dict[str, float], block_chars: int =
         placed.withColumn("block", F.floor(F.col("place") / block_chars))
         .join(F.broadcast(table), "_source", "left")  # one row per source with a weight
         .withColumn("slot", F.coalesce(F.expr(f"(block div _share) * {cycle}L + get(_slots, int(block % _share))"), last))
-        .select("doc_id", "source", "block", "slot", "place")
     )
 
 
 def mixed(documents: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents, all columns kept, sorted into the order of the mix."""
-    order = schedule(documents, weights, block_chars).select("doc_id", F.col("slot").alias("_slot"), F.col("place").alias("_place"))
-    return documents.join(order, "doc_id").orderBy("_slot", "_place", "doc_id").select(documents.columns)
+    """The documents, all columns kept, sorted into the order of the mix.
+
+    Whole rows are scheduled, so rows with a null or repeated doc_id stay as they are.
+    """
+    rows = documents.select(F.struct("*").alias("_document"), "doc_id", F.xxhash64("text").alias("_text"), _source(), _size().alias("_size"))
+    order = _scheduled(rows, ["doc_id", "_text"], weights, block_chars)
+    return order.orderBy("slot", "place", "doc_id").select("_document.*")

@@ -60,6 +60,12 @@ def test_mix_keeps_all_documents_in_weighted_order(spark):
     assert mixing.schedule(table.limit(0), mixing.tempered_weights(table)).collect() == []
 
 
+def test_mix_keeps_rows_without_an_id_of_their_own(spark):
+    docs = [(None, "no id", "a"), (None, "none either", "b"), (None, None, "b"), (7, "one", "a"), (7, "two", "a"), (7, "two", "a"), (8, "x", None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    assert Counter(map(tuple, mixing.mixed(table, {"a": 1.0, "b": 1.0}).collect())) == Counter(docs)
+
+
 def test_hilbert_neighbours_are_neighbours(spark):
     cells = spark.createDataFrame(list(itertools.product(range(4), repeat=3)), ["x", "y", "z"])
     rows = cells.select("*", sharding.hilbert_index(["x", "y", "z"], 2).alias("h")).orderBy("h").collect()
