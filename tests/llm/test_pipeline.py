@@ -1,4 +1,9 @@
+import numpy as np
+
 import corpus_pipeline
+from tagpulse.llm import packing
+from tagpulse.llm.common import stored
+from tagpulse.llm.queries import default_tokenizer
 
 
 def test_stages_keep_the_columns_and_the_clean_documents(spark, odd):
@@ -15,3 +20,13 @@ def test_run_packs_every_kept_document_once(spark, sf0001):
     for doc in {r["doc_id"] for r in rows}:
         own = [r for r in rows if r["doc_id"] == doc]
         assert sum(r["length"] for r in own) == own[0]["doc_tokens"]
+
+
+def test_packed_sequences_hold_the_tokens(spark):
+    texts = [(1, "some words"), (1, "other words"), (None, "no id " * 3000), (4, None)]
+    docs = stored(spark.createDataFrame(texts, "doc_id long, text string"), "test_documents")
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    tokens = b"".join(r["ids"] for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])))
+    coded = packing.CachedTokenizer(default_tokenizer()).encode([t or "" for _, t in texts])
+    assert sorted(np.frombuffer(tokens, "<u4")) == sorted([*np.frombuffer(b"".join(coded), "<u4"), *[packing.END_OF_DOCUMENT] * 4])
+    assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
