@@ -40,14 +40,15 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048.
+    """Place every document's tokens in sequences of 2048, which follow the order of the stored documents.
 
     The token ids stay with their pieces, but not on the way through the
     ranking: they are joined back by a number that each piece is stored with.
     """
-    pieces = stored(packing.token_pieces(docs, default_tokenizer()).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    placed = packing.assign_sequences(pieces.drop("ids"))
-    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")
+    cut = packing.token_pieces(docs.withColumn("place", packing.stored_place()), default_tokenizer(), carried=("place",))
+    pieces = stored(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    placed = packing.assign_sequences(pieces.drop("ids"), place="place")
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece", "place")
 
 
 STAGES = [

@@ -42,18 +42,21 @@ def slices_for(rows: int) -> int:
     return max(1, math.isqrt(max(rows, 1)))
 
 
-def running_total(df: DataFrame, group: list[str], order: list[str], slices: int, value: Column | None = None, name: str = "before") -> DataFrame:
+def running_total(df: DataFrame, group: list[str], order: list[str], slices: int | Column, value: Column | None = None, name: str = "before") -> DataFrame:
     """Add ``name``: the sum of ``value`` (default 1 per row) over the rows of the
     same group that come earlier in a fixed pseudo-random order.
 
     The order is by a hash of the ``order`` columns, then by the columns. A
     group is cut into ``slices`` by that hash; totals of earlier slices are
     added to the running total within the slice, so no task holds a group.
+    If ``slices`` is a column, which must never fall as the ``order`` columns
+    rise, it is the slice, and the order is that of the columns alone.
     ``group`` columns must not be null. With the default value the result
     numbers each group's rows 0, 1, 2, ... without gaps.
     """
     value = F.lit(1).cast("long") if value is None else value.cast("long")
-    cut = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(slices)).cast("int")).withColumn("_value", value)
+    slice_ = slices if isinstance(slices, Column) else F.pmod(F.xxhash64(*order), F.lit(slices)).cast("int")
+    cut = df.withColumn("_slice", slice_).withColumn("_value", value)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
         cut.groupBy(*group, "_slice")

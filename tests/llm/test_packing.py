@@ -1,5 +1,6 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,6 +37,19 @@ def test_patterns_use_up_the_demand(lengths):
     assert sum(n for _, n in plan) <= -(-sum(lengths) // 100) + 1
 
 
+def test_spread_patterns_fill_every_slot_once_and_evenly():
+    plan = [(np.array([1, 0, 0]), 50), (np.array([0, 3, 1]), 20), (np.array([0, 1, 2]), 7), (np.array([0, 0, 5]), 1), (np.array([1, 1, 0]), 1)]
+    spread, filled = packing.SpreadPatterns(plan), []
+    for width in range(3):
+        pieces = sum(pattern[width] * n for pattern, n in plan)
+        sequence, slot = spread.locate(width, np.arange(pieces))
+        assert abs(sequence - np.arange(pieces) * 79 / pieces).max() < 8
+        filled += zip(sequence.tolist(), slot.tolist(), [width] * pieces, strict=True)
+    held = [tuple(w for s, _, w in sorted(filled) if s == n) for n in range(79)]
+    assert len({f[:2] for f in filled}) == len(filled)
+    assert Counter(held) == Counter({tuple(np.repeat(np.arange(3), pattern).tolist()): n for pattern, n in plan})
+
+
 def test_pieces_rebuild_every_document(spark):
     texts = [None, "", "one two", "same words", "same words", "long text of words, " * 900]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 import corpus_pipeline
@@ -30,3 +32,14 @@ def test_packed_sequences_hold_the_tokens(spark):
     coded = packing.CachedTokenizer(default_tokenizer()).encode([t or "" for _, t in texts])
     assert sorted(np.frombuffer(tokens, "<u4")) == sorted([*np.frombuffer(b"".join(coded), "<u4"), *[packing.END_OF_DOCUMENT] * 4])
     assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
+
+
+def test_packed_sequences_follow_the_stored_order(spark):
+    pick = random.Random(2)
+    texts = [(pick.randrange(10**9), "word " * pick.choice([90, 400, 1100, 2500]), n) for n in range(600)]
+    docs = stored(spark.createDataFrame(texts, "doc_id long, text string, n long").repartitionByRange(5, "n").sortWithinPartitions("n"), "test_documents")
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    last = max(r["sequence_id"] for r in rows)
+    position = {doc: n / 600 for doc, _, n in texts}
+    away = [abs(r["sequence_id"] / last - position[r["doc_id"]]) for r in rows]
+    assert np.mean(away) < 0.1  # a third if the order were lost
