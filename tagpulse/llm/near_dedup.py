@@ -4,7 +4,8 @@ A document is its set of five-word shingles, weighted by how often they occur.
 Every shingle sends arrivals of a Poisson process, its rate the weight, to
 random registers of the signature; a register keeps the earliest arrival. Two
 signatures agree in a register with the probability Jaccard similarity of the
-weighted sets.
+weighted sets. Copies are defined on plain sets, so a text with repeated
+shingles gets a second signature in which every shingle weighs the same.
 """
 
 from __future__ import annotations
@@ -75,12 +76,20 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").to_pylist()
         for start, end in chunks(texts):
             owner, shingles, weights = weighted_shingles(texts[start:end])
-            signature = signatures(owner, shingles, weights.astype(np.float64), end - start, BANDS * ROWS)
             used = np.unique(owner)
-            keys = np.stack([windows(signature[used].reshape(-1), ROWS, seed=1)[b * ROWS :: BANDS * ROWS] for b in range(BANDS)], 1)
-            keys = mixed(keys + np.arange(BANDS, dtype=np.uint64))
+            keys = _band_keys(signatures(owner, shingles, weights.astype(np.float64), end - start, BANDS * ROWS)[used])
+            repeats = np.isin(owner, owner[weights > 1])
+            plain = signatures(owner[repeats], shingles[repeats], np.ones(repeats.sum()), end - start, BANDS * ROWS)[used]
+            both = np.concatenate([keys, _band_keys(plain)], 1)
+            new = np.isin(used, owner[repeats])[:, None] & (both[:, BANDS:] != keys)  # a band that both signatures share counts once
+            wanted = np.concatenate([np.ones_like(new), new], 1)
             ids = batch.column("doc_id").slice(start, end - start).take(pa.array(used))
-            yield pa.RecordBatch.from_arrays([ids, _lists(keys.reshape(-1).view(np.int64), np.full(len(used), BANDS))], ["doc_id", "keys"])
+            yield pa.RecordBatch.from_arrays([ids, _lists(both[wanted].view(np.int64), wanted.sum(1))], ["doc_id", "keys"])
+
+
+def _band_keys(signature: np.ndarray) -> np.ndarray:
+    keys = np.stack([windows(signature.reshape(-1), ROWS, seed=1)[b * ROWS :: BANDS * ROWS] for b in range(BANDS)], 1)
+    return mixed(keys + np.arange(BANDS, dtype=np.uint64))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,16 @@ def test_copies_that_drift_away_stay_in_one_class(spark):
     assert found == {**dict.fromkeys(range(60), 0), 60: 60, 61: 61}
 
 
+def test_equal_sets_with_other_repeat_counts_are_near_copies(spark):
+    pick, texts = random.Random(8), []
+    for n in range(12):
+        own = [f"w{n}x{pick.randrange(10**6)}" for _ in range(124)]
+        texts += [" ".join(own[:104] + own[104:] * times + own[104:108]) for times in (1, 50)]
+    assert all(shingles(a) == shingles(b) for a, b in zip(texts[::2], texts[1::2], strict=True))
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.duplicate_classes(corpus(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(24)}
+
+
 @pytest.mark.parametrize("popular", [0, 1_000])
 def test_repeated_passages_equal_window_by_window_search(spark, invented, monkeypatch, popular):
     monkeypatch.setattr(substring_dedup, "POPULAR", popular)
