@@ -3,7 +3,8 @@
 Documents are described by a few text statistics. Per language and source a
 minimum-covariance-determinant estimate finds the centre and spread of the
 typical documents, untouched by the odd ones; documents far from it in
-Mahalanobis distance are rejected.
+Mahalanobis distance are rejected. Groups too small for an estimate of their
+own are judged by that of their language, small languages by that of all documents.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ WINDOW = 5
 # make the first one an outlier.
 FEATURES = {"mean_word_length": 0.1, "symbol_share": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1}
 SUBSET = 0.75  # share of a group that the estimate rests on
-LEAST_GROUP = 50  # smaller groups give no estimate and lose nothing to it
+LEAST_GROUP = 50  # smaller groups are judged by the estimate of a wider one
 # Squared distance from which a document is rejected: beyond it lies one in
 # 200,000 typical documents, by the chi-square distribution with four degrees of freedom.
 CUTOFF = 30.0
@@ -95,15 +96,13 @@ def _with_factor(estimates: DataFrame, features: list[str]) -> DataFrame:
     return out.drop(*[f"c_{i}_{j}" for i in range(len(features)) for j in range(i + 1)])
 
 
-def robust_distance(rows: DataFrame, group: list[str], features: dict[str, float], rounds: int = 3) -> DataFrame:
-    """Add ``distance``: each row's squared robust distance within its group.
+def robust_estimates(rows: DataFrame, group: list[str], features: dict[str, float], rounds: int = 3) -> DataFrame:
+    """Centre, spread and median distance of each group, for ``robust_distance``.
 
     ``features`` maps each column to its least standard deviation; ``group``
     columns must not be null. Starting from medians, every round keeps the
     share ``SUBSET`` of each group that lies nearest to the estimate and takes
     mean and covariance of those rows, which never raises the determinant.
-    The estimate is then scaled so that the median distance is that of normal
-    data. Groups under ``LEAST_GROUP`` rows get a null distance.
     """
     names = list(features)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
@@ -111,8 +110,7 @@ def robust_distance(rows: DataFrame, group: list[str], features: dict[str, float
     def kept(estimates: DataFrame) -> DataFrame:  # one row per group, in one small file
         return stored(_with_factor(estimates, names).repartition(1), "group_estimates")
 
-    start = rows.groupBy(*group).agg(F.count("*").alias("n"), *[F.percentile_approx(f, 0.5).alias(f"m_{f}") for f in names])
-    start = start.where(F.col("n") >= LEAST_GROUP).drop("n")
+    start = rows.groupBy(*group).agg(*[F.percentile_approx(f, 0.5).alias(f"m_{f}") for f in names])
     estimates = kept(start.select("*", *[F.lit(features[names[i]] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i, j in pairs]))
     for _ in range(rounds):
         near = rows.join(estimates, group).withColumn("_d", _distance(names)).select(*group, *names, "_d")
@@ -124,11 +122,30 @@ def robust_distance(rows: DataFrame, group: list[str], features: dict[str, float
                 *[(F.covar_pop(names[i], names[j]) + (features[names[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in pairs],
             )
         )
-    measured = rows.join(estimates, group, "left").withColumn("_d", _distance(names)).select(*rows.columns, "_d")
-    scales = stored(measured.groupBy(*group).agg(F.percentile_approx("_d", 0.5).alias("_median")).repartition(1), "group_scales")
+    medians = rows.join(estimates, group).withColumn("_d", _distance(names)).groupBy(*group).agg(F.percentile_approx("_d", 0.5).alias("_median"))
+    return stored(estimates.join(medians, group).repartition(1), "group_scales")
+
+
+def robust_distance(rows: DataFrame, estimates: DataFrame, group: list[str], features: dict[str, float]) -> DataFrame:
+    """Add ``distance``: each row's squared robust distance from the estimate of its group.
+
+    It is scaled so that the median distance is that of normal data.
+    """
     # Never shrink the spread: groups of near-identical documents have tiny medians.
     factor = F.greatest(F.col("_median") / MEDIAN_CHI2, F.lit(1.0))
-    return measured.join(scales, group).withColumn("distance", F.col("_d") / factor).drop("_d", "_median")
+    return rows.join(estimates, group).withColumn("distance", _distance(list(features)) / factor).select(*rows.columns, "distance")
+
+
+def _wider_groups(rows: DataFrame) -> DataFrame:
+    """For each ``_names`` (language and source): how many of the names make up the group
+    that judges it (``level``), and those of all groups that its rows help to estimate (``levels``)."""
+    sizes = stored(rows.groupBy("_names").agg(F.count("*").alias("n")).withColumn("_language", F.slice("_names", 1, 1)).repartition(1), "group_sizes")
+    languages = sizes.groupBy("_language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least"))
+    some_rare = not languages.where(F.col("n_language") < LEAST_GROUP).isEmpty()
+    large, common = F.col("n") >= LEAST_GROUP, F.col("n_language") >= LEAST_GROUP
+    levels = F.array(F.when(large, 2), F.when(common & (F.col("least") < LEAST_GROUP), 1), F.lit(0 if some_rare else None).cast("int"))
+    judged = sizes.join(languages, "_language").select("_names", F.when(large, 2).when(common, 1).otherwise(0).alias("level"), F.array_compact(levels).alias("levels"))
+    return stored(judged.repartition(1), "group_levels")
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -137,8 +154,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     ``base_failed``: under 10 words, or more than a fifth of the words lie in
     repeated five-word windows. ``kept``: false for those and for outliers of
     their language and source, which are estimated from the other documents.
-    Null languages and sources form groups of their own. One row per input
-    row; an empty table gives none.
+    With under ``LEAST_GROUP`` such documents, all those of the language give
+    the estimate, or else those of all languages. Null languages and sources
+    form groups of their own. One row per input row; an empty table gives none.
     """
     facts = text_statistics(documents)
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
@@ -146,14 +164,19 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     described = facts.select(
         "*",
         failed.alias("base_failed"),
-        F.struct(F.coalesce("lang", F.lit("")), F.col("lang").isNull(), F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("_group"),
+        F.array(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("lang", "source")]).alias("_names"),
         F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words).alias("mean_word_length"),
         F.sqrt(F.col("n_symbols") / words).alias("symbol_share"),
         F.sqrt(F.col("n_dup_lines") / words).alias("dup_line_share"),
         F.sqrt(F.col("n_repeat_words") / words).alias("repeat_share"),
     )
-    judged = robust_distance(described.where(~F.col("base_failed")), ["_group"], FEATURES)
+    typical = described.where(~F.col("base_failed"))
+    placed = typical.join(_wider_groups(typical), "_names")
+    helped = placed.select("_names", *FEATURES, F.explode("levels").alias("level"))
+    samples = stored(helped.select(F.slice("_names", 1, F.col("level")).alias("_group"), *FEATURES), "group_samples")
+    estimates = robust_estimates(samples, ["_group"], FEATURES)
+    judged = robust_distance(placed.withColumn("_group", F.slice("_names", 1, F.col("level"))), estimates, ["_group"], FEATURES)
     out = [*facts.columns, "base_failed"]
-    passed = judged.select(*out, (F.coalesce("distance", F.lit(0.0)) <= CUTOFF).alias("kept"), "distance")
+    passed = judged.select(*out, (F.col("distance") <= CUTOFF).alias("kept"), "distance")
     rejected = described.where("base_failed").select(*out, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
     return passed.unionByName(rejected)

@@ -124,3 +124,15 @@ def test_statistics_and_outliers(spark):
     assert all(rows[i]["kept"] or rows[i]["base_failed"] for i in range(len(clean)))
     assert not any(rows[len(clean) + i]["kept"] for i in range(3))
     assert outliers.judge_quality(table.limit(0)).collect() == []
+
+
+def test_outliers_of_small_groups_are_found(spark):
+    pick = random.Random(6)
+    usual = ["some", "words", "of", "usual", "length", "appear", "here", "now", "then", "again"]
+    clean, odd = lambda: " ".join(pick.choices(usual, k=40)), "".join(f"<#{i}$%&>| " for i in range(40))
+    groups = [("en", "large")] * 90 + [("en", "small")] * 9 + [("xx", "small")] * 5 + [(None, None)] * 3
+    docs = [(i, clean(), *group) for i, group in enumerate(groups)]
+    docs += [(200, odd, "en", "small"), (201, odd, "xx", "small"), (202, odd, None, None), (203, odd, "yy", "alone")]
+    rows = outliers.judge_quality(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"]: r["kept"] for r in rows} == {d[0]: d[0] < 200 for d in docs}
+    assert all(r["distance"] is not None for r in rows)
