@@ -12,7 +12,6 @@ a mix give sequences that follow it.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,66 +27,44 @@ from tagpulse.llm.cutting_stock import whole_patterns, width_classes
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
-# How byte-level BPE vocabularies of this kind cut a text before merging bytes.
-_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A byte-level tokenizer with the usual pattern of words led by one space always
-# starts a token at a space before a visible character.
-_CUT = re.compile(r" (?=\S)")
-# So it does between a letter and most punctuation.
-_AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=[.,|$&%*#!?;:])")
+# How byte-level BPE vocabularies of this kind cut a text before merging bytes;
+# possessive repeats (++) spare the matcher from stepping back.
+_WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _SLICE_ROWS = 4_096  # stored rows whose pieces of one length are numbered together
-_REMEMBERED = 150_000  # strings between such places whose ids a worker keeps, twice
 
 
-def byte_ranks(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE vocabulary in a tokenizer file.
+def byte_ranks(content: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings with their ids, and special tokens with theirs, of a byte-level BPE tokenizer file.
 
     Such files write each byte as one printable character: itself if it is
     visible in Latin-1, else the next free one from U+0100.
     """
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {token["content"] for token in content["added_tokens"]}
-    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}, special
 
 
-class CachedTokenizer:
-    """Token ids of texts, as little-endian 32-bit bytes. Each distinct word is tokenised once.
+class TextTokenizer:
+    """Token ids of texts, as little-endian 32-bit bytes.
 
-    ``path`` is a byte-level BPE tokenizer file. Special tokens written in a
-    text are ordinary text.
+    ``path`` is a byte-level BPE tokenizer file. A special token written in a
+    text gets its own id, as the file defines it.
     """
 
     def __init__(self, path: str) -> None:
-        self.encoding = tiktoken.Encoding("corpus", pat_str=_WORDS, mergeable_ranks=byte_ranks(path), special_tokens={})
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            first, *rest = _CUT.split(text)
-            split.append([first, *[" " + part for part in rest]])
-        if len(self.known) > _REMEMBERED:
-            self.older, self.known = self.known, {}  # strings still in use come back from here
-        for parts in split:
-            for part in parts:
-                if part not in self.known and part in self.older:
-                    self.known[part] = self.older[part]
-        new = {part: _AFTER_WORD.split(part) for parts in split for part in parts if part not in self.known}
-        for piece in {piece for pieces in new.values() for piece in pieces if piece not in self.known}:
-            self.known[piece] = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
-        for part, pieces in new.items():
-            self.known[part] = b"".join([self.known[piece] for piece in pieces])
-        return [b"".join([self.known[part] for part in parts]) for parts in split]
+        with open(path, encoding="utf-8") as file:
+            ranks, special = byte_ranks(json.load(file))
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @lru_cache(2)
-def _tokenizer(path: str) -> CachedTokenizer:
-    return CachedTokenizer(path)
+def _tokenizer(path: str) -> TextTokenizer:
+    return TextTokenizer(path)
 
 
 def stored_place() -> Column:
@@ -111,8 +88,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 owner, start, pieces, totals = [], [], [], []
-                for i, coded in enumerate(_tokenizer(tokenizer).encode([t or "" for t in part.column("text").to_pylist()])):
-                    coded += closing
+                for i, text in enumerate(part.column("text")):
+                    coded = _tokenizer(tokenizer).encode(text.as_py() or "") + closing
                     total = len(coded) // 4
                     full = total - total % capacity
                     cuts = sorted({*range(0, full + 1, capacity), total - (total - full) % max(1, capacity // 8), total})

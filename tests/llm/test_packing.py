@@ -13,19 +13,18 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @pytest.mark.parametrize("text", ["", " ", "a  b", "a \n b", "x\n\n  y ", "tab\t b", "it's, 12 34!! z", "\x1c b \x1fd", "é², è  ñ", " \r\n q", "a<|endoftext|>b"])
-def test_cached_ids_equal_whole_text_ids(text):
+def test_ids_equal_the_tokenizers_library(text):
     reference = Tokenizer.from_file(TOKENIZER)
-    reference.encode_special_tokens = True
-    ids = packing.CachedTokenizer(TOKENIZER).encode([text])[0]
+    ids = packing.TextTokenizer(TOKENIZER).encode(text)
     assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
-def test_cached_ids_of_stored_documents(spark, sf0001):
+def test_ids_of_stored_documents(spark, sf0001):
     texts = [r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     reference = Tokenizer.from_file(TOKENIZER)
-    reference.encode_special_tokens = True
     expected = [e.ids for e in reference.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.CachedTokenizer(TOKENIZER).encode(texts)] == expected
+    encoder = packing.TextTokenizer(TOKENIZER)
+    assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == expected
 
 
 @pytest.mark.parametrize("lengths", [[], [7], [100] * 30, [60, 40, 33, 33, 33, 99, 1, 1, 1], list(range(1, 101))])
@@ -55,10 +54,10 @@ def test_pieces_rebuild_every_document(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     pieces = stored(packing.token_pieces(docs, TOKENIZER), "test_pieces")
     rows = packing.assign_sequences(pieces).collect()
-    encoder = packing.CachedTokenizer(TOKENIZER)
+    encoder = packing.TextTokenizer(TOKENIZER)
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
-        ids = encoder.encode([text or ""])[0] + b"\x01\0\0\0"
+        ids = encoder.encode(text or "") + b"\x01\0\0\0"
         assert zlib.crc32(b"".join(r["ids"] for r in own)) == zlib.crc32(ids)
         assert [r["start"] for r in own] == np.cumsum([0, *[r["length"] for r in own]])[:-1].tolist()
     for sequence in {r["sequence_id"] for r in rows}:

@@ -29,7 +29,8 @@ def test_packed_sequences_hold_the_tokens(spark):
     docs = stored(spark.createDataFrame(texts, "doc_id long, text string"), "test_documents")
     rows = corpus_pipeline.packed(spark, docs, "").collect()
     tokens = b"".join(r["ids"] for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])))
-    coded = packing.CachedTokenizer(default_tokenizer()).encode([t or "" for _, t in texts])
+    encoder = packing.TextTokenizer(default_tokenizer())
+    coded = [encoder.encode(t or "") for _, t in texts]
     assert sorted(np.frombuffer(tokens, "<u4")) == sorted([*np.frombuffer(b"".join(coded), "<u4"), *[packing.END_OF_DOCUMENT] * 4])
     assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
 
