@@ -7,12 +7,27 @@ are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings``
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import language_id, line_dedup, mixing, near_dedup, outliers, packing, sharding, substring_dedup, topk, url_rules
+from tagpulse.llm import (
+    centroids,
+    collocations,
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    outliers,
+    packing,
+    sharding,
+    simhash,
+    substring_dedup,
+    topk,
+    url_rules,
+)
 from tagpulse.llm.common import stored
 from tagpulse.sources.tables import read_table
 
@@ -93,3 +108,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, in hexadecimal, and the group it links to."""
+    found = simhash.fingerprint_components(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster, of 16, and how tight the clusters are.
+
+    The checksum of a cluster's centroid tells whether two runs agree.
+    """
+    vectors = stored(centroids.usable(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding"), "vectors")
+    found, final = centroids.cluster(vectors)
+    found = stored(found, "clusters")
+    spread = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}  # a row per centroid
+    facts = [(c, n, sum(spread.values()), hashlib.sha256(",".join(map(str, final[c].tolist())).encode()).hexdigest()) for c, n in spread.items()]
+    table = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(table), "cluster").select("vec_id", "cluster", "distance", *table.columns[1:])
