@@ -1,43 +1,114 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Phrases are counted once per length. The counts that can matter are then kept
-as sorted streams: in prefix order a phrase lies beside the words it starts
-with, in suffix order beside those it ends with. Merge joins that walk two such
-streams in step give every phrase the counts of its left and right parts and of
-the longer phrases around it.
+Phrases of one to three words are counted exactly, and the counts that can
+matter are kept as sorted streams: in prefix order a phrase lies beside the
+words it starts with, in suffix order beside those it ends with. Merge joins
+that walk two such streams in step give every phrase the counts of its left and
+right parts and of the longer phrases around it.
+
+Most pairs of words in a corpus are rare. So that they need not be written out,
+a first pass counts checksums of pairs and leaves a bitmap of those that can be
+frequent; it saves work and never decides a result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.common import stored
+from tagpulse.llm.wordhash import byte_codes, chunks, mixed, running_hash, windows
 
 LEAST = 10  # occurrences from which a phrase is a candidate
 TOP = 2_000  # phrases reported per language
 COVERED = 50  # per cent of a phrase's occurrences that lie in one longer phrase, from which it is dropped
-_PIECE_ENDS = r"[.,;:!?\n-\r]"
 _WORDS = ("w1", "w2", "w3")
-
-
-def phrase_counts(documents: DataFrame, size: int, least: int) -> DataFrame:
-    """lang, the words ``w1`` to ``w<size>`` and ``n``, how often they follow each other, if ``least`` times or more.
-
-    Phrases do not cross the marks ``. , ; : ! ?`` or line ends. A-Z count as
-    a-z; all other characters are kept as they are.
+_MARKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))  # between words that are no phrase
+_GAPS = _MARKS | np.isin(np.arange(256), list(b" \t"))
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_MOST_BITS = 30  # size of the bitmap: 128 MB, whatever the corpus
+
+
+class PhraseText:
+    """The words of several texts: A-Z in lower case, cut at blanks, tabs and marks."""
+
+    def __init__(self, texts: list[str | None], languages: list[str]) -> None:
+        parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        self.data = _LOWER[np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)]
+        inside = np.concatenate([[False], ~_GAPS[self.data]])
+        self.edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = self.edges[::2], self.edges[1::2]
+        self.owner = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
+        piece = np.cumsum(_MARKS[self.data])[starts]
+        self.joined = piece[1:] == piece[:-1]  # whether a word and the next are in one piece
+        names, which = np.unique(np.array(languages, object), return_inverse=True)
+        seeds = np.array([xxhash.xxh64_intdigest(n.encode("utf-8", "surrogatepass")) for n in names], np.uint64)
+        self.hashes = mixed(running_hash(byte_codes(self.data), starts, ends) + seeds[which][self.owner])
+
+    def pairs(self) -> np.ndarray:
+        """Checksum of every word and the next."""
+        return windows(self.hashes, 2)
+
+    def words(self, at: np.ndarray) -> pa.Array:
+        """The words at these places."""
+        offsets = pa.py_buffer(self.edges.astype(np.int32))  # words and the gaps between them take turns
+        every = pa.Array.from_buffers(pa.string(), len(self.edges) - 1, [None, offsets, pa.py_buffer(self.data)])
+        return every.take(pa.array(2 * at))
+
+
+def _frequent_pairs(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
+    """Bitmap, by the leading bits of a pair's checksum, of all pairs that occur ``least`` times; its size as a power of two."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, languages = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
+            for start, end in chunks(found):
+                text = PhraseText(found[start:end], languages[start:end])
+                yield pa.RecordBatch.from_arrays([pa.array(text.pairs()[text.joined].view(np.int64))], ["pair"])
+
+    frequent = stored(texts.mapInArrow(cut, "pair long").groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= least), "frequent_pairs")
+    bits = min(_MOST_BITS, max(18, (16 * frequent.count()).bit_length()))
+    place = F.shiftrightunsigned("pair", 64 - bits)
+    blocks = frequent.groupBy(F.shiftright(place, 15).alias("block")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bitmap"))
+    bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for row in blocks.toLocalIterator():
+        bitmap[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
+    return bitmap.reshape(-1), bits
+
+
+def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
+    """lang, w1, w2, w3 and ``n``: how often the words follow each other.
+
+    All single words (``w2`` and ``w3`` null), and pairs (``w3`` null) and
+    triples that occur ``least`` times or more. A-Z count as a-z; all other
+    characters are kept as they are. Phrases do not cross the marks
+    ``. , ; : ! ?`` or line ends.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    pieces = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(lowered, _PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", "[ \t]+"), "").alias("words"))
-    names = _WORDS[:size]
-    if size == 1:
-        phrases = words.select("lang", F.explode("words").alias("w1"))
-    else:
-        starts = F.slice("words", 1, F.greatest(F.size("words") - (size - 1), F.lit(0)))
-        runs = F.arrays_zip(starts.alias("w1"), *[F.slice("words", i + 1, F.size(starts)).alias(names[i]) for i in range(1, size)])
-        phrases = words.where(F.size("words") >= size).select("lang", F.inline(runs))
-    return phrases.groupBy("lang", *names).agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").isNotNull())
+    bitmap, bits = _frequent_pairs(texts, least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, languages = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
+            for start, end in chunks(found):
+                text = PhraseText(found[start:end], languages[start:end])
+                place = text.pairs() >> np.uint64(64 - bits)
+                pair = text.joined & (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                for size, valid in ((1, np.ones(len(text.hashes), bool)), (2, pair), (3, pair[1:] & pair[:-1])):
+                    places = np.flatnonzero(valid)
+                    _, first, n = np.unique(windows(text.hashes, size)[places], return_index=True, return_counts=True)
+                    at = places[first]
+                    words = [text.words(at + i) if i < size else pa.nulls(len(at), pa.string()) for i in range(3)]
+                    language = pa.array(languages[start:end], pa.string()).take(pa.array(text.owner[at]))
+                    yield pa.RecordBatch.from_arrays([language, *words, pa.array(n, pa.int64())], ["lang", *_WORDS, "n"])
+
+    counts = texts.mapInArrow(count, "lang string, w1 string, w2 string, w3 string, n long").groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    return counts.where(F.col("w2").isNull() | (F.col("n") >= least))
 
 
 def _merged(stream: DataFrame, other: DataFrame, on: dict[str, str], how: str = "inner", **values: str) -> DataFrame:
@@ -67,13 +138,13 @@ def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP, cover
     Every part of a candidate is at least as frequent as the candidate, so the
     joins only need phrases that reach ``least`` themselves.
     """
-    documents = documents.select("lang", "text")
-    words = stored(phrase_counts(documents, 1, 1), "words")
+    counts = stored(phrase_counts(documents, least), "phrases")
+    words = counts.where(F.col("w2").isNull())
     sizes = words.groupBy("lang").agg(F.sum("n").alias("words"))
     frequent = words.where(F.col("n") >= least)
-    pairs = _merged(phrase_counts(documents, 2, least), frequent, {"w1": "w1"}, first="n")
+    pairs = _merged(counts.where(F.col("w2").isNotNull() & F.col("w3").isNull()).drop("w3"), frequent, {"w1": "w1"}, first="n")
     pairs = stored(_merged(pairs, frequent, {"w2": "w1"}, second="n"), "pairs")
-    triples = _merged(phrase_counts(documents, 3, least), pairs, {"w1": "w1", "w2": "w2"}, first="first", start="n")
+    triples = _merged(counts.where(F.col("w3").isNotNull()), pairs, {"w1": "w1", "w2": "w2"}, first="first", start="n")
     triples = stored(_merged(triples, pairs, {"w2": "w1", "w3": "w2"}, last="second", end="n"), "triples")
 
     after = triples.groupBy("lang", "w1", "w2").agg(F.max("n").alias("n"))

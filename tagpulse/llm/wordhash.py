@@ -41,6 +41,11 @@ def running_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return (sums[ends] - sums[starts]) * down[starts]
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A fixed 64-bit code for each byte, to be hashed by ``running_hash``."""
+    return _BYTE[data]
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, text after text, and the index of each text's first word
     (one entry more than texts). Words are runs without ASCII white space."""
