@@ -6,9 +6,9 @@ words it starts with, in suffix order beside those it ends with. Merge joins
 that walk two such streams in step give every phrase the counts of its left and
 right parts and of the longer phrases around it.
 
-Most pairs of words in a corpus are rare. So that they need not be written out,
-a first pass counts checksums of pairs and leaves a bitmap of those that can be
-frequent; it saves work and never decides a result.
+Most phrases in a corpus are rare. So that they need not be written out, earlier
+passes count checksums of pairs and then of triples, and leave bitmaps of those
+that can be frequent; these save work and never decide a result.
 """
 
 from __future__ import annotations
@@ -34,6 +34,17 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _MOST_BITS = 30  # size of the bitmap: 128 MB, whatever the corpus
 
 
+class Sieve:
+    """Bitmap, by their leading bits, of the checksums of phrases that can be frequent."""
+
+    def __init__(self, bitmap: np.ndarray, bits: int) -> None:
+        self.bitmap, self.bits = bitmap, bits
+
+    def holds(self, checksums: np.ndarray) -> np.ndarray:
+        place = checksums >> np.uint64(64 - self.bits)
+        return (self.bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class PhraseText:
     """The words of several texts: A-Z in lower case, cut at blanks, tabs and marks."""
 
@@ -50,9 +61,21 @@ class PhraseText:
         seeds = np.array([xxhash.xxh64_intdigest(n.encode("utf-8", "surrogatepass")) for n in names], np.uint64)
         self.hashes = mixed(running_hash(byte_codes(self.data), starts, ends) + seeds[which][self.owner])
 
-    def pairs(self) -> np.ndarray:
-        """Checksum of every word and the next."""
-        return windows(self.hashes, 2)
+    def phrases(self, size: int, sieves: list[Sieve]) -> tuple[np.ndarray, np.ndarray]:
+        """Places where phrases of so many words start, and their checksums, without those that
+        the bitmaps of pairs and longer phrases rule out."""
+        checksums = windows(self.hashes, size)
+        if size == 1:
+            return np.arange(len(checksums)), checksums
+        possible = self.joined.copy()
+        for length in range(2, size + 1):
+            if length > 2:
+                possible = possible[1:] & possible[:-1]
+            if length - 2 < len(sieves):
+                at = np.flatnonzero(possible)
+                possible[at] = sieves[length - 2].holds(windows(self.hashes, length)[at])
+        at = np.flatnonzero(possible)
+        return at, checksums[at]
 
     def words(self, at: np.ndarray) -> pa.Array:
         """The words at these places."""
@@ -61,24 +84,29 @@ class PhraseText:
         return every.take(pa.array(2 * at))
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
-    """Bitmap, by the leading bits of a pair's checksum, of all pairs that occur ``least`` times; its size as a power of two."""
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PhraseText, list[str]]]:
+    for batch in batches:
+        texts, languages = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
+        for start, end in chunks(texts):
+            yield PhraseText(texts[start:end], languages[start:end]), languages[start:end]
+
+
+def _sieve(texts: DataFrame, size: int, sieves: list[Sieve], least: int) -> Sieve:
+    """The bitmap of phrases of ``size`` words that occur ``least`` times; ``sieves`` are those of shorter ones."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, languages = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-            for start, end in chunks(found):
-                text = PhraseText(found[start:end], languages[start:end])
-                yield pa.RecordBatch.from_arrays([pa.array(text.pairs()[text.joined].view(np.int64))], ["pair"])
+        for text, _ in _split(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(text.phrases(size, sieves)[1].view(np.int64))], ["phrase"])
 
-    frequent = stored(texts.mapInArrow(cut, "pair long").groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= least), "frequent_pairs")
+    counts = texts.mapInArrow(cut, "phrase long").groupBy("phrase").agg(F.count("*").alias("n"))
+    frequent = stored(counts.where(F.col("n") >= least).select("phrase"), "frequent_phrases")
     bits = min(_MOST_BITS, max(18, (16 * frequent.count()).bit_length()))
-    place = F.shiftrightunsigned("pair", 64 - bits)
+    place = F.shiftrightunsigned("phrase", 64 - bits)
     blocks = frequent.groupBy(F.shiftright(place, 15).alias("block")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bitmap"))
     bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
     for row in blocks.toLocalIterator():
         bitmap[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
-    return bitmap.reshape(-1), bits
+    return Sieve(bitmap.reshape(-1), bits)
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
@@ -90,22 +118,19 @@ def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
     ``. , ; : ! ?`` or line ends.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").isNotNull())
-    bitmap, bits = _frequent_pairs(texts, least)
+    sieves: list[Sieve] = []
+    for size in (2, 3):
+        sieves.append(_sieve(texts, size, sieves.copy(), least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, languages = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-            for start, end in chunks(found):
-                text = PhraseText(found[start:end], languages[start:end])
-                place = text.pairs() >> np.uint64(64 - bits)
-                pair = text.joined & (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                for size, valid in ((1, np.ones(len(text.hashes), bool)), (2, pair), (3, pair[1:] & pair[:-1])):
-                    places = np.flatnonzero(valid)
-                    _, first, n = np.unique(windows(text.hashes, size)[places], return_index=True, return_counts=True)
-                    at = places[first]
-                    words = [text.words(at + i) if i < size else pa.nulls(len(at), pa.string()) for i in range(3)]
-                    language = pa.array(languages[start:end], pa.string()).take(pa.array(text.owner[at]))
-                    yield pa.RecordBatch.from_arrays([language, *words, pa.array(n, pa.int64())], ["lang", *_WORDS, "n"])
+        for text, languages in _split(batches):
+            for size in (1, 2, 3):
+                places, checksums = text.phrases(size, sieves)
+                _, first, n = np.unique(checksums, return_index=True, return_counts=True)
+                at = places[first]
+                words = [text.words(at + i) if i < size else pa.nulls(len(at), pa.string()) for i in range(3)]
+                language = pa.array(languages, pa.string()).take(pa.array(text.owner[at]))
+                yield pa.RecordBatch.from_arrays([language, *words, pa.array(n, pa.int64())], ["lang", *_WORDS, "n"])
 
     counts = texts.mapInArrow(count, "lang string, w1 string, w2 string, w3 string, n long").groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     return counts.where(F.col("w2").isNull() | (F.col("n") >= least))
