@@ -31,11 +31,13 @@ def parse(value) -> Column:
     """The message as a VARIANT; SQL null when it is not exactly one JSON value.
 
     The parser stops after the first value of a text, so the message is parsed
-    as the only entry of a list: anything after it makes that list invalid or
-    longer.
+    as the only entry of a list and as the only member of an object. Text after
+    the value makes one of them invalid or the list longer: nothing can close
+    both brackets.
     """
     listed = F.try_parse_json(F.concat(F.lit('{"v":['), _col(value), F.lit("]}")))
-    return F.when(member(listed, "$.v[1]").isNull(), member(listed, "$.v[0]"))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), _col(value), F.lit("}")))
+    return F.when(member(listed, "$.v[1]").isNull() & alone.isNotNull(), member(listed, "$.v[0]"))
 
 
 def with_variant(raw, value: str = "value", name: str = "_v"):

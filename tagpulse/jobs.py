@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.plans import approx, feed, filters, graph, hashtags, history, learning, posts, streams, topic_sentiment, topics
+from tagpulse.plans import approx, feed, filters, graph, hashtags, history, learning, posts, reports, streams, topic_sentiment, topics
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "line_stream_topic_sentiment": streams.line_stream_topic_sentiment,
@@ -80,4 +80,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "topic_dictionary_expansion": graph.topic_dictionary_expansion,
     "topic_classifier": learning.topic_classifier,
     "lexicon_induction": learning.lexicon_induction,
+    "live_hashtag_dashboard": streams.live_hashtag_dashboard,
+    "topic_sentiment_drivers": topics.topic_sentiment_drivers,
+    "deleted_posts_purge": posts.deleted_posts_purge,
+    "daily_trend_digest": reports.daily_trend_digest,
+    "topic_head_to_head": reports.topic_head_to_head,
+    "topic_sentiment_alarm": streams.topic_sentiment_alarm,
 }

@@ -12,11 +12,9 @@ From stored rows the same history is rebuilt without replaying the stream:
 3. an unpivot turns each interval row into one row per topic seen so far;
    quiet topics carry their earlier totals forward by construction.
 
-The rebuilt history is stored with one folder per UTC day of intervals
-(``day=...``); writing a day again replaces that folder only (dynamic
-partition overwrite), so a replay never duplicates rows. A folder per
-2-second interval would mean 1.3 million folders per month of feed; the
-live stream keeps one folder per micro-batch instead (``ResultTableSink``).
+The rebuilt history is stored with one folder per interval; writing an
+interval again replaces its folder, and readers see either all old or all new
+rows (``sources.live_table``).
 """
 
 from __future__ import annotations
@@ -25,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagpulse.session import new_work_dir
-from tagpulse.sources.tables import path_exists
+from tagpulse.sources.live_table import LiveTable
 from tagpulse.functions.text import truncated_average
 from tagpulse.functions.timeutil import MICROS_PER_SECOND, bucket_index, floor_time
 from tagpulse.operators import aggregates
 
 INTERVAL_MICROS = 2 * MICROS_PER_SECOND
 RESULT_COLUMNS = ["batch_start", "topic", "sentiment_sum", "post_count", "average_sentiment"]
+_RESULT_TYPES = "batch_start timestamp, topic string, sentiment_sum long, post_count long, average_sentiment double"
 
 
 def interval_start(arrival, width_micros: int = INTERVAL_MICROS):
@@ -134,52 +132,52 @@ def snapshots_of_units(units: DataFrame, topics: list, arrival: str = "received_
     ).where(F.size("labels") > 0)
 
 
+def mention_columns(posts: DataFrame, tags: list, arrival: str = "received_at") -> DataFrame:
+    """One row per interval holding a post: mentions ``n<i>`` of each tag in the posts' ``tags``."""
+    counts = [F.sum(F.size("tags") - F.size(F.array_remove("tags", t))).cast("long").alias(f"n{i}") for i, t in enumerate(tags)]
+    return posts.groupBy(interval_start(arrival).alias("batch_start")).agg(F.count(F.lit(1)).alias("posts"), *counts)
+
+
+def mention_snapshots(per_interval: DataFrame, tags: list, before: list | None = None) -> DataFrame:
+    """Aligned labels and values after each interval: the tags mentioned so far, in order, with their mentions.
+
+    ``before`` holds mentions of each tag from before the first interval.
+    """
+    cum = aggregates.running_sums(per_interval, [], "batch_start", _day_chunk(), [f"n{i}" for i in range(len(tags))])
+    totals = {t: F.col(f"cum_n{i}") + F.lit(before[i] if before else 0) for i, t in enumerate(tags)}
+    entries = F.array(*[F.struct(F.lit(t).alias("tag"), totals[t].cast("long").alias("n")) for t in sorted(tags)])
+    seen = F.filter(entries, lambda e: e["n"] > 0)
+    return cum.select(
+        "batch_start", F.transform(seen, lambda e: e["tag"]).alias("labels"), F.transform(seen, lambda e: e["n"]).alias("values")
+    ).where(F.size("labels") > 0)
+
+
 class HistoryTable:
-    """Stored per-interval results, one folder per UTC day of intervals."""
+    """Stored per-interval results, by default in one folder per interval.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema: StructType | None = None
+    With ``daily`` a folder holds all intervals of a UTC day: much faster to
+    write for a history that is always rebuilt as a whole, but replaying an
+    interval then takes writing its whole day.
+    """
 
-    def _stored(self) -> DataFrame:
-        """Stored rows; after a write in this run the table may also be empty."""
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(self.path)
+    def __init__(self, spark: SparkSession, path: str, daily: bool = False):
+        self.table = LiveTable(spark, path, StructType.fromDDL(_RESULT_TYPES), "interval")
+        self.names = "yyyyMMdd" if daily else "yyyyMMdd'T'HHmmss"
 
     def write(self, history: DataFrame) -> None:
-        """Write intervals; each replaces its earlier rows, all other intervals stay.
-
-        Only the folders of the days written are read and rewritten.
-        """
-        keyed = history.select(*RESULT_COLUMNS, _day_chunk().alias("day_id"))
-        if path_exists(self.spark, self.path):
-            stored = self.spark.read.schema(keyed.schema).parquet(self.path)
-            staged = new_work_dir(self.spark, "history")
-            same_days = stored.join(keyed.select("day_id").distinct(), "day_id", "left_semi")
-            kept = same_days.join(keyed.select("batch_start").distinct(), "batch_start", "left_anti")
-            kept.select(keyed.columns).unionByName(keyed).write.parquet(staged)
-            keyed = self.spark.read.schema(keyed.schema).parquet(staged)
-        self.schema = keyed.schema
-        (
-            keyed.repartition("day_id")
-            .sortWithinPartitions("batch_start", "topic")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_id")
-            .parquet(self.path)
-        )
+        """Write intervals; their folders' earlier rows are replaced, all other folders stay."""
+        keyed = history.select(*RESULT_COLUMNS, F.date_format("batch_start", self.names).alias("interval"))
+        # Many small folders: all cores take part in writing them.
+        self.table.write(keyed.repartition(keyed.sparkSession.sparkContext.defaultParallelism, "interval"))
 
     def read(self) -> DataFrame:
-        return self._stored().select(*RESULT_COLUMNS)
+        return self.table.read().select(*RESULT_COLUMNS)
 
     def latest(self) -> DataFrame:
-        """Rows of the newest stored interval (only the newest day is scanned)."""
-        stored = self._stored()
-        newest_day = stored.agg(F.max("day_id").alias("day_id"))
-        last_day = stored.join(newest_day, "day_id")
-        newest = last_day.agg(F.max("batch_start").alias("batch_start"))
-        return last_day.join(newest, "batch_start").select(*RESULT_COLUMNS)
+        """Rows of the newest stored interval; only its folder is read."""
+        newest = self.table.folders().agg(F.max("interval")).first()[0]
+        rows = self.table.read(F.col("interval") == F.lit(newest)).select(*RESULT_COLUMNS)
+        return rows.join(rows.agg(F.max("batch_start").alias("batch_start")), "batch_start").select(*RESULT_COLUMNS)
 
 
 def pivot_report(history: DataFrame, topics: list) -> DataFrame:

@@ -11,28 +11,29 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import HASHTAG_PATTERN, clean_text, extract_hashtags, word_tokens
 from tagpulse.operators.lookups import Lexicon, TopicDictionary
-from tagpulse.operators.sentiment import token_valence
+from tagpulse.operators.matching import TAGS, WORDS, matched, tokens, topics_found, words_found
+from tagpulse.operators.sentiment import word_sum
 
 # Runs of letters, numbers or underscores: the words of a post.
 _WORD = r"[\p{L}\p{N}_]+"
 
 
-def topic_features(text: Column, dictionary: TopicDictionary) -> Column:
-    """Words of a post plus its hashtags, minus the dictionary's own tags.
+def labelled_features(posts: DataFrame, dictionary: TopicDictionary) -> DataFrame:
+    """post_id, labelled_topic and ``features_text``: the post's words plus its hashtags, minus the dictionary's own tags.
 
     Hashtags are cut out before words are taken, so a dictionary tag leaves
     no trace in the features and the model must learn from context.
     """
-    lowered = F.lower(text)
-    words = F.regexp_extract_all(F.regexp_replace(lowered, HASHTAG_PATTERN, " "), F.lit(_WORD), 0)
-    dictionary_tags = F.lit(dictionary.normalized_tags())
-    other_tags = F.filter(extract_hashtags(text), lambda h: ~F.array_contains(dictionary_tags, h))
-    return F.concat(words, other_tags)
+    words = F.regexp_extract_all(F.regexp_replace(F.lower("text"), HASHTAG_PATTERN, " "), F.lit(_WORD), 0)
+    tags = extract_hashtags("text")
+    found = matched(posts, ["post_id", words.alias("words"), tags.alias("tags")], tokens(tags, TAGS), dictionary.tags(strict=False))
+    own = F.transform("found", lambda x: x["key"])
+    return found.select("post_id", F.get(topics_found(), 0).alias("labelled_topic"), F.concat("words", F.filter("tags", lambda t: ~F.array_contains(own, t))).alias("features_text"))
 
 
 def train_topic_classifier(labelled: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0):
@@ -67,19 +68,13 @@ def induce_valences(posts: DataFrame, lexicon: Lexicon, min_posts: int = 20, pri
     kept within [-4, 4]. Only words held by at least ``min_posts`` rows are
     returned.
     """
-    lex = lexicon.lookup()
-    tokens = word_tokens(clean_text("text"))
-    per_token = F.transform(tokens, lambda t: F.struct(token_valence(t, lex).alias("v"), F.regexp_replace(F.lower(t), _OUTER_MARKS, "").alias("w")))
-    scored = posts.select(per_token.alias("toks"))
-    scored = scored.select(
-        F.aggregate(F.transform("toks", lambda x: x["v"]), F.lit(0.0), lambda a, x: a + x).alias("sum_v"),
-        F.size(F.filter("toks", lambda x: x["v"] != 0)).alias("n_v"),
-        F.array_distinct(F.transform(F.filter("toks", lambda x: (x["v"] == 0) & ~lex.contains(x["w"])), lambda x: x["w"])).alias("unknown"),
-    ).where(F.col("n_v") > 0)
-    context = scored.select((F.col("sum_v") / F.col("n_v")).alias("context"), F.explode("unknown").alias("raw"))
-    words = context.select(F.regexp_extract("raw", r"^\p{L}+$", 0).alias("word"), "context").where(F.length("word") > 1)
-    stats = words.groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("context").alias("_sum"))
-    stats = stats.where(F.col("posts") >= min_posts)
+    own = F.array_distinct(F.transform(word_tokens(clean_text("text")), lambda t: F.regexp_replace(F.lower(t), _OUTER_MARKS, "")))
+    keep = [F.filter(own, lambda w: F.regexp_like(w, F.lit(r"^\p{L}{2,}$"))).alias("own")]
+    found = matched(posts, keep, tokens(word_tokens(clean_text("text")), WORDS), lexicon.words())
+    scored = found.where(F.size("found") > 0).withColumn("_words", words_found())
+    context = scored.select((word_sum("_words") / F.size("_words")).alias("context"), F.explode("own").alias("word"))
+    stats = context.groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("context").alias("_sum"))
+    stats = stats.where(F.col("posts") >= min_posts).join(lexicon.table.select("word"), "word", "left_anti")
     shrunk = F.col("_sum") / (F.col("posts") + F.lit(prior_posts))
     valence = F.greatest(F.lit(-4.0), F.least(F.lit(4.0), F.round(shrunk * 4) / 4))
     return stats.select(

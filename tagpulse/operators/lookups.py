@@ -1,182 +1,76 @@
-"""Bounded lookup tables: the topic dictionary, the lexicon, the valence
-modifiers and the feed subscriptions.
-
-These tables are configuration, not data: they do not grow with the feed.
-Each loader checks the size before bringing a table to the driver (at most
-``MAX_LOOKUP_ROWS`` rows) and turns it into literal map columns, which
-Catalyst folds into the plan and ships with each task - the same cost as a
-broadcast, with no shuffle and no join. A larger table raises
-``LookupTooLarge``; the callers then use the join form of the same
-operator, which broadcasts nothing unchecked.
+"""The lookup tables: topic dictionary, lexicon, valence modifiers and feed
+subscriptions.
+
+The first three may have any size: they stay DataFrames, and ``matching`` joins
+posts with them. Single subscriptions become literal predicates, so that their
+language and box tests reach the scan.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LOOKUP_ROWS = 1_000_000
-
-
-class LookupTooLarge(ValueError):
-    """A lookup table has more rows than fit in a literal map."""
-
-
-def collect_bounded(df: DataFrame, what: str, limit: int = MAX_LOOKUP_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise LookupTooLarge(f"{what} has more than {limit} rows")
-    return rows
-
-
-def literal_map(keys: list, values: list, value_type: str = "string") -> Column:
-    """A literal MAP column from parallel key and value lists."""
-    if not keys:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values).cast(f"array<{value_type}>"))
-
-
-class HashedLookup:
-    """A literal string-keyed table probed by hash.
-
-    The entries lie in an array of small maps, about one entry each; a probe
-    goes straight to the map that the key's checksum names, so its cost does
-    not grow with the table.
-    """
-
-    def __init__(self, entries: dict, value_type: str = "string"):
-        buckets: list = [{} for _ in range(max(1, len(entries)))]
-        for key, value in entries.items():
-            buckets[zlib.crc32(key.encode("utf-8")) % len(buckets)][key] = value
-        self.size = len(buckets)
-        self.column = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
-
-    def get(self, key: Column) -> Column:
-        """The value for ``key``, or null."""
-        bucket = F.crc32(F.encode(key, "UTF-8")) % F.lit(self.size)
-        return F.try_element_at(F.get(self.column, bucket.cast("int")), key)
-
-    def contains(self, key: Column) -> Column:
-        return self.get(key).isNotNull()
+from tagpulse.operators.matching import TAGS, WORDS, entries
 
 
-@dataclass
+@dataclass(frozen=True)
 class TopicDictionary:
-    """Topic dictionary resolved to one topic per tag.
-
-    ``strict`` keys are tags as written; ``normalized`` keys are the tags
-    lower-cased by Spark. A tag listed under several topics resolves to the
-    topic with the smallest priority (then the smallest name).
-    """
+    """Topics and their tags: a table of topic, priority and tag."""
 
-    topics: list  # topic names in priority order
-    priorities: dict  # topic -> priority
-    strict: dict  # tag as written -> topic
-    normalized: dict  # lower-cased tag -> topic
-    normalized_all: dict = field(default_factory=dict)  # lower-cased tag -> every topic listing it
-    table: DataFrame | None = None
-    literal: bool = True  # False: too large to inline, operators join with ``table``
+    table: DataFrame
 
-    @classmethod
-    def from_table(cls, topic_tags: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> "TopicDictionary":
-        try:
-            rows = collect_bounded(
-                topic_tags.select("topic", "priority", "tag", F.lower("tag").alias("tag_lower")).distinct(),
-                "topic dictionary",
-                limit,
-            )
-        except LookupTooLarge:
-            topic_rows = collect_bounded(topic_tags.groupBy("topic").agg(F.min("priority").alias("priority")), "topic list", limit)
-            order = sorted(topic_rows, key=lambda r: (r.priority, r.topic))
-            return cls([r.topic for r in order], {r.topic: r.priority for r in order}, {}, {}, {}, topic_tags, literal=False)
-        order = sorted(rows, key=lambda r: (r.priority, r.topic))
-        topics, priorities = [], {}
-        for r in order:
-            if r.topic not in priorities:
-                priorities[r.topic] = r.priority
-                topics.append(r.topic)
-        strict, normalized, normalized_all = {}, {}, {}
-        for r in order:
-            strict.setdefault(r.tag, r.topic)
-            normalized.setdefault(r.tag_lower, r.topic)
-            listed = normalized_all.setdefault(r.tag_lower, [])
-            if r.topic not in listed:
-                listed.append(r.topic)
-        return cls(topics, priorities, strict, normalized, normalized_all, topic_tags)
-
-    def _require_literal(self) -> None:
-        if not self.literal:
-            raise LookupTooLarge("this operator needs a topic dictionary small enough to inline")
-
-    def strict_tags(self) -> list:
-        self._require_literal()
-        return list(self.strict)
-
-    def strict_lookup(self) -> HashedLookup:
-        self._require_literal()
-        return HashedLookup(self.strict)
-
-    def normalized_lookup(self) -> HashedLookup:
-        self._require_literal()
-        return HashedLookup(self.normalized)
-
-    def normalized_all_lookup(self) -> HashedLookup:
-        """Every topic that lists a lower-cased tag."""
-        self._require_literal()
-        return HashedLookup(self.normalized_all, "array<string>")
-
-    def normalized_tags(self) -> list:
-        self._require_literal()
-        return list(self.normalized)
+    @cached_property
+    def topics(self) -> list[str]:
+        """Topic names in priority order, one per topic however many tags there are."""
+        rows = self.table.groupBy("topic").agg(F.min("priority").alias("priority")).orderBy("priority", "topic").collect()
+        return [r.topic for r in rows]
 
+    def tags(self, strict: bool) -> DataFrame:
+        """``key`` (the tag as written, or lower-cased) and its topic: of several, the one
+        with the smallest priority, then the smallest name."""
+        key = F.col("tag") if strict else F.lower("tag")
+        return entries(self.table.groupBy(key.alias("key")).agg(F.min_by("topic", F.struct("priority", "topic")).alias("topic")), TAGS)
 
-@dataclass
-class Lexicon:
-    """Sentiment word list: word as written -> valence."""
+    def all_tags(self) -> DataFrame:
+        """Every lower-cased tag with every topic that lists it."""
+        return entries(self.table.select(F.lower("tag").alias("key"), "topic").distinct(), TAGS)
 
-    valences: dict
-    table: DataFrame | None = None
-    literal: bool = True  # False: too large to inline, scoring joins with ``table``
 
-    @classmethod
-    def from_table(cls, lexicon: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> "Lexicon":
-        try:
-            rows = collect_bounded(lexicon.select("word", "valence"), "lexicon", limit)
-        except LookupTooLarge:
-            return cls({}, lexicon.select("word", "valence"), literal=False)
-        return cls({r.word: float(r.valence) for r in rows}, lexicon.select("word", "valence"))
+@dataclass(frozen=True)
+class Lexicon:
+    """Sentiment word list: a table of word (as written) and valence."""
 
-    def lookup(self) -> HashedLookup:
-        self._require_literal()
-        return HashedLookup(self.valences, "double")
+    table: DataFrame
 
-    def _require_literal(self) -> None:
-        if not self.literal:
-            raise LookupTooLarge("this operator needs a lexicon small enough to inline")
+    def words(self, modifiers: Modifiers | None = None) -> DataFrame:
+        """``key``, word and valence, with what ``modifiers`` say about the same words."""
+        words = self.table.select(F.col("word").alias("key"), "word", F.col("valence").cast("double").alias("valence"))
+        return entries(words if modifiers is None else words.join(modifiers.words(), "key", "full"), WORDS)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Modifiers:
-    """Words that change nearby sentiment, by kind."""
+    """Words that change nearby sentiment: a table of word, kind and weight."""
 
-    by_kind: dict  # kind -> {word: weight}
+    table: DataFrame
 
-    @classmethod
-    def from_table(cls, modifiers: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> "Modifiers":
-        rows = collect_bounded(modifiers.select("word", "kind", "weight").distinct(), "valence modifiers", limit)
-        by_kind: dict = {}
-        for r in rows:
-            by_kind.setdefault(r.kind, {})[r.word] = float(r.weight)
-        return cls(by_kind)
+    def words(self) -> DataFrame:
+        """One row per word: its degree weight (a dampener's before a booster's), negation
+        factor, and the factors for the words before and after it."""
 
-    def map(self, *kinds: str) -> Column:
-        """Word -> weight of these kinds; a word of several has the last one's weight."""
-        words = {word: weight for kind in kinds for word, weight in self.by_kind.get(kind, {}).items()}
-        return literal_map(list(words), list(words.values()), "double")
+        def weight(*kinds: str) -> Column:
+            return F.max_by("weight", F.when(F.col("kind").isin(*kinds), F.col("kind")))
+
+        return self.table.groupBy(F.col("word").alias("key")).agg(
+            weight("booster", "dampener").alias("degree"),
+            weight("negation").alias("negation"),
+            weight("contrast_before").alias("before"),
+            weight("contrast_after").alias("after"),
+        )
 
 
 @dataclass
@@ -237,6 +131,10 @@ class Subscription:
         tracked = F.transform(F.lit(self.track), lambda t: F.lower(t))
         return F.coalesce(F.arrays_overlap(hashtags, tracked), F.lit(False))
 
+    def tracked_tags(self) -> list[str]:
+        """The tracked tags in lower case, each once."""
+        return list(dict.fromkeys(t.lower() for t in self.track))
+
     def passes(self, hashtags: Column, lang="lang", lon="lon", lat="lat") -> Column:
         """Language AND (track OR box); without both, the language test alone."""
         either = [t for t in (self.track_test(hashtags), self.box_test(lon, lat)) if t is not None]
@@ -261,9 +159,9 @@ class Subscription:
         return test
 
 
-def load_subscriptions(subscriptions: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list:
-    rows = collect_bounded(subscriptions.orderBy("sub_id"), "subscriptions", limit)
-    return [Subscription.from_row(r) for r in rows]
+def load_subscriptions(subscriptions: DataFrame) -> list:
+    """All subscriptions, for reports with a few columns per subscription."""
+    return [Subscription.from_row(r) for r in subscriptions.orderBy("sub_id").collect()]
 
 
 def load_subscription(subscriptions: DataFrame, sub_id: int) -> Subscription:

@@ -1,49 +1,29 @@
-"""Sentiment scoring from a lexicon.
+"""Sentiment scores from the words of a post that the lexicon holds.
 
-``lexicon_score`` is the project's scorer: the sum of the valences of the
-cleaned tokens, reduced to a polarity of -1, 0 or +1.
+``word_sum`` is the project's scorer: the sum of the valences of the cleaned
+tokens, reduced to a polarity of -1, 0 or +1.
 
-``with_rule_based_score`` adds a VADER-style model (Hutto and Gilbert, ICWSM 2014)
-built from array expressions: lexicon lookup adjusted for capitals, degree
-words, negation, contrast and emphasis, normalised to a compound score in
-[-1, 1]. It is VADER-style, not a copy of any published implementation; its
-constants are parameters.
+``compound_score`` is a VADER-style model (Hutto and Gilbert, ICWSM 2014):
+valences adjusted for capitals, degree words, negation, contrast and emphasis,
+normalised to a compound score in [-1, 1]. It is VADER-style, not a copy of any
+published implementation; its constants are parameters.
+
+Both work on the array of matched words (``matching.words_found``), which is
+much shorter than the post.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import clean_text, strip_ascii_punctuation, word_tokens
-from tagpulse.operators.lookups import HashedLookup, Lexicon, Modifiers
-
-
-def token_valence(token: Column, lexicon_map: HashedLookup) -> Column:
-    """Valence of one token: lower-case form, else lower-case form trimmed of
-    edge ASCII punctuation, else 0. The trimmed form is looked up only when
-    trimming changes the token."""
-    lowered = F.lower(token)
-    trimmed = strip_ascii_punctuation(lowered)
-    return F.coalesce(
-        lexicon_map.get(lowered),
-        F.when(F.length(trimmed) != F.length(lowered), lexicon_map.get(trimmed)),
-        F.lit(0.0),
-    )
-
 
-def lexicon_score_of_cleaned(cleaned: Column, lexicon: Lexicon) -> Column:
-    lexicon_map = lexicon.lookup()
-    valences = F.transform(word_tokens(cleaned), lambda t: token_valence(t, lexicon_map))
-    return F.aggregate(valences, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def lexicon_score(text, lexicon: Lexicon) -> Column:
-    """Sum of token valences of the cleaned text; null for null text."""
-    text = F.col(text) if isinstance(text, str) else text
-    return lexicon_score_of_cleaned(clean_text(text), lexicon)
+def word_sum(words: str) -> Column:
+    """Sum of the matched words' valences, 0 without one."""
+    return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(w["valence"], F.lit(0.0)))
 
 
 def polarity(score) -> Column:
@@ -65,118 +45,61 @@ class RuleConstants:
     normalization_alpha: float = 15.0
 
 
-def _shift(arr: Column, d: int, n: Column, element_type: str) -> Column:
-    """The array moved right by ``d`` places, nulls in front, same length."""
-    padded = F.concat(F.array_repeat(F.lit(None).cast(element_type), d), arr)
-    return F.slice(padded, 1, n)
-
-
-def _apply_degree(decay: float, caps_increment: float):
-    """Shift a valence by the degree word ``decay`` places before it."""
-
-    def apply(x: Column, m: Column) -> Column:
-        s = F.coalesce(m["deg"], F.lit(0.0)) * F.lit(decay)
-        shouted = F.coalesce(m["up"], F.lit(False))
-        s = s + F.when((s != 0) & shouted, F.signum(s) * F.lit(caps_increment)).otherwise(F.lit(0.0))
-        return x + F.signum(x) * s
-
-    return apply
-
-
-def with_rule_based_score(
-    df: DataFrame,
-    text: str,
-    lexicon: Lexicon,
-    modifiers: Modifiers,
-    out: str = "compound",
-    constants: RuleConstants = RuleConstants(),
-) -> DataFrame:
-    """Add a VADER-style compound score of ``text`` in [-1, 1] (null for null text).
-
-    Per token: the lexicon valence (degree words score 0 themselves); an
-    all-caps word in mixed-case text gains ``caps_increment`` in magnitude; a
-    booster or dampener among the three preceding tokens shifts the
-    magnitude by its weight (decayed with distance, plus ``caps_increment``
-    when it is shouted); each negation among the three preceding tokens
-    multiplies by its weight; words before the first contrast word are
-    weighted by its ``contrast_before`` weight and words after it by its
-    ``contrast_after`` weight. Exclamation and question marks then add to
-    the magnitude of a non-zero sum, and the sum ``s`` is normalised to
-    ``s / sqrt(s^2 + alpha)``.
-
-    Each step is its own projection of array columns, and neighbours come
-    from shifted copies combined with ``zip_with``: every array is computed
-    once per post and the work is linear in the post's length.
-    """
-    c = constants
-    lex = lexicon.lookup()
-    degree = modifiers.map("booster", "dampener")
-    negation = modifiers.map("negation")
-    before = modifiers.map("contrast_before")
-    after = modifiers.map("contrast_after")
-    keep = df.columns
-    col = F.col
-
-    s1 = df.select(*keep, word_tokens(clean_text(text)).alias("_tok"))
-    s2 = s1.select(
-        *keep,
-        "_tok",
-        F.size("_tok").alias("_n"),
-        F.transform("_tok", lambda t: strip_ascii_punctuation(F.lower(t))).alias("_w"),
-        F.transform("_tok", lambda t: (t == F.upper(t)) & (t != F.lower(t))).alias("_caps"),
-        F.exists("_tok", lambda t: t != F.upper(t)).alias("_plain"),
-    )
-    s3 = s2.select(
-        *keep,
-        "_n",
-        "_w",
-        F.when(F.exists("_caps", lambda x: x) & col("_plain"), col("_caps"))
-        .otherwise(F.transform("_caps", lambda x: F.lit(False)))
-        .alias("_sh"),
-        F.zip_with(
-            "_tok", "_w", lambda t, w: F.when(F.map_contains_key(degree, w), F.lit(0.0)).otherwise(token_valence(t, lex))
-        ).alias("_v0"),
-        F.array_position(F.transform("_w", lambda w: F.map_contains_key(before, w)), True).cast("int").alias("_at"),
-    )
-    # Each word's modifiers, shifted once per distance to line up with the
-    # tokens they modify.
-    mods_of_word = F.zip_with(
-        "_w",
-        "_sh",
-        lambda w, up: F.struct(
-            F.coalesce(F.try_element_at(degree, w), F.lit(0.0)).alias("deg"),
-            F.coalesce(F.try_element_at(negation, w), F.lit(1.0)).alias("neg"),
-            up.alias("up"),
-        ),
-    )
-    word_at = F.get(col("_w"), col("_at") - 1)
-    weights = F.when(col("_at") == 0, F.array_repeat(F.lit(1.0), col("_n"))).otherwise(
-        F.concat(
-            F.array_repeat(F.coalesce(F.try_element_at(before, word_at), F.lit(1.0)), col("_at") - 1),
-            F.array(F.lit(1.0)),
-            F.array_repeat(F.coalesce(F.try_element_at(after, word_at), F.lit(1.0)), col("_n") - col("_at")),
-        )
-    )
-    s4 = s3.select(*keep, "_v0", "_sh", "_n", weights.alias("_wt"), mods_of_word.alias("_m"))
-    mod_type = "struct<deg:double,neg:double,up:boolean>"
-    s4 = s4.select(
-        *keep, "_v0", "_sh", "_wt", *[_shift(col("_m"), d, col("_n"), mod_type).alias(f"_p{d}") for d in range(1, len(c.degree_decay) + 1)]
-    )
+DEFAULTS = RuleConstants()
+
+
+def shouted(cleaned: str) -> Callable[[Column], Column]:
+    """Test for a token in capitals within a text that is not all in capitals."""
+    mixed = F.col(cleaned) != F.upper(cleaned)
+    return lambda t: mixed & (t == F.upper(t)) & (t != F.lower(t))
 
-    v = F.zip_with("_v0", "_sh", lambda x, up: x + F.when(up, F.signum(x) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)))
-    for d, decay in enumerate(c.degree_decay, start=1):
-        v = F.zip_with(v, f"_p{d}", _apply_degree(decay, c.caps_increment))
-    for d in range(1, len(c.degree_decay) + 1):
-        v = F.zip_with(v, f"_p{d}", lambda x, m: x * F.coalesce(m["neg"], F.lit(1.0)))
-    total = F.aggregate(F.zip_with(v, "_wt", lambda x, w: x * w), F.lit(0.0), lambda acc, x: acc + x)
-    s5 = s4.select(*keep, total.alias("_total"))
 
-    t = col(text)
+def emphasis(text: str, c: RuleConstants = DEFAULTS) -> Column:
+    """What the exclamation and question marks of a text add to the size of its score."""
+    t = F.col(text)
     exclamations = F.least(F.length(t) - F.length(F.translate(t, "!", "")), F.lit(c.max_exclamations))
     questions = F.length(t) - F.length(F.translate(t, "?", ""))
-    emphasis = exclamations * F.lit(c.exclamation_increment) + F.when(
-        questions > 1, F.least(questions, F.lit(c.max_questions)) * F.lit(c.question_increment)
-    ).otherwise(F.lit(0.0))
-    boosted = col("_total") + F.signum("_total") * emphasis
-    s6 = s5.select(*keep, boosted.alias("_boosted"))
-    return s6.select(*keep, (col("_boosted") / F.sqrt(col("_boosted") * col("_boosted") + F.lit(c.normalization_alpha))).alias(out))
+    asked = F.when(questions > 1, F.least(questions, F.lit(c.max_questions)) * F.lit(c.question_increment)).otherwise(F.lit(0.0))
+    return exclamations * F.lit(c.exclamation_increment) + asked
+
+
+def compound_score(words: str, marks: Column, c: RuleConstants = DEFAULTS) -> Column:
+    """VADER-style compound score in [-1, 1].
+
+    A degree word scores 0 itself; a shouted word gains ``caps_increment`` in
+    size. A degree word among the three tokens before shifts the size by its
+    weight (decayed with distance, plus ``caps_increment`` when shouted); each
+    negation among them multiplies by its weight. Words before the first
+    contrast word are weighted by its ``before`` weight, words after it by its
+    ``after`` weight. ``marks`` then adds to the size of a non-zero sum ``s``,
+    which is normalised to ``s / sqrt(s^2 + alpha)``.
+    """
+    every = F.col(words)
+    turn = F.get(F.filter(words, lambda w: w["before"].isNotNull()), 0)
+
+    def distance(x: Column, i: Column, back: Column) -> tuple[Column, Column]:
+        earlier = F.get(every, i - back)
+        return earlier, x["at"] - earlier["at"]
+
+    def value(x: Column, i: Column) -> Column:
+        def shifted(v: Column, back: Column) -> Column:
+            m, d = distance(x, i, back)
+            s = m["degree"] * F.get(F.lit(list(c.degree_decay)), d - 1)
+            s = s + F.when((s != 0) & m["loud"], F.signum(s) * F.lit(c.caps_increment)).otherwise(F.lit(0.0))
+            return v + F.signum(v) * F.coalesce(s, F.lit(0.0))
+
+        def negated(v: Column, back: Column) -> Column:
+            m, d = distance(x, i, back)
+            return v * F.coalesce(F.when(d <= len(c.degree_decay), m["negation"]), F.lit(1.0))
+
+        own = F.when(x["degree"].isNull(), x["valence"])
+        own = F.coalesce(own + F.when(x["loud"], F.signum(own) * F.lit(c.caps_increment)).otherwise(F.lit(0.0)), F.lit(0.0))
+        backs = F.lit(list(range(1, len(c.degree_decay) + 1)))
+        changed = F.aggregate(backs, F.aggregate(backs, own, shifted), negated)
+        side = F.when(x["at"] < turn["at"], turn["before"]).when(x["at"] > turn["at"], turn["after"])
+        return F.when(own != 0, changed * F.coalesce(side, F.lit(1.0))).otherwise(F.lit(0.0))
+
+    total = F.aggregate(F.transform(words, value), F.lit(0.0), lambda sum_, x: sum_ + x)
+    return F.aggregate(
+        F.array(total), F.lit(0.0), lambda _, s: s + F.signum(s) * marks, lambda s: s / F.sqrt(s * s + F.lit(c.normalization_alpha))
+    )

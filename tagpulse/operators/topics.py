@@ -15,69 +15,18 @@ several topics goes to the topic with the smallest priority.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import clean_text, extract_hashtags, split_tokens
-from tagpulse.operators.lookups import HashedLookup, TopicDictionary
+from tagpulse.functions.text import clean_text, extract_hashtags
+from tagpulse.operators.lookups import TopicDictionary
+from tagpulse.operators.matching import TAGS, matched, tokens, topics_found
 
 
-def _hits(keys: Column, lookup: HashedLookup) -> Column:
-    """Topics of the keys found in ``lookup``, in key order."""
-    return F.array_compact(F.transform(keys, lambda k: lookup.get(k)))
-
-
-def _first_hit(keys: Column, lookup: Column) -> Column:
-    return F.get(_hits(keys, lookup), 0)
-
-
-def first_only(hits: Column) -> Column:
-    """A 0- or 1-element array: exploding it keeps matched units only.
-
-    Exploding instead of filtering on the topic keeps Catalyst from copying
-    the topic expression into a pushed-down filter.
-    """
-    return F.slice(hits, 1, 1)
-
-
-def strict_hits_of_cleaned(cleaned: Column, dictionary: TopicDictionary) -> Column:
-    lowered = F.transform(split_tokens(cleaned), lambda t: F.lower(t))
-    return _hits(lowered, dictionary.strict_lookup())
-
-
-def normalized_hits_of_tags(hashtags: Column, dictionary: TopicDictionary) -> Column:
-    return _hits(hashtags, dictionary.normalized_lookup())
-
-
-def strict_topic_of_cleaned(cleaned: Column, dictionary: TopicDictionary) -> Column:
-    """Strict topic of an already cleaned line."""
-    return F.get(strict_hits_of_cleaned(cleaned, dictionary), 0)
-
-
-def strict_topic(line, dictionary: TopicDictionary) -> Column:
-    """Topic of the leftmost dictionary token of a line, matching as written."""
-    line = F.col(line) if isinstance(line, str) else line
-    return strict_topic_of_cleaned(clean_text(line), dictionary)
-
-
-def normalized_topic_of_tags(hashtags: Column, dictionary: TopicDictionary) -> Column:
-    return _first_hit(hashtags, dictionary.normalized_lookup())
-
-
-def normalized_topic(text, dictionary: TopicDictionary) -> Column:
-    """Topic of the first hashtag of a post equal to a lower-cased dictionary tag."""
-    text = F.col(text) if isinstance(text, str) else text
-    return normalized_topic_of_tags(extract_hashtags(text), dictionary)
-
-
-def topics_mentioned(hashtags: Column, dictionary: TopicDictionary) -> Column:
-    """Distinct topics whose lower-cased tags occur among ``hashtags``.
-
-    A tag listed under two topics adds both.
-    """
-    listed = dictionary.normalized_all_lookup()
-    lists = F.transform(hashtags, listed.get)
-    return F.array_sort(F.array_distinct(F.flatten(F.array_compact(lists))))
+def topics_mentioned(posts: DataFrame, dictionary: TopicDictionary, keep: list) -> DataFrame:
+    """``keep`` and ``topics``: all topics whose tags a post holds, sorted. A tag of two topics adds both."""
+    found = matched(posts, keep, tokens(extract_hashtags("text"), TAGS), dictionary.all_tags())
+    return found.withColumn("topics", F.array_sort(F.array_distinct(topics_found()))).drop("found")
 
 
 def strict_live(tag) -> Column:

@@ -1,8 +1,8 @@
 """Scored units: a line (strict mode) or a whole post (normalized mode)
-with its topic, lexicon score and polarity.
+with its topic, sentiment score and polarity.
 
-Cleaning is projected once, in its own step, so the topic and the score
-both read the cleaned column instead of cleaning the text twice.
+Topic and score come from one join of the unit's tokens with the dictionary
+and the lexicon (``matching``).
 """
 
 from __future__ import annotations
@@ -10,17 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines
-from tagpulse.operators import lookup_joins
-from tagpulse.operators.lookups import Lexicon, TopicDictionary
-from tagpulse.operators.sentiment import lexicon_score_of_cleaned, polarity
-from tagpulse.operators.topics import (
-    first_only,
-    normalized_hits_of_tags,
-    normalized_topic_of_tags,
-    strict_hits_of_cleaned,
-    strict_topic_of_cleaned,
-)
+from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines, split_tokens, word_tokens
+from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
+from tagpulse.operators.matching import TAGS, WORDS, matched, tokens, topics_found, words_found
+from tagpulse.operators.sentiment import compound_score, emphasis, polarity, shouted, word_sum
 
 
 def posts_to_lines(posts: DataFrame, keep: list = (), text: str = "text") -> DataFrame:
@@ -30,65 +23,63 @@ def posts_to_lines(posts: DataFrame, keep: list = (), text: str = "text") -> Dat
     )
 
 
+def found_units(
+    units: DataFrame, text: str, keep: list, dictionary: TopicDictionary | None, lexicon: Lexicon | None, modifiers: Modifiers | None = None, strict: bool = False
+) -> DataFrame:
+    """``keep``, ``_null`` (whether the text is), ``_emphasis`` and ``found`` of every unit."""
+    cleaned = units.withColumn("_cleaned", clean_text(text))
+    keys, lookup = [], None
+    if dictionary is not None:
+        keys.append(tokens(split_tokens("_cleaned") if strict else extract_hashtags(text), TAGS))
+        lookup = dictionary.tags(strict)
+    if lexicon is not None:
+        keys.append(tokens(word_tokens("_cleaned"), WORDS, shouted("_cleaned") if modifiers else None))
+        words = lexicon.words(modifiers)
+        lookup = words if lookup is None else lookup.unionByName(words)
+    marks = emphasis(text) if modifiers else F.lit(0.0)
+    return matched(cleaned, [*keep, F.col(text).isNull().alias("_null"), marks.alias("_emphasis")], F.concat(*keys), lookup)
+
+
+def _scored(
+    units: DataFrame, text: str, keep: list, dictionary: TopicDictionary | None, lexicon: Lexicon | None, modifiers: Modifiers | None, strict: bool, matched_only: bool
+) -> DataFrame:
+    found = found_units(units, text, list(keep), dictionary, lexicon, modifiers, strict)
+    out = [c for c in found.columns if c not in ("_null", "_emphasis", "found")]
+    if dictionary is not None:
+        found = found.withColumn("topic", F.get(topics_found(), 0))
+        out.append("topic")
+        if matched_only:
+            found = found.where(F.col("topic").isNotNull())
+    if lexicon is not None:
+        found = found.withColumn("_words", words_found())
+        score = compound_score("_words", F.col("_emphasis")) if modifiers else word_sum("_words")
+        found = found.withColumn("score", F.when(~F.col("_null"), score)).withColumn("polarity", polarity("score"))
+        out += ["score", "polarity"]
+    return found.select(*out)
+
+
 def strict_units(
-    lines: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon | None, keep: list = (), line: str = "line", matched_only: bool = False
+    lines: DataFrame, dictionary: TopicDictionary | None, lexicon: Lexicon | None, keep: list = (), line: str = "line", matched_only: bool = False
 ) -> DataFrame:
     """Lines with their strict topic and, given a lexicon, score and polarity.
 
-    With ``matched_only`` lines without a topic are dropped. Lookups too
-    large to inline are joined instead (``lookup_joins``).
+    With ``matched_only`` lines without a topic are dropped.
     """
-    if not dictionary.literal or (lexicon is not None and not lexicon.literal):
-        return _units_by_join(lines.select(*keep, F.col(line).alias("_text")), dictionary, lexicon, True, matched_only)
-    cleaned = lines.select(*keep, clean_text(line).alias("_cleaned"))
-    if matched_only:
-        topic = F.explode(first_only(strict_hits_of_cleaned(F.col("_cleaned"), dictionary)))
-    else:
-        topic = strict_topic_of_cleaned(F.col("_cleaned"), dictionary)
-    cleaned = cleaned.select(*cleaned.columns, topic.alias("topic"))
-    cols = [*[c for c in cleaned.columns if c not in ("_cleaned", "topic")], "topic"]
-    if lexicon is not None:
-        cols.append(lexicon_score_of_cleaned(F.col("_cleaned"), lexicon).alias("score"))
-    out = cleaned.select(*cols)
-    if lexicon is not None:
-        out = out.withColumn("polarity", polarity("score"))
-    return out
+    return _scored(lines, line, keep, dictionary, lexicon, None, True, matched_only)
 
 
 def normalized_units(
-    posts: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon | None, keep: list = (), text: str = "text", matched_only: bool = False
+    posts: DataFrame,
+    dictionary: TopicDictionary | None,
+    lexicon: Lexicon | None,
+    keep: list = (),
+    text: str = "text",
+    matched_only: bool = False,
+    modifiers: Modifiers | None = None,
 ) -> DataFrame:
     """Whole posts with their normalized topic and, given a lexicon, score and polarity.
 
-    With ``matched_only`` posts without a topic are dropped. Lookups too
-    large to inline are joined instead (``lookup_joins``).
+    With ``matched_only`` posts without a topic are dropped. With ``modifiers``
+    the score is the rule-based compound score, else the sum of valences.
     """
-    if not dictionary.literal or (lexicon is not None and not lexicon.literal):
-        return _units_by_join(posts.select(*keep, F.col(text).alias("_text")), dictionary, lexicon, False, matched_only)
-    if matched_only:
-        topic = F.explode(first_only(normalized_hits_of_tags(extract_hashtags(text), dictionary)))
-    else:
-        topic = normalized_topic_of_tags(extract_hashtags(text), dictionary)
-    staged = posts.select(*keep, F.col(text).alias("_text"), topic.alias("topic"))
-    cols = [*[c for c in staged.columns if c not in ("_text", "topic")], "topic"]
-    if lexicon is not None:
-        cols.append(lexicon_score_of_cleaned(clean_text("_text"), lexicon).alias("score"))
-    out = staged.select(*cols)
-    if lexicon is not None:
-        out = out.withColumn("polarity", polarity("score"))
-    return out
-
-
-def _units_by_join(units: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon | None, strict: bool, matched_only: bool) -> DataFrame:
-    """Units scored through joins with the lookup tables, keyed by text."""
-    keep = [c for c in units.columns if c != "_text"]
-    topics = lookup_joins.topics_by_text(units, "_text", dictionary.table, strict)
-    out = units.join(topics, "_text", "inner" if matched_only else "left")
-    if lexicon is not None:
-        scores = lookup_joins.scores_by_text(units, "_text", lexicon.table)
-        out = out.join(scores, "_text", "left").withColumn(
-            "score", F.when(F.col("_text").isNotNull(), F.coalesce("score", F.lit(0.0)))
-        )
-        out = out.withColumn("polarity", polarity("score"))
-        return out.select(*keep, "topic", "score", "polarity")
-    return out.select(*keep, "topic")
+    return _scored(posts, text, keep, dictionary, lexicon, modifiers, False, matched_only)

@@ -62,8 +62,8 @@ def sampled_posts_per_topic(spark: SparkSession, data_dir: str, k: int = 100, se
     """
     d = inputs.dictionary(spark, data_dir)
     p = inputs.posts(spark, data_dir, ["post_id", "text"])
-    topical = normalized_units(p, d, None, keep=["post_id", "text"], matched_only=True)
+    topical = normalized_units(p, d, None, keep=["post_id"], matched_only=True)
     keyed = topical.withColumn("_priority", F.xxhash64(F.lit(seed), "post_id"))
     w = Window.partitionBy("topic").orderBy("_priority", "post_id")
-    chosen = keyed.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
-    return chosen.groupBy("topic", "post_id").agg(F.first("text", ignorenulls=True).alias("text"))
+    chosen = keyed.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k).select("topic", "post_id").distinct()
+    return chosen.join(p, "post_id").groupBy("topic", "post_id").agg(F.first("text", ignorenulls=True).alias("text"))

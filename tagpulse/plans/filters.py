@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.text import extract_hashtags
 from tagpulse.operators import filters
 from tagpulse.plans import inputs
+from tagpulse.sources.tables import read_table
 
 POST_COLUMNS = ["post_id", "created_at", "received_at", "author_id", "lang", "text", "lon", "lat"]
 
@@ -36,7 +37,7 @@ def track_filter(spark: SparkSession, data_dir: str, sub_id: int = inputs.TRACKI
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (subscription, passing stored row) pair in one pass over the posts."""
     return filters.passing_subscriptions(
-        inputs.posts(spark, data_dir, ["post_id", "received_at", "lang", "lon", "lat", "text"]), inputs.subscriptions(spark, data_dir)
+        inputs.posts(spark, data_dir, ["post_id", "received_at", "lang", "lon", "lat", "text"]), read_table(spark, data_dir, "subscriptions")
     )
 
 
@@ -63,6 +64,5 @@ def tracked_hashtag_popularity(spark: SparkSession, data_dir: str, sub_id: int =
 
 def substring_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row flagged when its lower-cased text holds a dictionary tag."""
-    d = inputs.dictionary(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
-    return p.select("post_id", "received_at", filters.substring_flag(F.col("text"), d).alias("flagged"))
+    posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
+    return filters.substring_flags(posts, read_table(spark, data_dir, "topic_tags"), ["post_id", "received_at"])

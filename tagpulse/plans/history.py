@@ -22,8 +22,8 @@ def relay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.cumulative_all_topics(units, d.topics)
 
 
-def write_relay_history(spark: SparkSession, data_dir: str, target: str) -> hist.HistoryTable:
-    table = hist.HistoryTable(spark, target)
+def write_relay_history(spark: SparkSession, data_dir: str, target: str, daily: bool = False) -> hist.HistoryTable:
+    table = hist.HistoryTable(spark, target, daily)
     table.write(relay_history(spark, data_dir))
     return table
 
@@ -36,13 +36,13 @@ def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored interval's rows: the readers' current view."""
-    table = write_relay_history(spark, data_dir, new_work_dir(spark, "latest_snapshot"))
+    table = write_relay_history(spark, data_dir, new_work_dir(spark, "latest_snapshot"), daily=True)
     return table.latest()
 
 
 def offline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history as one chart-ready row per interval, one column per topic."""
-    table = write_relay_history(spark, data_dir, new_work_dir(spark, "offline_report"))
+    table = write_relay_history(spark, data_dir, new_work_dir(spark, "offline_report"), daily=True)
     return hist.pivot_report(table.read(), inputs.dictionary(spark, data_dir).topics)
 
 

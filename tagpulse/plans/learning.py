@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import learning
-from tagpulse.operators.topics import normalized_topic
 from tagpulse.plans import inputs
 
 # Posts whose post_id falls in this residue class are held out of training
@@ -22,14 +21,12 @@ def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted topic of every post, learned from the posts the dictionary labels."""
-    d = inputs.dictionary(spark, data_dir)
-    posts = distinct_posts(spark, data_dir).select(
-        "post_id", normalized_topic("text", d).alias("labelled_topic"), learning.topic_features(F.col("text"), d).alias("features_text")
-    )
-    posts = posts.persist()
+    dictionary = inputs.dictionary(spark, data_dir)
+    posts = learning.labelled_features(distinct_posts(spark, data_dir), dictionary).persist()
     train = posts.where(F.col("labelled_topic").isNotNull() & (F.pmod("post_id", F.lit(HOLDOUT_MODULUS)) != 0))
-    model = learning.train_topic_classifier(train)
-    predicted = learning.predict_topics(model, posts)
+    if train.isEmpty():  # nothing to learn from: the first topic of the dictionary
+        return posts.select("post_id", "labelled_topic", F.lit(next(iter(dictionary.topics), None)).cast("string").alias("predicted_topic"))
+    predicted = learning.predict_topics(learning.train_topic_classifier(train), posts)
     return predicted.select("post_id", "labelled_topic", "predicted_topic")
 
 

@@ -15,7 +15,9 @@ from tagpulse.operators import posts_table
 from tagpulse.operators.lateness import late_rows
 from tagpulse.operators.units import posts_to_lines
 from tagpulse.plans import inputs
-from tagpulse.session import new_work_dir
+from tagpulse.session import ensure_json_duplicates_last_wins, new_work_dir
+from tagpulse.sources import feed
+from tagpulse.sources.live_table import LiveTable
 
 
 def line_framing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,25 @@ def posts_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = posts_table.PostStore(spark, new_work_dir(spark, "posts_dedup_upsert"))
     store.merge(inputs.posts(spark, data_dir))
     return store.posts()
+
+
+def purge_deleted_posts(posts: LiveTable, notices: DataFrame) -> DataFrame:
+    """Remove the posts named by ``notices`` from a stored table; return what was removed for each.
+
+    Only folders that hold such a post are rewritten. Repeating it changes nothing.
+    """
+    removed = posts.read().select("post_id").join(notices.select("post_id"), "post_id", "left_semi").groupBy("post_id").agg(F.count(F.lit(1)).alias("removed_rows"))
+    receipt = notices.join(removed, "post_id", "left").select("post_id", "noticed_at", F.coalesce("removed_rows", F.lit(0)).alias("removed_rows"))
+    target = new_work_dir(posts.spark, "purge_receipts")
+    receipt.write.parquet(target)  # counted before the rows go
+    posts.delete(notices, "post_id")
+    return posts.spark.read.schema(receipt.schema).parquet(target)
+
+
+def deleted_posts_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honour the feed's deletion notices in a table of the stored posts; return the receipt."""
+    ensure_json_duplicates_last_wins(spark)
+    posts = inputs.posts(spark, data_dir)
+    table = LiveTable(spark, new_work_dir(spark, "posts"), posts.schema, "day")
+    table.write(posts.select("*", posts_table.posting_day()).hint("rebalance", "day"))
+    return purge_deleted_posts(table, feed.deletion_notices(inputs.raw_feed(spark, data_dir, ["received_at", "value"])))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators import aggregates
-from tagpulse.functions.text import extract_hashtags
-from tagpulse.operators.sentiment import polarity, with_rule_based_score
-from tagpulse.operators.topics import first_only, normalized_hits_of_tags
 from tagpulse.operators.units import normalized_units, posts_to_lines, strict_units
 from tagpulse.plans import inputs
 
@@ -109,17 +106,16 @@ def topic_sentiment_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.topic_sentiment(units, keys=("cell_lon", "cell_lat"))
 
 
+def rule_based_units(spark: SparkSession, posts: DataFrame, data_dir: str, keep: list = ()) -> DataFrame:
+    """Posts with a normalized topic and the sign of their rule-based compound score."""
+    lookups = inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir)
+    return normalized_units(posts, *lookups, keep=keep, matched_only=True, modifiers=inputs.modifiers(spark, data_dir))
+
+
 def topic_sentiment_rule_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-topic mean sign of the rule-based (VADER-style) compound score.
 
     Units and topics as in normalized mode, repeats included; the polarity is
     the sign of the compound score, with no neutral band.
     """
-    d = inputs.dictionary(spark, data_dir)
-    lex = inputs.lexicon(spark, data_dir)
-    mods = inputs.modifiers(spark, data_dir)
-    posts = inputs.posts(spark, data_dir, ["text"])
-    staged = posts.select("text", F.explode(first_only(normalized_hits_of_tags(extract_hashtags("text"), d))).alias("topic"))
-    scored = with_rule_based_score(staged, "text", lex, mods)
-    units = scored.select("topic", polarity("compound").alias("polarity"))
-    return aggregates.topic_sentiment(units)
+    return aggregates.topic_sentiment(rule_based_units(spark, inputs.posts(spark, data_dir, ["text"]), data_dir))

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tagpulse.functions.text import clean_text, extract_hashtags, split_tokens
 from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators import aggregates
+from tagpulse.operators.matching import topics_found, words_found
 from tagpulse.operators.pairs import unordered_pairs
-from tagpulse.operators.sentiment import lexicon_score as score_expr
-from tagpulse.operators.sentiment import polarity, with_rule_based_score
-from tagpulse.operators.topics import normalized_topic, strict_live, strict_topic, topics_mentioned
-from tagpulse.operators.units import normalized_units, posts_to_lines
+from tagpulse.operators.topics import strict_live, topics_mentioned
+from tagpulse.operators.units import found_units, normalized_units, posts_to_lines, strict_units
 from tagpulse.plans import inputs
 from tagpulse.sources.tables import read_table
 
@@ -28,23 +27,12 @@ def topic_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_entry_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dictionary entry: lines it matches in strict mode and stored rows in normalized mode."""
-    d = inputs.dictionary(spark, data_dir)
     tags = read_table(spark, data_dir, "topic_tags").select("topic", "tag").distinct()
     posts = inputs.posts(spark, data_dir, ["text"])
-
-    strict_keys = F.lit(d.strict_tags())
-    lines = posts_to_lines(posts)
-    line_tags = lines.select(
-        F.explode(
-            F.array_distinct(F.filter(F.transform(split_tokens(clean_text("line")), lambda t: F.lower(t)), lambda t: F.array_contains(strict_keys, t)))
-        ).alias("tag")
-    )
-    strict_counts = line_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("strict_lines"))
-
-    normal_keys = F.lit(d.normalized_tags())
-    post_tags = posts.select(
-        F.explode(F.array_distinct(F.filter(extract_hashtags("text"), lambda h: F.array_contains(normal_keys, h)))).alias("tag_lower")
-    )
+    # Counted per token first, so that the join meets each token once.
+    line_tokens = posts_to_lines(posts).select(F.explode(F.array_distinct(F.transform(split_tokens(clean_text("line")), lambda t: F.lower(t)))).alias("tag"))
+    strict_counts = line_tokens.groupBy("tag").agg(F.count(F.lit(1)).alias("strict_lines"))
+    post_tags = posts.select(F.explode(F.array_distinct(extract_hashtags("text"))).alias("tag_lower"))
     normal_counts = post_tags.groupBy("tag_lower").agg(F.count(F.lit(1)).alias("normalized_posts"))
 
     out = tags.withColumn("tag_lower", F.lower("tag")).join(strict_counts, "tag", "left").join(normal_counts, "tag_lower", "left")
@@ -58,39 +46,34 @@ def dictionary_entry_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_assign_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each relay line's strict topic (null when none matches)."""
-    d = inputs.dictionary(spark, data_dir)
-    return inputs.relay_lines(spark, data_dir, ["line_seq", "line"]).select("line_seq", strict_topic("line", d).alias("topic"))
+    lines = inputs.relay_lines(spark, data_dir, ["line_seq", "line"])
+    return strict_units(lines, inputs.dictionary(spark, data_dir), None, keep=["line_seq"])
 
 
 def topic_assign_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row's normalized topic (null when none matches)."""
-    d = inputs.dictionary(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
-    return p.select("post_id", "received_at", normalized_topic("text", d).alias("topic"))
+    posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
+    return normalized_units(posts, inputs.dictionary(spark, data_dir), None, keep=["post_id", "received_at"])
 
 
 def lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score and polarity of every stored row."""
-    lex = inputs.lexicon(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
-    scored = p.select("post_id", "received_at", score_expr("text", lex).alias("score"))
-    return scored.withColumn("polarity", polarity("score"))
+    posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
+    return normalized_units(posts, None, inputs.lexicon(spark, data_dir), keep=["post_id", "received_at"])
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """VADER-style compound score of every stored row, with its sign."""
-    lex = inputs.lexicon(spark, data_dir)
-    mods = inputs.modifiers(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
-    scored = with_rule_based_score(p, "text", lex, mods).drop("text")
-    return scored.withColumn("polarity", polarity("compound"))
+    posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "text"])
+    scored = normalized_units(posts, None, inputs.lexicon(spark, data_dir), keep=["post_id", "received_at"], modifiers=inputs.modifiers(spark, data_dir))
+    return scored.withColumnRenamed("score", "compound")
 
 
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean polarity of the stored rows mentioning each hashtag (once per row)."""
-    lex = inputs.lexicon(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["text"])
-    scored = p.select(F.array_distinct(extract_hashtags("text")).alias("tags"), polarity(score_expr("text", lex)).alias("polarity"))
+    posts = inputs.posts(spark, data_dir, ["text"])
+    tags = F.array_distinct(extract_hashtags("text"))
+    scored = normalized_units(posts.where(F.size(tags) > 0), None, inputs.lexicon(spark, data_dir), keep=[tags.alias("tags")])
     per_tag = scored.select(F.explode("tags").alias("hashtag"), "polarity")
     agg = per_tag.groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"), F.sum("polarity").cast("long").alias("sentiment_sum"))
     return aggregates.with_average(agg, "sentiment_sum", "posts").select("hashtag", "posts", "sentiment_sum", "average_sentiment")
@@ -98,25 +81,37 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's share of all stored rows per UTC day of posting."""
-    d = inputs.dictionary(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["created_at", "text"])
-    counts = p.groupBy(utc_day("created_at").alias("day"), normalized_topic("text", d).alias("topic")).agg(
-        F.count(F.lit(1)).alias("posts")
-    )
+    posts = inputs.posts(spark, data_dir, ["created_at", "text"])
+    units = normalized_units(posts, inputs.dictionary(spark, data_dir), None, keep=[utc_day("created_at").alias("day")])
+    counts = units.groupBy("day", "topic").agg(F.count(F.lit(1)).alias("posts"))
     day_total = F.sum("posts").over(Window.partitionBy("day"))
     return counts.select("day", "topic", "posts", (F.col("posts") / day_total).alias("share")).where(F.col("topic").isNotNull())
 
 
 def topic_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts mentioning dictionary tags of two topics at once, per topic pair."""
-    d = inputs.dictionary(spark, data_dir)
-    p = inputs.posts(spark, data_dir, ["post_id", "text"])
-    pairs = p.select("post_id", F.explode(unordered_pairs(topics_mentioned(extract_hashtags("text"), d), "topic_a", "topic_b")).alias("pr"))
+    mentioned = topics_mentioned(inputs.posts(spark, data_dir, ["post_id", "text"]), inputs.dictionary(spark, data_dir), ["post_id"])
+    pairs = mentioned.select("post_id", F.explode(unordered_pairs(F.col("topics"), "topic_a", "topic_b")).alias("pr"))
     return pairs.groupBy(F.col("pr.topic_a").alias("topic_a"), F.col("pr.topic_b").alias("topic_b")).agg(
         F.count_distinct("post_id").alias("posts")
     )
 
 
+def topic_sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lexicon words push each topic's sentiment up or down, and by how much.
+
+    Per topic, the contributions add up to the sum of its posts' lexicon scores.
+    """
+    posts = inputs.posts(spark, data_dir, ["post_id", "text"])
+    found = found_units(posts, "text", ["post_id"], inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir))
+    words = found.select("post_id", F.get(topics_found(), 0).alias("topic"), F.explode(words_found()).alias("w")).where(F.col("topic").isNotNull())
+    # Per post first: a post delivered often, or a word in every post, is one partial row per task.
+    per_post = words.groupBy("topic", "w.word", "post_id").agg(F.count(F.lit(1)).alias("n"), F.sum("w.valence").alias("total"))
+    return per_post.groupBy("topic", "word").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("posts"), F.sum("total").alias("contribution")
+    )
+
+
 def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative per-topic result after every UTC arrival day, quiet topics carried forward."""
     d = inputs.dictionary(spark, data_dir)

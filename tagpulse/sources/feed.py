@@ -34,13 +34,15 @@ def accepted_texts(raw: DataFrame, keep: list = ("raw_id", "received_at"), value
 
 def typed_posts(raw: DataFrame, value: str = "value") -> DataFrame:
     """Every message with its reason and typed fields (null where absent or mistyped)."""
+    return message_fields(with_reason(raw, value), ["raw_id", "received_at", value, "reason"])
+
+
+def message_fields(messages: DataFrame, keep: list) -> DataFrame:
+    """``keep`` and the typed fields of parsed messages (column ``_v``)."""
     v = F.col("_v")
     text = feedjson.string_member(v, "$.text")
-    return with_reason(raw, value).select(
-        "raw_id",
-        "received_at",
-        value,
-        "reason",
+    return messages.select(
+        *keep,
         feedjson.integer_member(v, "$.id").alias("post_id"),
         feedjson.feed_timestamp(feedjson.string_member(v, "$.created_at")).alias("created_at"),
         feedjson.integer_member(v, "$.user.id").alias("author_id"),
@@ -66,6 +68,16 @@ def reject_counts(raw: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def deletion_notices(raw: DataFrame) -> DataFrame:
+    """post_id and ``noticed_at`` (the earliest arrival) of every post that the feed asks to delete.
+
+    A notice counts if its ``delete.status.id`` is an integer; all other messages delete nothing.
+    """
+    notices = with_reason(raw.select("received_at", "value")).where(F.col("reason") == "notice")
+    ids = notices.select(feedjson.integer_member(F.col("_v"), "$.delete.status.id").alias("post_id"), "received_at")
+    return ids.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(F.min("received_at").alias("noticed_at"))
+
+
 def observe_rejects(df: DataFrame, name: str = "feed_rejects") -> tuple[DataFrame, Observation]:
     """Count accepted and rejected messages as the job runs, without stopping it."""
     obs = Observation(name)

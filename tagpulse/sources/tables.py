@@ -51,17 +51,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share out a scan that would run as one task: a small table, or one whose
-    file has a single row group.
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or folder, asked of the path's own file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, columns: list | None = None, where=None) -> DataFrame:
+    """Batch read of ``columns``, shared out over all cores if the table is smaller than one split.
 
-    At most one split of input is moved. Scans of two splits or more stay as
-    they are, so no large table is shuffled before its filters; cut its files
-    or set ``spark.sql.files.maxPartitionBytes`` to get more tasks.
+    Such a table would run as one task or a few. Larger tables are never
+    shuffled; cut their files or set ``spark.sql.files.maxPartitionBytes`` to
+    get more tasks.
     """
-    if df.rdd.getNumPartitions() != 1:
+    df = read_table(spark, data_dir, name)
+    df = df if where is None else df.where(where)
+    df = df.select(*columns) if columns else df
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if stored_bytes(spark, table_path(data_dir, name)) >= split:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Streaming jobs. Each builder turns a streaming DataFrame into the job's
-result stream with the same column transforms the batch jobs use; ``start``
-runs it through a ``foreachBatch`` sink with a checkpoint.
-
-State stays bounded: running topic totals keep one row per dictionary topic,
-tracked-hashtag counts one row per tracked tag, and event-time windows one
-row per (hour, topic). Restarting with the same checkpoint location resumes
-both source progress and state; a new location starts from zero.
+"""Streaming jobs. Every micro-batch runs through the same functions as a
+stored table, with lookup tables of any size; the sinks turn the totals of
+batches into totals since start.
+
+Restarting with the same checkpoint location and result table resumes where
+the job stopped; new locations start from zero.
 """
 
 from __future__ import annotations
@@ -22,7 +20,9 @@ from tagpulse.functions.text import extract_hashtags
 from tagpulse.functions.timeutil import MICROS_PER_HOUR, floor_time
 from tagpulse.operators.aggregates import with_average
 from tagpulse.operators.lookups import Lexicon, Subscription, TopicDictionary
+from tagpulse.operators.ranking import top_k
 from tagpulse.operators.units import normalized_units, strict_units
+from tagpulse.streaming.sinks import ResultTableSink, TotalsLogSink, summed
 
 log = logging.getLogger(__name__)
 
@@ -32,38 +32,52 @@ LIVE_TRIGGER = {"processingTime": "2 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
 
 
-def _totals(units: DataFrame, keys: list) -> DataFrame:
-    agg = units.groupBy(*keys).agg(F.sum("polarity").cast("long").alias("sentiment_sum"), F.count(F.lit(1)).alias("post_count"))
-    return with_average(agg)
+def polarity_totals(units: DataFrame, keys: list) -> DataFrame:
+    return units.groupBy(*keys).agg(F.sum("polarity").cast("long").alias("sentiment_sum"), F.count(F.lit(1)).alias("post_count"))
+
+
+def all_totals(totals: DataFrame) -> DataFrame:
+    """One row with the sum of every column."""
+    return totals.agg(*[F.sum(c).alias(c) for c in totals.columns])
+
+
+def _since_start(before: DataFrame, added: DataFrame) -> DataFrame:
+    both = before.drop("average_sentiment").unionByName(added.drop("average_sentiment"))
+    return with_average(summed(both, ["topic"]))
+
+
+def line_topic_table(path: str, dictionary: TopicDictionary, lexicon: Lexicon, line: str = "line") -> ResultTableSink:
+    """Per-topic totals since start of a stream of lines, strict matching."""
+
+    def totals(lines: DataFrame) -> DataFrame:
+        return with_average(polarity_totals(strict_units(lines, dictionary, lexicon, line=line, matched_only=True), ["topic"]))
+
+    return ResultTableSink(path, totals, _since_start)
 
 
-def line_topic_sentiment(lines: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon, line: str = "line") -> DataFrame:
-    """Running per-topic totals of a line stream, strict matching."""
-    units = strict_units(lines.select(line), dictionary, lexicon, line=line, matched_only=True)
-    return _totals(units, ["topic"])
+def post_topic_table(path: str, dictionary: TopicDictionary, lexicon: Lexicon) -> ResultTableSink:
+    """Per-topic totals since start of a stream of posts, normalized matching."""
 
+    def totals(posts: DataFrame) -> DataFrame:
+        return with_average(polarity_totals(normalized_units(posts, dictionary, lexicon, matched_only=True), ["topic"]))
 
-def post_topic_sentiment(posts: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon, text: str = "text") -> DataFrame:
-    """Running per-topic totals of a post stream, normalized matching."""
-    units = normalized_units(posts.select(text), dictionary, lexicon, text=text, matched_only=True)
-    return _totals(units, ["topic"])
+    return ResultTableSink(path, totals, _since_start)
 
 
-def raw_feed_topic_sentiment(raw: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon) -> DataFrame:
-    """Running per-topic totals of raw feed messages, normalized matching.
+def accepted_messages(raw: DataFrame) -> DataFrame:
+    """``_v``, the parsed message, of every accepted raw message.
 
     Rejected messages are counted per batch as the observed metric
     ``feed_rejects`` (in each batch's progress report) and skipped.
     """
-    staged = feedjson.with_variant(raw.select("value"))
+    staged = feedjson.with_variant(raw)
     staged = staged.withColumn("reason", feedjson.reject_reason("value", F.col("_v")))
     staged = staged.observe(
         "feed_rejects",
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    texts = staged.where(F.col("reason").isNull()).select(feedjson.string_member(F.col("_v"), "$.text").alias("text"))
-    return post_topic_sentiment(texts, dictionary, lexicon)
+    return staged.where(F.col("reason").isNull()).drop("reason", "value")
 
 
 def tracked_hashtag_counts(posts: DataFrame, subscription: Subscription) -> DataFrame:
@@ -86,28 +100,39 @@ def all_hashtag_counts(posts: DataFrame) -> DataFrame:
     )
 
 
-def hourly_topic_sentiment(posts: DataFrame, dictionary: TopicDictionary, lexicon: Lexicon) -> DataFrame:
+def leaderboard(path: str, k: int) -> ResultTableSink:
+    """The k most mentioned hashtags, from the changed counts of each batch.
+
+    Counts only rise, so the new leaders are among the old ones and the tags
+    that changed; no batch ranks all hashtags.
+    """
+
+    def lead(before: DataFrame, changed: DataFrame) -> DataFrame:
+        both = before.unionByName(changed).groupBy("hashtag").agg(F.max("mentions").alias("mentions"))
+        return top_k(both, k)
+
+    return ResultTableSink(path, lambda changed: top_k(changed, k), lead)
+
+
+def hourly_topic_table(path: str, dictionary: TopicDictionary, lexicon: Lexicon) -> TotalsLogSink:
     """Per-topic totals in whole UTC hours of posting time.
 
-    No watermark: a post arriving any time later still updates its hour, so
-    nothing is dropped. State holds one row per (hour, topic) - bounded by
-    the time span and the dictionary, not by the number of posts.
+    A post arriving any time later still updates its hour, so nothing is
+    dropped.
     """
-    units = normalized_units(
-        posts.select("created_at", "text"),
-        dictionary,
-        lexicon,
-        keep=[floor_time("created_at", MICROS_PER_HOUR).alias("window_start")],
-        matched_only=True,
-    )
-    return _totals(units, ["window_start", "topic"])
+    hour = floor_time("created_at", MICROS_PER_HOUR).alias("window_start")
+
+    def totals(posts: DataFrame) -> DataFrame:
+        return polarity_totals(normalized_units(posts, dictionary, lexicon, keep=[hour], matched_only=True), ["window_start", "topic"])
+
+    return TotalsLogSink(path, totals, ["window_start", "topic"])
 
 
 def start(
     result: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
-    output_mode: str = "complete",
+    output_mode: str = "append",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -123,7 +148,7 @@ def run_available(
     result: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
-    output_mode: str = "complete",
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Process everything available now, then stop; rerun to resume."""
     query = start(result, handler, checkpoint, output_mode, CATCH_UP_TRIGGER)

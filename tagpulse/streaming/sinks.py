@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tagpulse.functions.timeutil import utc_day
 from tagpulse.operators.posts_table import earliest_non_null
@@ -25,69 +25,64 @@ from tagpulse.sources.tables import path_exists
 log = logging.getLogger(__name__)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """Stored batches; with the schema of a batch written in this run, none of them needs to hold a row."""
-    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
-    return reader.parquet(path)
-
-
 class ResultTableSink:
-    """Stores the complete result of each batch under ``batch_id=<n>``.
+    """Stores one result per batch, in the folder ``batch_id=<n>``.
 
-    For complete-mode aggregates (state bounded by the dictionary or a
-    tracked list). ``latest`` reads the newest batch.
+    ``transform`` computes what to store from the batch's rows. With ``carry``
+    the stored result is ``carry(result of the batch before, new rows)``: totals
+    since start, however long ago that was, for the price of one small table.
+    Every folder holds its schema, so results without a row can be read too.
     """
 
-    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        path: str,
+        transform: Callable[[DataFrame], DataFrame] | None = None,
+        carry: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ):
         self.path = path.rstrip("/")
         self.transform = transform
-        self.schema: StructType | None = None
+        self.carry = carry
 
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
+    def __call__(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's result and return it, read back."""
         out = self.transform(df) if self.transform else df
-        self.schema = out.schema
-        _write_batch(out, self.path, batch_id)
+        if self.carry and batch_id > 0:
+            out = self.carry(self._batch(df.sparkSession, batch_id - 1), out)
+        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        return self._batch(df.sparkSession, batch_id)
+
+    def _batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
 
     def batches(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.path, self.schema)
+        return spark.read.parquet(self.path)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        stored = _read_batches(spark, self.path, self.schema)
+        stored = self.batches(spark)
         newest = stored.agg(F.max("batch_id").alias("batch_id"))
         return stored.join(newest, "batch_id").drop("batch_id")
 
 
-class UpsertLogSink:
-    """Stores the changed rows of each update-mode batch under ``batch_id=<n>``.
+class TotalsLogSink(ResultTableSink):
+    """Stores each batch's own totals per key; totals since start are added up on read.
 
-    The current table is, per key, the row of the greatest batch id -
-    computed on read by an aggregate, so no batch rewrites old rows.
+    For results with many keys of which a batch changes a few, such as hours:
+    no batch rewrites old rows, and a late row corrects its key.
     """
 
-    def __init__(self, path: str, keys: list):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame], keys: list):
+        super().__init__(path, transform)
         self.keys = keys
-        self.schema: StructType | None = None
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        self.schema = df.schema
-        _write_batch(df, self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        stored = _read_batches(spark, self.path, self.schema)
-        values = [c for c in stored.columns if c not in self.keys and c != "batch_id"]
-        latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
+        return summed(self.batches(spark).drop("batch_id"), self.keys)
+
+
+def summed(totals: DataFrame, keys: list) -> DataFrame:
+    """One row per key with the sums of all other columns."""
+    values = [c for c in totals.columns if c not in keys]
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
 class FirstArrivalSink:
@@ -159,8 +154,8 @@ class TopicResultPublisher:
     """Per-batch handler of the running topic-sentiment job.
 
     Skips empty results; prints each non-empty result; sends it as one
-    aligned labels-and-values snapshot through ``transport``; stores it
-    through ``store`` (e.g. a ``ResultTableSink``). A failing publish stops
+    aligned labels-and-values snapshot through ``transport``. With a ``store``
+    (such as a ``ResultTableSink``) the result is what the store makes of the batch. A failing publish stops
     the query unless ``on_error="log"`` is chosen, in which case it is
     logged and the job carries on.
     """
@@ -168,7 +163,7 @@ class TopicResultPublisher:
     def __init__(
         self,
         transport: Callable[[list, list], None] | None = None,
-        store: Callable[[DataFrame, int], None] | None = None,
+        store: Callable[[DataFrame, int], DataFrame] | None = None,
         printer: Callable[[str], None] | None = print,
         on_error: str = "raise",
     ):
@@ -182,10 +177,8 @@ class TopicResultPublisher:
         self.failures = 0
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        result = df.persist()
+        result = (df if self.store is None else self.store(df, batch_id)).persist()
         try:
-            if self.store is not None:
-                self.store(result, batch_id)
             if result.isEmpty():
                 return
             if self.printer is not None:

@@ -89,3 +89,24 @@ def rule_score(text, lexicon, mods, caps=0.733, decay=(1.0, 0.95, 0.9), excl=0.2
     emphasis = bangs * excl + (min(q, 3) * quest if q > 1 else 0.0)
     total += ((total > 0) - (total < 0)) * emphasis
     return total / math.sqrt(total * total + alpha)
+
+
+def dictionaries(spark, data_dir):
+    """Topic by tag as written and by lower-cased tag, of the stored topic dictionary."""
+    strict, normalized = {}, {}
+    rows = spark.read.parquet(f"{data_dir}/topic_tags.parquet").collect()
+    for r in sorted(rows, key=lambda r: (r.priority, r.topic)):
+        strict.setdefault(r.tag, r.topic)
+        normalized.setdefault(r.tag.lower(), r.topic)
+    return strict, normalized
+
+
+def lexicon(spark, data_dir):
+    return {r.word: r.valence for r in spark.read.parquet(f"{data_dir}/lexicon.parquet").collect()}
+
+
+def modifiers(spark, data_dir):
+    kinds = {}
+    for r in spark.read.parquet(f"{data_dir}/valence_modifiers.parquet").collect():
+        kinds.setdefault(r.kind, {})[r.word] = r.weight
+    return kinds

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.feedjson import reject_reason
 from tagpulse.operators import graph, history as hist, learning, topics
-from tagpulse.operators.lookups import HashedLookup, Lexicon, Modifiers
-from tagpulse.plans import feed, graph as graph_jobs, history, streams
+from tagpulse.operators.lookups import Lexicon, Modifiers
+from tagpulse.plans import feed, graph as graph_jobs, history, learning as learning_jobs, posts, reports, streams, topics as topics_jobs
 from tagpulse.streaming import sinks
 
 
@@ -30,7 +30,8 @@ def no_match(spark, sf0001, tmp_path_factory):
     [
         streams.line_stream_topic_sentiment, streams.raw_feed_topic_sentiment, streams.stream_topic_sentiment,
         streams.stream_top_hashtags, streams.stream_hashtag_counts, streams.event_time_window_sentiment,
-        feed.raw_feed_ingest, history.result_history, history.latest_snapshot, history.offline_report, graph_jobs.tag_rank,
+        streams.live_hashtag_dashboard, streams.topic_sentiment_alarm, topics_jobs.topic_sentiment_drivers, posts.deleted_posts_purge,
+        reports.daily_trend_digest, reports.topic_head_to_head, feed.raw_feed_ingest, history.result_history, history.latest_snapshot, history.offline_report, graph_jobs.tag_rank,
     ],
     ids=lambda job: job.__name__,
 )
@@ -55,6 +56,9 @@ def test_exactly_one_json_value(spark):
         '{"text":"a"}{"text":"b"}': "not_json",
         '{"text":"a"} x}': "not_json",
         '{"text":"a"},{"text":"b"}': "not_json",
+        '{"text":"a"}],"x":[{}': "not_json",
+        '{"text":"a"}],"v":[1': "not_json",
+        '{"text":"a"}},{"x":{}': "not_json",
         "1 2": "not_json",
         "": "not_json",
         "[1]": "not_object",
@@ -65,12 +69,15 @@ def test_exactly_one_json_value(spark):
     assert {r["value"]: r["why"] for r in rows} == expected
 
 
-def test_lookups_hold_large_tables(spark):
-    words = spark.range(200_000).select(F.concat(F.lit("w"), "id").alias("word"), (F.col("id") / 4).alias("valence"))
-    lookup = Lexicon.from_table(words).lookup()
-    probes = spark.createDataFrame([("w0",), ("w199999",), ("w200000",), ("",), (None,)], "word string")
-    assert [r[0] for r in probes.select(lookup.get(F.col("word"))).collect()] == [0.0, 49999.75, None, None, None]
-    assert spark.range(1).select(HashedLookup({}).get(F.lit("a"))).first()[0] is None
+def test_without_labelled_posts_the_first_topic_is_predicted(spark, no_match):
+    rows = learning_jobs.topic_classifier(spark, no_match).collect()
+    assert {(r["labelled_topic"], r["predicted_topic"]) for r in rows} == {(None, "cycling")}
+
+
+def test_a_stopped_job_without_a_match_resumes(spark, no_match, tmp_path):
+    for _ in range(2):
+        store = streams.run_line_topic_sentiment(spark, no_match, str(tmp_path))
+        assert store.latest(spark).collect() == []
 
 
 def test_tag_with_a_space_is_never_live(spark):
@@ -80,12 +87,12 @@ def test_tag_with_a_space_is_never_live(spark):
 
 def test_a_word_may_be_booster_and_dampener(spark):
     table = spark.createDataFrame([("so", "booster", 0.3), ("so", "dampener", -0.3)], "word string, kind string, weight double")
-    assert spark.range(1).select(Modifiers.from_table(table).map("booster", "dampener")["so"]).first()[0] == -0.3
+    assert Modifiers(table).words().first().degree == -0.3
 
 
 def test_induced_words_lose_their_punctuation(spark):
     posts = spark.createDataFrame([("good wow!",), ("good, good wow",)], "text string")
-    lexicon = Lexicon({"good": 2.0})
+    lexicon = Lexicon(spark.createDataFrame([("good", 2.0)], "word string, valence double"))
     rows = learning.induce_valences(posts, lexicon, min_posts=2).collect()
     assert [(r["word"], r["posts"]) for r in rows] == [("wow", 2)]
 

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tagpulse.operators import history as hist
-from tagpulse.plans import history, topic_sentiment, topics
+from tagpulse.plans import history, streams, topic_sentiment, topics
 
 from .conftest import sortable
 
@@ -30,7 +30,7 @@ def test_history_is_monotone_and_even_seconds(spark, sf001):
 def test_replayed_write_leaves_table_unchanged(spark, sf001):
     path = tempfile.mkdtemp(prefix="history-")
     table = hist.HistoryTable(spark, path)
-    rows = history.relay_history(spark, sf001)
+    rows = history.relay_history(spark, sf001).where(F.dayofmonth("batch_start").between(14, 15))
     table.write(rows)
     before = sortable(table.read().collect())
     table.write(rows.where(F.dayofmonth("batch_start") == 15))

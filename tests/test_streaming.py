@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagpulse.operators import aggregates
@@ -171,12 +172,8 @@ def test_failing_publish_stops_unless_logging(spark):
 
 
 def test_failing_publish_fails_the_stream(spark, sf001):
-    from tagpulse.sources.tables import stream_table
-
-    result = jobs.line_topic_sentiment(stream_table(spark, sf001, "relay_lines"), inputs.dictionary(spark, sf001), inputs.lexicon(spark, sf001))
-    publisher = TopicResultPublisher(transport=Recorder(fail=True), printer=None)
-    with pytest.raises(Exception):
-        jobs.run_available(result, publisher, fresh_dir("ckpt-"))
+    with pytest.raises(StreamingQueryException):
+        streams.run_line_topic_sentiment(spark, sf001, fresh_dir("work-"), transport=Recorder(fail=True))
 
 
 def test_raw_feed_stream_equals_normalized_over_accepted(spark, sf001):
@@ -189,9 +186,8 @@ def test_raw_feed_stream_equals_normalized_over_accepted(spark, sf001):
     assert got == sortable(aggregates.topic_sentiment(units).collect())
 
 
-def test_update_mode_emits_only_changed_topics(spark, sf001):
+def test_a_batch_stores_only_the_hours_it_touches(spark, sf001):
     from tagpulse.sources.tables import stream_table
-    from tagpulse.streaming.sinks import UpsertLogSink
 
     d = inputs.dictionary(spark, sf001)
     lex = inputs.lexicon(spark, sf001)
@@ -199,24 +195,22 @@ def test_update_mode_emits_only_changed_topics(spark, sf001):
     landing, work = fresh_dir("landing-"), fresh_dir("work-")
     # First portion: everything; second portion: a few posts of one topic only.
     posts.write.parquet(table_path(landing, "feed_posts"))
-    sink = UpsertLogSink(os.path.join(work, "changes"), ["topic"])
+    sink = jobs.hourly_topic_table(os.path.join(work, "hours"), d, lex)
 
     def run():
-        result = jobs.post_topic_sentiment(stream_table(spark, landing, "feed_posts"), d, lex)
-        jobs.run_available(result, sink, os.path.join(work, "checkpoint"), output_mode="update")
+        jobs.run_available(stream_table(spark, landing, "feed_posts"), sink, os.path.join(work, "checkpoint"))
 
     run()
     picked = posts.where(F.lower("text").contains("#kickflip") & ~F.lower("text").contains("#matchday")).limit(5).collect()
     one_topic = spark.createDataFrame(picked, posts.schema)
-    from tagpulse.operators.topics import normalized_topic
-
-    expected_topics = {r.t for r in one_topic.select(normalized_topic("text", d).alias("t")).collect() if r.t}
+    expected_topics = {r.topic for r in normalized_units_for(spark, sf001, one_topic).collect()}
     one_topic.write.mode("append").parquet(table_path(landing, "feed_posts"))
     run()
     stored = spark.read.parquet(sink.path)
     last = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0])
     assert {r.topic for r in last.collect()} == expected_topics
-    both = sortable(sink.current(spark).select(*streams.RESULT).collect())
+    totals = sink.current(spark).groupBy("topic").agg(*[F.sum(c).alias(c) for c in ("sentiment_sum", "post_count")])
+    both = sortable(aggregates.with_average(totals).select(*streams.RESULT).collect())
     units = normalized_units_for(spark, sf001, posts.unionByName(one_topic))
     assert both == sortable(aggregates.topic_sentiment(units).collect())
 
@@ -269,3 +263,68 @@ def test_push_snapshots_in_order(spark, sf001):
     with pytest.raises(ConnectionError):
         push_snapshots(snaps, Recorder(fail=True))
     assert push_snapshots(snaps, Recorder(fail=True), on_error="log") == {"pushed": 0, "failed": len(rows)}
+
+
+def test_hashtag_dashboard_does_not_depend_on_batches(spark, sf0001):
+    raw = spark.read.parquet(table_path(sf0001, "feed_raw"))
+    whole = sortable(streams.live_hashtag_dashboard(spark, sf0001).collect())
+    landing, work, transport = fresh_dir("landing-"), fresh_dir("work-"), Recorder()
+    middle = raw.agg(F.expr("percentile_disc(0.5) within group (order by raw_id)")).first()[0]
+    for part in (raw.where(F.col("raw_id") < middle), raw.where(F.col("raw_id") >= middle)):
+        part.write.mode("append").parquet(table_path(landing, "feed_raw"))
+        cut = streams.run_hashtag_dashboard(spark, sf0001, work, feed_dir=landing, transport=transport)
+    assert whole and sortable(cut.collect()) == whole
+    last = max(cut.collect(), key=lambda r: r.batch_start)
+    assert transport.sent[-1] == form_payload(last.labels, last["values"])
+    assert len(transport.sent) >= len(whole)
+
+
+def test_hashtag_dashboard_equals_brute_force(spark, odd):
+    import datetime as dt
+    import json
+
+    from . import brute
+
+    s = spark.read.parquet(f"{odd}/subscriptions.parquet").where("sub_id = 101").first()
+    tracked = {t.lower() for t in s.track}
+    counts, snapshots = {}, {}
+    for r in spark.read.parquet(f"{odd}/feed_raw.parquet").orderBy("received_at").collect():
+        try:
+            post = json.loads(r.value)
+        except ValueError:
+            continue
+        if not isinstance(post, dict) or not isinstance(post.get("text"), str) or post.get("lang") not in s.languages:
+            continue
+        tags = brute.hashtags(post["text"])
+        lon, lat = ((post.get("coordinates") or {}).get("coordinates") or [None, None])[:2]
+        inside = s.box is not None and lon is not None and lat is not None and s.box.west <= lon <= s.box.east and s.box.south <= lat <= s.box.north
+        if not (tracked & set(tags) or inside):
+            continue
+        for t in tags:
+            if t in tracked:
+                counts[t] = counts.get(t, 0) + 1
+        start = r.received_at.replace(microsecond=0)
+        if counts:
+            snapshots[start - dt.timedelta(seconds=start.second % 2)] = (sorted(counts), [counts[t] for t in sorted(counts)])
+    got = {r.batch_start: (r.labels, r["values"]) for r in streams.live_hashtag_dashboard(spark, odd).collect()}
+    assert got == snapshots
+
+
+def test_alarms_equal_brute_force(spark, sf0001):
+    from statistics import fmean, pvariance
+
+    from tagpulse.plans import topic_sentiment
+
+    posts = spark.read.parquet(table_path(sf0001, "feed_posts"))
+    hours = {}
+    for r in topic_sentiment.rule_based_units(spark, posts, sf0001, keep=[F.floor(F.unix_timestamp("created_at") / 3600).alias("hour")]).collect():
+        hours.setdefault((r.hour, r.topic), []).append(r.polarity)
+    expected = {}
+    for (hour, topic), own in hours.items():
+        before = [p for h in range(hour - 24, hour) for p in hours.get((h, topic), [])]
+        shift = None
+        if before and pvariance(before):
+            shift = (fmean(own) - fmean(before)) / (pvariance(before) * (1 / len(own) + 1 / len(before))) ** 0.5
+        expected[hour, topic] = (len(own), shift if shift is None else pytest.approx(shift, abs=1e-9), shift is not None and abs(shift) >= 3)
+    found = streams.topic_sentiment_alarm(spark, sf0001).select(F.floor(F.unix_timestamp("window_start") / 3600).alias("hour"), "topic", "post_count", "shift", "alarm")
+    assert {(r.hour, r.topic): (r.post_count, r["shift"], r.alarm) for r in found.collect()} == expected

@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
-from tagpulse.operators.sentiment import lexicon_score, polarity, with_rule_based_score
-from tagpulse.operators.topics import normalized_topic, strict_topic
+from tagpulse.operators.lookups import Lexicon, TopicDictionary
+from tagpulse.operators.units import normalized_units, strict_units
 from tagpulse.plans import inputs
 
 from . import brute
@@ -22,7 +21,7 @@ def small_dictionary(spark):
         ("esports", 6, "#finalsweek"),
         ("esports", 6, "#gg"),
     ]
-    return TopicDictionary.from_table(spark.createDataFrame(rows, "topic string, priority int, tag string"))
+    return TopicDictionary(spark.createDataFrame(rows, "topic string, priority int, tag string"))
 
 
 @pytest.mark.parametrize(
@@ -46,38 +45,41 @@ def small_dictionary(spark):
 )
 def test_matching_modes(spark, small_dictionary, text, strict, normalized):
     df = spark.createDataFrame([(text,)], "t string")
-    row = df.select(strict_topic("t", small_dictionary).alias("s"), normalized_topic("t", small_dictionary).alias("n")).first()
-    assert row.s == strict
-    assert row.n == normalized
+    assert strict_units(df, small_dictionary, None, line="t").first().topic == strict
+    assert normalized_units(df, small_dictionary, None, text="t").first().topic == normalized
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_units_match_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    d = inputs.dictionary(spark, data_dir)
-    lex = inputs.lexicon(spark, data_dir)
+    d, lex = inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir)
+    strict, normalized = brute.dictionaries(spark, data_dir)
+    valences = brute.lexicon(spark, data_dir)
     posts = spark.read.parquet(f"{data_dir}/feed_posts.parquet").select("text").limit(2000)
-    rows = posts.select(
-        "text",
-        lexicon_score("text", lex).alias("score"),
-        normalized_topic("text", d).alias("topic"),
-        strict_topic("text", d).alias("strict"),
-    ).collect()
+    rows = normalized_units(posts, d, lex, keep=["text"]).collect()
+    assert len(rows) == posts.count()
     for r in rows:
-        assert r.score == brute.lexicon_score(r.text, lex.valences), r.text
-        assert r.topic == brute.normalized_topic(r.text, d.normalized), r.text
+        assert r.score == brute.lexicon_score(r.text, valences), r.text
+        assert r.topic == brute.normalized_topic(r.text, normalized), r.text
+    for r in strict_units(posts, d, None, keep=["text"], line="text").collect():
         if r.text is not None and "\n" not in r.text and "\r" not in r.text:
-            assert r.strict == brute.strict_topic(r.text, d.strict), r.text
+            assert r.topic == brute.strict_topic(r.text, strict), r.text
 
 
 def test_lexicon_examples(spark):
-    lex = Lexicon({"great": 2.5, ":)": 2.0, "GOAT": 2.5, "bad": -2.0})
-    rows = [("GREAT!",), (":)",), ("GOAT goat",), ("bad great",), ("bad",), ("",), (None,)]
-    df = spark.createDataFrame(rows, "t string").select("t", lexicon_score("t", lex).alias("s"))
-    got = {r.t: r.s for r in df.collect()}
-    assert got == {"GREAT!": 2.5, ":)": 2.0, "GOAT goat": 0.0, "bad great": 0.5, "bad": -2.0, "": 0.0, None: None}
-    signs = df.select(polarity("s").alias("p")).collect()
-    assert [r.p for r in signs] == [1, 1, 0, 1, -1, 0, None]
+    words = [("great", 2.5), (":)", 2.0), ("GOAT", 2.5), ("bad", -2.0), ("bad!", -3.0)]
+    lex = Lexicon(spark.createDataFrame(words, "word string, valence double"))
+    expected = {
+        "GREAT!": (2.5, 1), ":)": (2.0, 1), "GOAT goat": (0.0, 0), "bad great": (0.5, 1), "bad": (-2.0, -1),
+        "Bad!": (-3.0, -1), "(bad!": (-2.0, -1), "": (0.0, 0), None: (None, None),
+    }
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    assert {r.t: (r.score, r.polarity) for r in normalized_units(df, None, lex, keep=["t"], text="t").collect()} == expected
+
+
+def compound(texts, lexicon, modifiers):
+    numbered = texts.coalesce(1).withColumn("i", F.monotonically_increasing_id())
+    return [r.score for r in normalized_units(numbered, None, lexicon, keep=["i"], text="t", modifiers=modifiers).orderBy("i").collect()]
 
 
 def test_rule_based_matches_brute_force(spark, sf0001):
@@ -92,9 +94,10 @@ def test_rule_based_matches_brute_force(spark, sf0001):
     stored = [r.text for r in spark.read.parquet(f"{sf0001}/feed_posts.parquet").select("text").limit(500).collect()]
     texts = made_up + stored
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.c for r in with_rule_based_score(df.withColumn("i", F.monotonically_increasing_id()), "t", lex, mods, out="c").orderBy("i").collect()]
+    got = compound(df, lex, mods)
+    valences, kinds = brute.lexicon(spark, sf0001), brute.modifiers(spark, sf0001)
     for text, value in zip(texts, got):
-        want = brute.rule_score(text, lex.valences, mods.by_kind)
+        want = brute.rule_score(text, valences, kinds)
         if want is None:
             assert value is None
         else:
@@ -106,7 +109,7 @@ def test_rule_based_directions(spark, sf0001):
     lex = inputs.lexicon(spark, sf0001)
     mods = inputs.modifiers(spark, sf0001)
     df = spark.createDataFrame([(t,) for t in ["good", "not good", "very good", "GOOD day", "good!!!", "good but awful"]], "t string")
-    c = [r.c for r in with_rule_based_score(df.withColumn("i", F.monotonically_increasing_id()), "t", lex, mods, out="c").orderBy("i").collect()]
+    c = compound(df, lex, mods)
     good, negated, boosted, shouted, emphatic, contrast = c
     assert good > 0 > negated
     assert boosted > good and emphatic > good
@@ -116,15 +119,14 @@ def test_rule_based_directions(spark, sf0001):
 def test_rule_based_topic_sentiment_brute_force(spark, sf0001):
     from tagpulse.plans.topic_sentiment import topic_sentiment_rule_based
 
-    d = inputs.dictionary(spark, sf0001)
-    lex = inputs.lexicon(spark, sf0001)
-    mods = inputs.modifiers(spark, sf0001)
+    _, normalized = brute.dictionaries(spark, sf0001)
+    valences, kinds = brute.lexicon(spark, sf0001), brute.modifiers(spark, sf0001)
     totals = {}
     for r in spark.read.parquet(f"{sf0001}/feed_posts.parquet").select("text").collect():
-        topic = brute.normalized_topic(r.text, d.normalized)
+        topic = brute.normalized_topic(r.text, normalized)
         if topic is None:
             continue
-        c = brute.rule_score(r.text, lex.valences, mods.by_kind)
+        c = brute.rule_score(r.text, valences, kinds)
         s, n = totals.get(topic, (0, 0))
         totals[topic] = (s + (c > 0) - (c < 0), n + 1)
     got = {r.topic: (r.sentiment_sum, r.post_count) for r in topic_sentiment_rule_based(spark, sf0001).collect()}
