@@ -16,6 +16,12 @@ from tagpulse.session import new_work_dir
 BASELINE_DAYS = 7
 
 
+def first_received(rows: DataFrame) -> DataFrame:
+    """One row per post_id, the one received first."""
+    values = [c for c in rows.columns if c not in ("post_id", "received_at")]
+    return rows.groupBy("post_id").agg(F.min_by(F.struct(*values), "received_at").alias("_first")).select("post_id", "_first.*")
+
+
 def rising_hashtags(uses: DataFrame, k: int) -> DataFrame:
     """The k hashtags of each day that more accounts than usual took up: day, rank, hashtag, accounts and rise.
 
@@ -37,15 +43,17 @@ def daily_trend_digest(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     Only the posts of the reported hashtags are scored. The report is stored in
     files, one folder per day, and read back.
     """
-    posts = inputs.posts(spark, data_dir, ["post_id", "created_at", "author_id", "text"])
+    posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "created_at", "author_id", "text"])
     tags = F.array_distinct(extract_hashtags("text"))
-    tagged = posts.select("post_id", "created_at", utc_day("created_at").alias("day"), "author_id", "text", tags.alias("tags")).where(F.size("tags") > 0)
-    top = rising_hashtags(tagged.select("day", F.explode("tags").alias("hashtag"), "author_id"), k)
+    tagged = first_received(posts.select("post_id", "received_at", "created_at", "author_id", tags.alias("tags")))
+    uses = tagged.select("post_id", "created_at", utc_day("created_at").alias("day"), "author_id", "tags", F.explode("tags").alias("hashtag"))
+    top = rising_hashtags(uses.select("day", "hashtag", "author_id"), k)
 
-    uses = tagged.withColumn("hashtag", F.explode("tags")).join(top.select("day", "hashtag"), ["day", "hashtag"])
-    keep = ["post_id", "created_at", "day", "hashtag", "tags"]
-    scored = normalized_units(uses, None, inputs.lexicon(spark, data_dir), keep=keep, modifiers=inputs.modifiers(spark, data_dir))
-    once = scored.groupBy("day", "hashtag", "post_id").agg(*[F.first(c).alias(c) for c in ("created_at", "tags", "polarity")])
+    reported = uses.join(top.select("day", "hashtag"), ["day", "hashtag"])
+    wanted = posts.join(reported.select("post_id").distinct(), "post_id", "left_semi")
+    lookups = {"lexicon": inputs.lexicon(spark, data_dir), "modifiers": inputs.modifiers(spark, data_dir)}
+    scored = first_received(normalized_units(wanted, None, keep=["post_id", "received_at"], **lookups).drop("score"))
+    once = reported.join(scored, "post_id")
     facts = once.groupBy("day", "hashtag").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("polarity").alias("total"), F.min_by("post_id", F.struct("created_at", "post_id")).alias("first_post_id")
     )
@@ -67,9 +75,9 @@ def topic_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     Every account weighs the same, and every post counts once. Means are
     compared as fractions, so equal ones prefer neither.
     """
-    posts = inputs.posts(spark, data_dir, ["post_id", "author_id", "text"])
-    units = rule_based_units(spark, posts, data_dir, keep=["post_id", "author_id"])
-    once = units.groupBy("post_id").agg(*[F.min(c).alias(c) for c in ("author_id", "topic", "polarity")])
+    posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "author_id", "text"])
+    units = rule_based_units(spark, posts, data_dir, keep=["post_id", "received_at", "author_id"], matched_only=False)
+    once = first_received(units.drop("score")).where(F.col("topic").isNotNull())
     felt = once.groupBy("author_id", "topic").agg(F.sum("polarity").alias("total"), F.count(F.lit(1)).alias("n"))
     topics = felt.groupBy("author_id").agg(F.array_sort(F.collect_list(F.struct("topic", "total", "n"))).alias("topics"))  # one entry per topic
     pairs = topics.select(F.explode(unordered_pairs(F.col("topics"))).alias("p"))

@@ -106,10 +106,10 @@ def topic_sentiment_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.topic_sentiment(units, keys=("cell_lon", "cell_lat"))
 
 
-def rule_based_units(spark: SparkSession, posts: DataFrame, data_dir: str, keep: list = ()) -> DataFrame:
-    """Posts with a normalized topic and the sign of their rule-based compound score."""
+def rule_based_units(spark: SparkSession, posts: DataFrame, data_dir: str, keep: list = (), matched_only: bool = True) -> DataFrame:
+    """Posts (by default those with a topic) with their normalized topic and the sign of their rule-based compound score."""
     lookups = inputs.dictionary(spark, data_dir), inputs.lexicon(spark, data_dir)
-    return normalized_units(posts, *lookups, keep=keep, matched_only=True, modifiers=inputs.modifiers(spark, data_dir))
+    return normalized_units(posts, *lookups, keep=keep, matched_only=matched_only, modifiers=inputs.modifiers(spark, data_dir))
 
 
 def topic_sentiment_rule_based(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def scored(spark, odd):
         score = brute.rule_score(r.text, lexicon, kinds)
         polarity = None if score is None else (score > 0) - (score < 0)
         rows.append((r, brute.normalized_topic(r.text, tags), polarity))
-    return rows, lexicon
+    return sorted(rows, key=lambda x: x[0].received_at, reverse=True), lexicon  # so that a dict keeps the first received
 
 
 def test_sentiment_drivers(spark, odd, scored):
@@ -64,10 +64,10 @@ def test_head_to_head(spark, odd, scored):
 
 
 def test_trend_digest(spark, odd, scored):
-    posts = {r.post_id: (r, p) for r, _, p in scored[0] if r.text}
+    posts = {r.post_id: (r, p) for r, _, p in scored[0]}
     users, held = defaultdict(set), defaultdict(list)
     for r, polarity in posts.values():
-        for tag in set(brute.hashtags(r.text)):
+        for tag in set(brute.hashtags(r.text or "")):
             users[r.created_at.date(), tag].add(r.author_id)
             held[r.created_at.date(), tag].append((r, polarity))
     by_day = defaultdict(list)
