@@ -37,12 +37,17 @@ def parse(value) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit('{"v":['), _col(value), F.lit("]}")))
     alone = F.try_parse_json(F.concat(F.lit('{"v":'), _col(value), F.lit("}")))
-    return F.when(member(listed, "$.v[1]").isNull() & alone.isNotNull(), member(listed, "$.v[0]"))
+    closes = F.contains(_col(value), F.lit("]")) & alone.isNull()  # only such a text can end the list
+    return F.when(member(listed, "$.v[1]").isNull() & ~closes, member(listed, "$.v[0]"))
 
 
 def with_variant(raw, value: str = "value", name: str = "_v"):
-    """Add the parsed message as a VARIANT column, parsed once per message."""
-    return raw.withColumn(name, parse(value))
+    """Add the parsed message as a VARIANT column.
+
+    Exploding an array of one keeps Catalyst from copying the parser into each
+    filter on a member: every message is parsed once.
+    """
+    return raw.select("*", F.explode(F.array(parse(value))).alias(name))
 
 
 def member(variant: Column, path: str) -> Column:

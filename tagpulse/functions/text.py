@@ -28,9 +28,8 @@ _NOT_TAG_CHARACTER = r"[^\p{L}\p{N}_#]"
 HASHTAG_PATTERN = r"#[\p{L}\p{N}_]+"
 
 # ASCII punctuation (the 32 characters from '!' to '~' that are not
-# letters or digits), used to trim tokens at either end.
-_ASCII_PUNCTUATION = r"[\x{21}-\x{2F}\x{3A}-\x{40}\x{5B}-\x{60}\x{7B}-\x{7E}]"
-_EDGE_PUNCTUATION = f"^{_ASCII_PUNCTUATION}+|{_ASCII_PUNCTUATION}+$"
+# letters or digits), trimmed from tokens at either end.
+ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Line terminators of a line-oriented relay: CRLF, CR or LF.
 _LINE_BREAK = r"\r\n|\r|\n"
@@ -78,7 +77,7 @@ def extract_written_hashtags(text) -> Column:
 
 def strip_ascii_punctuation(token) -> Column:
     """Trim leading and trailing ASCII punctuation from a token."""
-    return F.regexp_replace(_col(token), _EDGE_PUNCTUATION, "")
+    return F.btrim(_col(token), F.lit(ASCII_PUNCTUATION))
 
 
 def frame_lines(text) -> Column:

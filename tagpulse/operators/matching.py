@@ -54,6 +54,7 @@ def matched(units: DataFrame, keep: list, keys: Column, lookup: DataFrame) -> Da
     alone = F.array(F.struct(F.coalesce("_low", F.concat(F.lit("\n"), F.col("_unit").cast("string"))).alias("key"), F.lit(True).alias("bare")))
     rows = rows.select("_unit", "_kept", "_at", "list", "loud", F.inline(F.when(F.col("_low") != F.col("_bare"), both).otherwise(alone)))
     joined = rows.join(lookup.withColumn("_hit", F.lit(True)), ["list", "key"], "left")
+    joined = joined.where(F.col("_hit") | (F.coalesce("_at", F.lit(0)) == 0))  # the first key stays, so that no unit is lost
     hit = F.when(F.col("_hit"), F.struct(F.col("_at").alias("at"), "bare", "loud", "key", *ENTRY))
     found = joined.groupBy("_unit").agg(F.first("_kept").alias("_kept"), F.array_sort(F.collect_list(hit)).alias("found"))
     return found.select("_kept.*", "found").drop("_unit")
