@@ -50,8 +50,9 @@ def ranking(codes: np.ndarray, counts: np.ndarray, size: int = PROFILE) -> np.nd
 def train_profiles(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list[int]]:
     """Profile of each value of ``lang`` from the rows' ``text``.
 
-    Fitted on about ``sample`` documents per language, chosen by a hash of the
-    text; languages with fewer use all. Rows with a null text or language are
+    Fitted on about ``sample`` documents per language, drawn by row, so that
+    one text repeated often cannot crowd out or lose its language; languages
+    with fewer use all. Rows with a null text or language are
     ignored.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
@@ -59,7 +60,7 @@ def train_profiles(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list[
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.get(F.array(share), F.lit(0))[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.rand(seed=7) < F.get(F.array(share), F.lit(0))[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

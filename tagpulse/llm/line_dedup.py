@@ -1,8 +1,8 @@
 """Line deduplication by pairwise alignment of overlapping documents.
 
-Documents overlap where they share lines. A later document is aligned with
-each earlier one it overlaps by patience diff, and the aligned common blocks
-are deleted from the later one.
+Documents overlap where they share lines or pairs of neighbouring lines. A
+later document is aligned by patience diff with every earlier one that was the
+first to hold such a line or pair, and the common blocks are deleted from it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 import xxhash
@@ -37,6 +38,11 @@ def numbered_lines(text: str) -> Iterator[tuple[int, int, int]]:
             yield at, digest - (1 << 63), len(line.split())
 
 
+def _pair(a: int, b: int) -> int:
+    """Hash of two neighbouring lines from their own."""
+    return xxhash.xxh64_intdigest(a.to_bytes(8, "little", signed=True) + b.to_bytes(8, "little", signed=True)) - (1 << 63)
+
+
 def aligned(pairs: list[tuple[int, int]]) -> list[int]:
     """Indexes of a longest run of pairs that rise in both members, by patience sorting.
 
@@ -57,45 +63,56 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
     return chain[::-1]
 
 
-def copied_lines(shared: list[tuple[int, int, int, int]], least_words: int = LEAST_WORDS) -> list[int]:
-    """Positions of the lines to delete, from (other document, line here, line there, words)."""
-    by_document = defaultdict(list)
-    for other, here, there, words in sorted(shared):
-        by_document[other].append((here, there, words))
-    common = {}
-    for lines in by_document.values():
-        for i in aligned([line[:2] for line in lines]):
-            common[lines[i][0]] = lines[i][2]
-    copied, block = [], []
-    for at in sorted(common):
-        if block and at != block[-1] + 1:
-            copied += block if sum(common[i] for i in block) >= least_words else []
-            block = []
-        block.append(at)
-    return copied + (block if sum(common[i] for i in block) >= least_words else [])
+def copied_lines(shared: list[tuple[int, int, int, int, int, int]], least_words: int = LEAST_WORDS) -> list[int]:
+    """Places in the text of the lines to delete, from (other document, line here, line there, lines,
+    words and place of the first), lines counted without blank ones.
+
+    A block are aligned lines that follow each other in both documents.
+    """
+    words, places, by_document = {}, {}, defaultdict(set)
+    for other, here, there, lines, n, place in shared:
+        words[here], places[here] = n, place
+        by_document[other].update((here + i, there + i) for i in range(lines))
+    copied = set()
+    for pairs in by_document.values():
+        ordered = sorted(pairs)
+        block: list[tuple[int, int]] = []
+        for here, there in [*[ordered[i] for i in aligned(ordered)], (-1, -1)]:
+            if block and (here, there) != (block[-1][0] + 1, block[-1][1] + 1):
+                if sum(words[i] for i, _ in block) >= least_words:
+                    copied.update(places[i] for i, _ in block)
+                block = []
+            block.append((here, there))
+    return sorted(copied)
 
 
 def without_copied_lines(documents: DataFrame) -> DataFrame:
     """The documents without the lines that they share with earlier ones.
 
-    Each line is compared with the first document (smallest doc_id) that holds
-    it, however many others do, so the number of comparisons is that of the
-    lines. Per pair of documents the longest common order of lines is kept as
-    aligned; moved lines stay. Aligned lines that follow each other form a
-    block, deleted if it has at least five words. Adds ``n_lines`` and
-    ``n_removed``; all other columns stay, ``text`` is the shortened text. A
-    null text stays null, repeated lines inside one document stay unless an
-    earlier document repeats them too.
+    Each line, and each pair of neighbouring lines, is looked up at the first
+    document (smallest doc_id) that holds it, however many others do, so the
+    work follows the number of lines. Per pair of documents the longest common
+    order of lines is kept as aligned; moved lines stay. Aligned lines that
+    follow each other in both documents, blank lines aside, form a block,
+    deleted if it has at least five words. Adds ``n_lines`` and ``n_removed``;
+    all other columns stay, ``text`` is the shortened text. A null text stays
+    null, repeated lines inside one document stay unless an earlier document
+    repeats them too. ``doc_id`` must be unique: rows that share one are taken
+    for one document.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, *line) for i, text in zip(batch["doc_id"], batch["text"], strict=True) for line in numbered_lines(text)]
-            yield pd.DataFrame(rows, columns=["doc_id", "at", "line", "words"])
+            rows = []
+            for i, text in zip(batch["doc_id"], batch["text"], strict=True):
+                lines = list(numbered_lines(text))
+                rows += [(i, at, line, 1, words, place) for at, (place, line, words) in enumerate(lines)]
+                rows += [(i, at, _pair(a, b), 2, words, place) for at, ((place, a, words), (_, b, _)) in enumerate(pairwise(lines))]
+            yield pd.DataFrame(rows, columns=["doc_id", "at", "line", "lines", "words", "place"])
 
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    lines = stored(texts.mapInPandas(cut, f"doc_id {id_type}, at int, line long, words int"), "lines")
+    lines = stored(texts.mapInPandas(cut, f"doc_id {id_type}, at int, line long, lines int, words int, place int"), "lines")
     first = (
         lines.groupBy("line")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
@@ -108,14 +125,14 @@ def without_copied_lines(documents: DataFrame) -> DataFrame:
         .join(first, ["line", "salt"])
         .where(F.col("doc_id") != F.col("other"))
         .groupBy("doc_id")  # a document's own lines: no more than its text
-        .agg(F.collect_list(F.struct("other", "at", "there", "words")).alias("shared"))
+        .agg(F.collect_list(F.struct("other", "at", "there", "lines", "words", "place")).alias("shared"))
     )
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             marks = []
             for rows in batch["shared"]:
-                copied = set(copied_lines([(r["other"], r["at"], r["there"], r["words"]) for r in rows]))
+                copied = set(copied_lines([(r["other"], r["at"], r["there"], r["lines"], r["words"], r["place"]) for r in rows]))
                 marks.append([i in copied for i in range(max(copied, default=-1) + 1)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "_copied": marks})
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
-LIMIT = 2.0**20  # larger components could give scores beyond 64 bits
+LIMIT = 2.0**52  # larger components do not fit a long once they are scaled
 BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 1_024
 
@@ -94,15 +94,27 @@ def _positions(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
+def exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products as longs; one that does not fit is an error."""
+    if max(np.abs(rows).max(initial=0), np.abs(query).max(initial=0)) < 1 << 28:
+        return rows @ query
+    return np.array([int(x) for x in rows.astype(object) @ query.astype(object)], np.int64)
+
+
 def quantised(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """Rows as (id, vector of long): floor(256 x) of every component x.
 
-    Left out are vectors that are null or empty, that hold a null, infinite or
-    NaN component, or one of size 2 ** 20 or more.
+    Left out are vectors that are null or empty, or that hold a null, infinite
+    or NaN component. A finite component of size 2 ** 52 or more is an error.
     """
-    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < LIMIT, F.lit(False)))
+    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+
+    def scaled(x: Column) -> Column:
+        large = F.raise_error(F.lit("a vector component is too large to be searched")).cast("long")
+        return F.when(F.abs(x.cast("double")) < LIMIT, F.floor(x.cast("double") * SCALE)).otherwise(large)
+
     return vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0) & usable).select(
-        F.col(key).alias("id"), F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE)).alias("vector")
+        F.col(key).alias("id"), F.transform(vector, scaled).alias("vector")
     )
 
 
@@ -137,7 +149,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 at = int(np.searchsorted(ids, query_id))
                 own = at if at < len(ids) and ids[at] == query_id else None
                 best = index.top(query, k, own)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": matrix[best] @ query}))
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": exact_scores(matrix[best], query)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     keys = ["dim", "rows", "queries"]

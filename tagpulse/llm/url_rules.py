@@ -57,6 +57,8 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         best = rule
             found.append(best or (None, None))
         urls = batch[batch["is_url"]]
+        if not len(urls):  # only rules
+            continue
         yield pd.DataFrame(
             {
                 "page_id": urls["page_id"],

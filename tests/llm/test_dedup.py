@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -108,6 +109,39 @@ def test_common_line_blocks_leave_the_later_document(spark):
     assert rows[0]["label"] == "x"
 
 
+def left_of(spark, texts):
+    rows = line_dedup.without_copied_lines(corpus(spark, texts)).collect()
+    return [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])]
+
+
+def test_copies_of_a_later_arrangement_leave_nothing(spark):
+    a, b = "first line with six words here", "second line with six words here"
+    assert left_of(spark, [f"{a}\n{b}", f"{b}\n{a}", f"{b}\n\n{a}"])[2] == ""
+
+
+def test_short_neighbours_from_two_places_stay(spark):
+    texts = ["three short words\nown one", "own two\nand three others", "three short words\nand three others", "and three others\ngap\nthree short words"]
+    assert left_of(spark, texts) == texts
+    together = "and three others\nthree short words"
+    assert left_of(spark, [together, f"start\n{together}\nend"])[1] == "start\nend"
+
+
+def test_only_lines_of_earlier_documents_go(spark):
+    pick = random.Random(9)
+    lines = [" ".join(f"w{i}x{k}" for k in range(pick.randrange(1, 8))) for i in range(30)] + [""]
+    texts = ["\n".join(pick.choices(lines, k=pick.randrange(1, 12))) for _ in range(60)]
+    texts += [f"own text number {i} of these\n{t}" for i, t in enumerate(texts[:20])] + texts[20:40]
+    seen, changed = set(), 0
+    for i, (text, left) in enumerate(zip(texts, left_of(spark, texts), strict=True)):
+        gone = Counter(text.split("\n")) - Counter(left.split("\n"))
+        gone.pop("", None)
+        assert set(gone) <= seen
+        if i >= 60 and len(text.split()) >= 5:
+            changed += bool(gone)
+        seen |= set(text.split("\n"))
+    assert changed > 30
+
+
 def test_alignment_is_a_longest_rising_run():
     assert line_dedup.aligned([(0, 5), (1, 1), (2, 2), (3, 0), (4, 3)]) == [1, 2, 4]
     assert line_dedup.aligned([]) == []

@@ -41,6 +41,27 @@ def test_nested_url_rules(spark, monkeypatch):
     assert {r["page_id"]: tuple(r)[1:] for r in found} == dict(enumerate([*urls.values()] * 3))
 
 
+def test_large_components_are_searched_exactly(spark):
+    rows = [(50, [3.0e6, 1.0]), (1, [2.0e6, 5.0]), (2, [2.0e6, 6.0]), (3, [-1.0, 0.5])]
+    table = topk.quantised(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    found = topk.top_k(table, table.where("id = 50"), 3).collect()
+    score = lambda v: 65536 * (3_000_000 * int(v[0]) + int(v[1]))
+    assert [(r["vec_id"], r["score"]) for r in found[:2]] == [(2, score(rows[2][1])), (1, score(rows[1][1]))]
+
+
+def test_rules_without_pages(spark):
+    rules = spark.createDataFrame([(f"h{i}.org", "/", "block") for i in range(25_000)], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "x://a.h7.org/")], "page_id long, url string")
+    assert [r["rule"] for r in url_rules.judge_urls(pages, rules).collect()] == ["h7.org/"]
+    assert url_rules.judge_urls(pages.limit(0), rules.limit(3)).collect() == []
+
+
+def test_a_repeated_text_keeps_its_language(spark):
+    rows = [("uno dos tres cuatro", "es")] * 5000 + [("one two three four", "en")] * 50
+    profiles = language_id.train_profiles(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(profiles) == {"en", "es"}
+
+
 def test_schedule_stays_within_one_block():
     shares = {"a": 5, "b": 3, "c": 1, "d": 1}
     slots = mixing.fair_slots(shares)

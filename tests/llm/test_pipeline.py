@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagpulse.llm import packing
@@ -17,6 +18,16 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, odd):
     assert 0.5 * before < docs.count() < before
 
 
+def test_stages_leave_columns_with_clashing_names_alone(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(150)
+    clashing = {c: F.concat(F.lit(f"own {c} "), F.col("doc_id").cast("string")) for c in ("score", "lang_pred", "n_lines", "n_removed", "label", "place")}
+    docs = stored(docs.withColumns(clashing), "test_documents")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, odd), "test_documents")
+        for row in docs.select("doc_id", *clashing).collect():
+            assert tuple(row)[1:] == tuple(f"own {c} {row['doc_id']}" for c in clashing)
+
+
 def test_run_packs_every_kept_document_once(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).collect()
     for doc in {r["doc_id"] for r in rows}:
