@@ -7,7 +7,7 @@ returns the packed pieces. Between stages the rows are written and reread.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm import language_id, line_dedup, mixing, near_dedup, packing
@@ -16,17 +16,30 @@ from tagpulse.llm.queries import default_tokenizer
 from tagpulse.sources.tables import read_table
 
 
+def _aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The documents with all other columns renamed, so that a stage's own columns replace none of them."""
+    return docs.withColumnsRenamed({c: f"kept {c}" for c in docs.columns if c not in used})
+
+
+def _back(docs: DataFrame, *used: str) -> list[Column]:
+    """The original columns of documents set ``_aside``."""
+    return [F.col(c if c in used else f"kept {c}").alias(c) for c in docs.columns]
+
+
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing language codes."""
-    judged = language_id.identify(docs, language_id.train_profiles(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    own = _aside(docs, "text")
+    judged = language_id.identify(own, language_id.train_profiles(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    found = judged.select(*_back(docs, "text"), F.col("lang_pred").alias("kept lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", "kept lang_pred")).select(docs.columns)
 
 
 def lines_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete line blocks that an earlier document holds; documents left without a word go."""
-    shortened = line_dedup.without_copied_lines(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return shortened.where((F.col("n_removed") == 0) | (F.size(words_of(F.col("text"))) > 0)).withColumn("n_chars", length).select(docs.columns)
+    shortened = line_dedup.without_copied_lines(_aside(docs, "doc_id", "text"))
+    kept = shortened.where((F.col("n_removed") == 0) | (F.size(words_of(F.col("text"))) > 0))
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("kept n_chars"))
+    return kept.withColumn("kept n_chars", length).select(_back(docs, "doc_id", "text"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
