@@ -97,7 +97,7 @@ def test_classifier_held_out_accuracy(spark, sf001):
 
 
 def test_lexicon_induction_brute_force(spark):
-    lex = Lexicon({"love": 3.0, "hate": -3.0, "good": 2.0})
+    lex = Lexicon(spark.createDataFrame([("love", 3.0), ("hate", -3.0), ("good", 2.0)], "word string, valence double"))
     # Short posts made up for the test.
     texts = ["zorb love"] * 6 + ["zorb good good"] * 4 + ["blip hate"] * 10 + ["zorb blip"] * 5 + [None, ""]
     posts = spark.createDataFrame([(t,) for t in texts], "text string")

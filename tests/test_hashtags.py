@@ -6,7 +6,7 @@ from tagpulse.functions.text import extract_hashtags
 from tagpulse.operators.filters import passing_subscriptions, subscription_test_counts
 from tagpulse.operators.lookups import load_subscriptions
 from tagpulse.operators.ranking import top_k
-from tagpulse.sources.tables import spread
+from tagpulse.sources.tables import read_spread
 
 
 def test_counts_include_repeats_and_ties_go_by_name(spark):
@@ -16,9 +16,14 @@ def test_counts_include_repeats_and_ties_go_by_name(spark):
     assert [(r.rank, r.hashtag) for r in top_k(counts, 2).orderBy("rank").collect()] == [(1, "#chess"), (2, "#rowing")]
 
 
-def test_scans_of_several_tasks_stay_as_they_are(spark):
-    assert spread(spark.range(10, numPartitions=2)).rdd.getNumPartitions() == 2
-    assert spread(spark.range(10, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_only_tables_smaller_than_a_split_are_shared_out(spark, tmp_path):
+    spark.range(10).coalesce(1).write.parquet(str(tmp_path / "few.parquet"))
+    assert read_spread(spark, str(tmp_path), "few").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+    try:
+        assert "Exchange" not in read_spread(spark, str(tmp_path), "few")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_subscription_needs_language_and_tag_or_box(spark, sf0001):
@@ -30,6 +35,6 @@ def test_subscription_needs_language_and_tag_or_box(spark, sf0001):
         [(1, language, f"on {tag.upper()} today"), (2, language, "no tag"), (3, "zz", f"on {tag}"), (4, None, tag), (5, language, None)],
         "post_id long, lang string, text string",
     ).select("post_id", F.current_timestamp().alias("received_at"), "lang", "text", F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"))
-    assert [r.post_id for r in passing_subscriptions(posts, [first]).collect()] == [1]
+    assert [r.post_id for r in passing_subscriptions(posts, table.where(F.col("sub_id") == first.sub_id)).collect()] == [1]
     counts = subscription_test_counts(posts, [first]).first()
     assert (counts.language_kept, counts.track_kept, counts.box_kept, counts.kept) == (3, 3, 0, 1)
