@@ -97,7 +97,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").to_pylist()
         for start, end in chunks(texts):
             owner, shingles, _ = weighted_shingles(texts[start:end])
-            lists = _lists((shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), np.bincount(owner, minlength=end - start))
+            lists = _lists(shingles.view(np.int64), np.bincount(owner, minlength=end - start))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, end - start), lists], ["doc_id", "shingles"])
 
 
@@ -125,9 +125,9 @@ def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     The centre is the member whose other buckets are fullest: an original
     shares more bands with its altered copies than they do with each other.
     """
-    best = F.max(F.struct("weight", -F.col("doc_id"))).alias("best")
+    best = F.min(F.struct((-F.col("weight")).alias("weight"), "doc_id")).alias("best")
     facts = buckets.groupBy("key").agg(F.count("*").alias("n"), best).where("n > 1")
-    members = buckets.join(facts.select("key", "n", (-F.col("best.col2")).alias("centre")), "key")
+    members = buckets.join(facts.select("key", "n", F.col("best.doc_id").alias("centre")), "key")
     small = members.where(F.col("n") <= SMALL_BUCKET)
     all_pairs = small.groupBy("key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select(
         F.explode(F.flatten(F.transform("ids", lambda a, i: F.transform(F.slice("ids", i + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b"))))))
@@ -146,31 +146,44 @@ def _links_between_classes(buckets: DataFrame, sets: DataFrame, classes: DataFra
     """Links (a, b) that the comparisons with centres can miss: between members of one
     larger bucket that are in different ``classes`` (node, label) so far.
 
-    Two sets with similarity 0.8 share one of their rarest fifth of shingles,
-    so only documents that meet in such a shingle are compared.
+    Only shingles that occur in several classes can be common to such a pair.
+    They are ranked from rare to frequent. The rarest one that two documents
+    share bounds their overlap: all else they share comes later in both
+    rankings. Sets of sizes x and y with similarity s share s / (1 + s) * (x + y)
+    shingles or more, so a pair meets only in a shingle with that many left
+    in both documents, and the smaller one has it in its first places.
     """
     larger = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET), "key")
     labelled = larger.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     divided = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     members = labelled.join(divided, "key", "left_semi").select("doc_id", "label").distinct()
     shingles = stored(sets.join(members, "doc_id").select("doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "near_open")
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("label") < F.max("label")).alias("meets"))
-    ranked = F.sort_array(F.collect_list(F.struct("n", "shingle", "meets")))  # one document's shingles
-    rarest = F.expr(f"slice(ranked, 1, size - cast(ceil(size * {SIMILAR}bd) as int) + 1)")
-    rare = (
-        shingles.join(spread, "shingle")
-        .groupBy("doc_id", "label", "size")
-        .agg(ranked.alias("ranked"))
-        .select("doc_id", "label", "size", F.explode(F.filter(rarest, lambda x: x["meets"])["shingle"]).alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]  # one document's shingles
+    shared = shingles.join(spread.where("low < high").select("shingle", "n"), "shingle").groupBy("doc_id", "label", "size").agg(ranked.alias("ranked"))
+    rare = stored(
+        shared.select("doc_id", "label", "size", F.size("ranked").alias("shared"), F.posexplode("ranked").alias("place", "shingle"))
+        .withColumn("left", F.col("shared") - F.col("place"))
+        .where(_enough(F.col("left"), F.col("size") * (1 + SIMILAR)))
+        .drop("shared", "place"),
+        "near_rare",
     )
-    rare = stored(rare, "near_rare")
-    one, other = rare.alias("one"), rare.alias("other")
-    meeting = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.label") < F.col("other.label")))
-    alike = F.least("one.size", "other.size") >= F.greatest("one.size", "other.size") * SIMILAR
-    pairs = meeting.where(alike).select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+    small, large = rare.where(_enough(F.col("left"), F.col("size") * 2)).alias("small"), rare.alias("large")
+    possible = _enough(F.least("small.left", "large.left"), F.col("small.size") + F.col("large.size"))
+    meeting = small.join(
+        large,
+        (F.col("small.shingle") == F.col("large.shingle")) & (F.col("small.size") <= F.col("large.size")) & (F.col("small.label") != F.col("large.label")) & possible,
+    )
+    one, other = F.col("small.doc_id"), F.col("large.doc_id")
+    pairs = meeting.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
     return _similar(stored(pairs, "near_meeting"), sets)
 
 
+def _enough(common: Column, sizes: Column) -> Column:
+    """Whether sets whose sizes add up to ``sizes`` can be similar with ``common`` shingles in common."""
+    return common * (1 + SIMILAR) >= sizes * SIMILAR - 1e-6  # rounding must not lose a pair
+
+
 def duplicate_classes(documents: DataFrame) -> DataFrame:
     """doc_id and ``class_id`` of every document: the smallest doc_id of its class.
 
@@ -178,7 +191,8 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     five-word shingles have a Jaccard similarity of at least 0.8; classes are
     the connected groups. Words are compared as written. Texts that are null
     or hold no word are classes of their own. Only one of equal texts is
-    compared further.
+    compared further. A doc_id, number or string, names one text: repeated
+    rows each get the class of that text, and a row without a doc_id has none.
     """
     text = F.col("text")
     keyed = documents.select("doc_id", F.when(F.regexp_like(text, F.lit(r"[^ \t-\r]")), F.md5(F.encode(text, "UTF-8"))).alias("digest"))
@@ -190,7 +204,8 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
         keyed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int"))
         .join(repeated, ["digest", "salt"])
         .where(F.col("doc_id") != F.col("first"))
-        .select("doc_id", "first"),
+        .select("doc_id", "first")
+        .dropDuplicates(["doc_id"]),
         "text_copies",
     )
     distinct = documents.select("doc_id", "text").join(copies.select("doc_id"), "doc_id", "left_anti")
@@ -203,7 +218,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     weight = found.groupBy("doc_id").agg(F.sum(F.log("n")).alias("weight"))
     buckets = stored(found.select("key", "doc_id").join(weight, "doc_id"), "near_buckets")
     members = documents.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(members.mapInArrow(_sets, f"doc_id {id_type}, shingles array<int>"), "near_sets")
+    sets = stored(members.mapInArrow(_sets, f"doc_id {id_type}, shingles array<long>"), "near_sets")
 
     links = _links(buckets, sets)
     groups = stored(connected_components(_arcs(links)), "near_groups")

@@ -72,6 +72,30 @@ def test_equal_sets_with_other_repeat_counts_are_near_copies(spark):
     assert found == {i: i - i % 2 for i in range(24)}
 
 
+def test_links_between_classes_equal_all_pairs(spark):
+    """Sets around the limit of similarity, of many sizes, all in one bucket and each a class of its own."""
+    pick = random.Random(11)
+    base = pick.sample(range(10**9), 60)
+    sets = [pick.sample(base, pick.randint(44, 60)) + pick.sample(range(60), pick.randint(0, 6)) for _ in range(80)] + [[1, 2, 3, 4], [1, 2, 3, 4, 5]]
+    expected = {(a, b) for b in range(len(sets)) for a in range(b) if 10 * len({*sets[a]} & {*sets[b]}) >= 8 * len({*sets[a]} | {*sets[b]})}
+    assert 100 < len(expected) < 3_000
+    found = near_dedup._links_between_classes(
+        spark.createDataFrame([(1, i) for i in range(len(sets))], "key long, doc_id long"),
+        spark.createDataFrame(list(enumerate(sets)), "doc_id long, shingles array<long>"),
+        spark.createDataFrame([(0, 0)], "node long, label long"),
+    )
+    assert {(r["a"], r["b"]) for r in found.collect()} == expected
+
+
+def test_classes_of_string_ids_and_repeated_rows(spark, invented):
+    names = [f"d{i:03}" for i in range(len(invented))]
+    by_number = {r["doc_id"]: r["class_id"] for r in near_dedup.duplicate_classes(corpus(spark, invented)).collect()}
+    rows = [*zip(names, invented, strict=True), (names[-1], invented[-1]), (names[5], invented[5]), (names[75], invented[75]), (None, "without a name")]
+    found = near_dedup.duplicate_classes(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    expected = {names[i]: names[c] for i, c in by_number.items()} | {None: None}
+    assert sorted(map(tuple, found), key=str) == sorted(((name, expected[name]) for name, _ in rows), key=str)
+
+
 @pytest.mark.parametrize("popular", [0, 1_000])
 def test_repeated_passages_equal_window_by_window_search(spark, invented, monkeypatch, popular):
     monkeypatch.setattr(substring_dedup, "POPULAR", popular)
