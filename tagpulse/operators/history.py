@@ -161,7 +161,7 @@ class HistoryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, daily: bool = False):
-        self.table = LiveTable(spark, path, StructType.fromDDL(_RESULT_TYPES), "interval")
+        self.table = LiveTable(spark, path, StructType.fromDDL(_RESULT_TYPES), "interval", small=not daily)
         self.names = "yyyyMMdd" if daily else "yyyyMMdd'T'HHmmss"
 
     def write(self, history: DataFrame) -> None:

@@ -8,21 +8,72 @@ its keys, and a write that fails half-way changes nothing.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tagpulse.sources.tables import folder_names, path_exists
+from tagpulse.sources.tables import folder_names, mounted_path, path_exists
+
+
+def folder_writer(target: str, key: str) -> Callable[[pa.Table], pa.Table]:
+    """Stores the rows of one key as the one file of its folder and returns the key.
+
+    A task that runs again replaces the file in one step.
+    """
+
+    def write(rows: pa.Table) -> pa.Table:
+        value = rows.column(key)[0].as_py()
+        folder = f"{target}/{key}={value}"
+        os.makedirs(folder, exist_ok=True)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        pq.write_table(rows.drop_columns([key]), unfinished)
+        os.replace(unfinished, f"{folder}/rows.parquet")
+        return pa.table({key: pa.array([value], pa.string())})
+
+    return write
+
+
+def folder_reader(target: str, key: str, columns: pa.Schema) -> Callable[[Iterator], Iterator]:
+    """Turns batches of live folders (``key`` and ``write``) into the rows that these hold."""
+
+    def rows_of(value: str | None, write: int) -> Iterator[pa.Table]:
+        folder = f"{target}/write={write}/{key}={value}"
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet") and name[0] not in "._":
+                rows = pq.ParquetFile(f"{folder}/{name}").read().select(columns.names).cast(columns)
+                yield rows.append_column(key, pa.repeat(pa.scalar(value, pa.string()), rows.num_rows))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tables = [t for folder in batch.to_pylist() for t in rows_of(folder[key], folder["write"])]
+            if tables:
+                yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    return read
 
 
 class LiveTable:
-    """``schema`` lists the stored columns; the string column ``key`` names each row's folder."""
+    """``schema`` lists the stored columns; the string column ``key`` names each row's folder.
+
+    ``small`` is for a great many folders of a few rows each, whose keys can be
+    folder names as they are. On a mounted disk, tasks then write and read the
+    folders themselves: no list of all files is made, and a folder costs a
+    fraction of what it costs through Spark's own writer.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "folder"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "folder", small: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.schema = StructType([f for f in schema.fields if f.name != key])
+        self.mounted = mounted_path(spark, f"{self.path}/rows") if small else None
 
     def _version(self) -> int:
         """Number of the newest complete list of live folders, 0 before the first write."""
@@ -46,14 +97,20 @@ class LiveTable:
         a key first.
         """
         before, number = self.folders(), self._version() + 1
-        while path_exists(self.spark, f"{self.path}/rows/write={number}"):  # left by a write that failed
+        while any(path_exists(self.spark, f"{self.path}/{used}{number}") for used in ("rows/write=", "written/")):  # left by a write that failed
             number += 1
         target = f"{self.path}/rows/write={number}"
-        # Nobody reads these folders yet, so tasks may move their files there themselves.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.partitionBy(self.key).parquet(target)
         names = [StructField(self.key, StringType())]
-        written = self.spark.read.schema(StructType([*self.schema.fields, *names])).parquet(target).select(self.key).distinct()
+        if self.mounted:
+            store = folder_writer(f"{self.mounted}/write={number}", self.key)
+            keyed = rows.where(F.col(self.key).isNotNull()).groupBy(self.key)
+            keyed.applyInArrow(store, StructType(names)).write.parquet(f"{self.path}/written/{number}")
+            written = self.spark.read.schema(StructType(names)).parquet(f"{self.path}/written/{number}")
+        else:
+            # Nobody reads these folders yet, so tasks may move their files there themselves.
+            writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            writer.partitionBy(self.key).parquet(target)
+            written = self.spark.read.schema(StructType([*self.schema.fields, *names])).parquet(target).select(self.key).distinct()
         gone = written if replaced is None else written.unionByName(replaced.select(self.key)).distinct()
         live = before.join(gone, self.key, "left_anti").unionByName(written.withColumn("write", F.lit(number).cast("long")))
         live.write.parquet(f"{self.path}/live/{number}")
@@ -63,6 +120,10 @@ class LiveTable:
         live = self.folders() if where is None else self.folders().where(where)
         if not self._version():
             return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField(self.key, StringType())]))
+        if self.mounted:
+            reader = folder_reader(self.mounted, self.key, to_arrow_schema(self.schema))
+            shared_out = live.repartition(self.spark.sparkContext.defaultParallelism)
+            return shared_out.mapInArrow(reader, StructType([*self.schema.fields, StructField(self.key, StringType())]))
         folders = [StructField("write", LongType()), StructField(self.key, StringType())]
         stored = self.spark.read.schema(StructType([*self.schema.fields, *folders])).parquet(f"{self.path}/rows")
         stored = stored if where is None else stored.where(where)

@@ -51,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as tasks can open it themselves, if it lies on a local or mounted disk."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toUri()
+    return str(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what a folder holds; none if it does not exist."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,7 @@
 """Arrival-interval history: cumulative results, storage and views."""
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,18 @@ def test_change_feed_last_rows_equal_totals(spark, sf001):
     got = sorted((r.topic, r.v.sentiment_sum, r.v.post_count) for r in latest.collect())
     want = sorted((r.topic, r.sentiment_sum, r.post_count) for r in topic_sentiment.topic_sentiment_normalized(spark, sf001).collect())
     assert got == want
+
+
+def test_ten_thousand_intervals_are_stored_in_folders_of_their_own(spark, tmp_path):
+    """A folder costs little enough for months of 2-second intervals."""
+    start = F.timestamp_seconds(F.lit(1_743_465_600) + 2 * F.col("id"))
+    rows = spark.range(10_000).select(start.alias("batch_start"), F.lit("chess").alias("topic"), "id", F.lit(2).cast("long").alias("n"), (F.col("id") / 2).alias("mean"))
+    rows = rows.toDF(*hist.RESULT_COLUMNS)
+    table = hist.HistoryTable(spark, str(tmp_path))
+    began = time.monotonic()
+    table.write(rows)
+    assert table.read().exceptAll(rows).count() == 0 and table.read().count() == 10_000
+    assert time.monotonic() - began < 60
+    assert len(list(tmp_path.glob("rows/*/interval=*"))) == 10_000
+    one = spark.read.parquet(f"{tmp_path}/rows/write=1/interval=20250401T000004")
+    assert one.collect() == rows.where("sentiment_sum = 2").collect()
