@@ -62,6 +62,7 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     block's result is checkpointed, and the loop stops once the block's
     last round changed no rank by more than ``tolerance``.
     """
+    arcs = _cut(arcs)
     out_weight = arcs.groupBy("src").agg(F.sum("weight").alias("_w"))
     shares = _cut(arcs.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")))
     nodes = shares.select(F.col("src").alias("node")).distinct()
@@ -97,6 +98,7 @@ def propagate_labels(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
     round decide from the labels at its start. Returns (node, topic,
     priority, round) for every labelled node, seeds with round 0.
     """
+    arcs = _cut(arcs)  # counted from the posts once, not in every round
     graph_nodes = arcs.select(F.col("src").alias("node")).distinct()
     labels = _cut(seeds.join(graph_nodes, "node").select("node", "topic", "priority", F.lit(0).alias("round")))
     for r in count(1):

@@ -79,3 +79,19 @@ def test_graph_jobs_on_stored_posts(spark, sf001):
     assert ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1.0, abs=1e-9)
     expansion = graph_jobs.topic_dictionary_expansion(spark, sf001)
     assert expansion.where(F.col("round") < 1).count() == 0
+
+
+@pytest.mark.parametrize("job", ["propagate_labels", "page_rank"])
+def test_arcs_are_computed_once(spark, job):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    known = arcs(spark)
+    seeds = spark.createDataFrame([("a", "chess", 1)], "node string, topic string, priority int")
+    graph_job = getattr(graph, job)
+    graph_job(known.mapInArrow(counted, known.schema), *([seeds] if job == "propagate_labels" else [])).collect()
+    assert computed.value == 2 * len(EDGES)
