@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.common import WORD_SPACE, let, stored, words_of
+from tagpulse.functions.text import let
+from tagpulse.llm.common import WORD_SPACE, stored, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5

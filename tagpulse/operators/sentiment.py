@@ -48,10 +48,14 @@ class RuleConstants:
 DEFAULTS = RuleConstants()
 
 
-def shouted(cleaned: str) -> Callable[[Column], Column]:
-    """Test for a token in capitals within a text that is not all in capitals."""
-    mixed = F.col(cleaned) != F.upper(cleaned)
-    return lambda t: mixed & (t == F.upper(t)) & (t != F.lower(t))
+def not_all_capitals(cleaned: str) -> Column:
+    """Whether capitals stand out in a text. It reads the whole text, so compute it once per text, not per token."""
+    return F.col(cleaned) != F.upper(cleaned)
+
+
+def shouted(standing_out: Column) -> Callable[[Column], Column]:
+    """Test for a token in capitals, within a text where these stand out."""
+    return lambda t: standing_out & (t == F.upper(t)) & (t != F.lower(t))
 
 
 def emphasis(text: str, c: RuleConstants = DEFAULTS) -> Column:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines, split_tokens, word_tokens
+from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines, let, split_tokens, word_tokens
 from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
 from tagpulse.operators.matching import TAGS, WORDS, matched, tokens, topics_found, words_found
-from tagpulse.operators.sentiment import compound_score, emphasis, polarity, shouted, word_sum
+from tagpulse.operators.sentiment import compound_score, emphasis, not_all_capitals, polarity, shouted, word_sum
 
 
 def posts_to_lines(posts: DataFrame, keep: list = (), text: str = "text") -> DataFrame:
@@ -33,7 +33,9 @@ def found_units(
         keys.append(tokens(split_tokens("_cleaned") if strict else extract_hashtags(text), TAGS))
         lookup = dictionary.tags(strict)
     if lexicon is not None:
-        keys.append(tokens(word_tokens("_cleaned"), WORDS, shouted("_cleaned") if modifiers else None))
+        spoken = word_tokens("_cleaned")
+        loud = let(not_all_capitals("_cleaned"), lambda out: tokens(spoken, WORDS, shouted(out)))
+        keys.append(loud if modifiers else tokens(spoken, WORDS))
         words = lexicon.words(modifiers)
         lookup = words if lookup is None else lookup.unionByName(words)
     marks = emphasis(text) if modifiers else F.lit(0.0)

@@ -1,9 +1,11 @@
 """Topic matching and sentiment scoring against brute-force Python."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.operators.lookups import Lexicon, TopicDictionary
+from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
 from tagpulse.operators.units import normalized_units, strict_units
 from tagpulse.plans import inputs
 
@@ -131,3 +133,14 @@ def test_rule_based_topic_sentiment_brute_force(spark, sf0001):
         totals[topic] = (s + (c > 0) - (c < 0), n + 1)
     got = {r.topic: (r.sentiment_sum, r.post_count) for r in topic_sentiment_rule_based(spark, sf0001).collect()}
     assert got == totals
+
+
+def test_a_long_text_costs_no_more_per_word(spark):
+    """A made-up text of 50,000 words, the last one in capitals."""
+    text = F.concat(F.repeat(F.lit("déjà "), 49_999), F.when(F.col("id") == 0, "GOOD"))
+    lexicon = Lexicon(spark.createDataFrame([("good", 1.9)], "word string, valence double"))
+    modifiers = Modifiers(spark.createDataFrame([("not", "negation", -0.74)], "word string, kind string, weight double"))
+    began = time.monotonic()
+    [row] = normalized_units(spark.range(1).select(text.alias("text")), None, lexicon, modifiers=modifiers).collect()
+    assert time.monotonic() - began < 30
+    assert row.score == pytest.approx(2.633 / (2.633**2 + 15) ** 0.5)
