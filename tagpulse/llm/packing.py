@@ -177,15 +177,14 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, place: str | N
             found[:, at] = spread.locate(int(np.searchsorted(present, w)), rank.to_numpy(np.int64)[at])
         return pd.DataFrame({"sequence_id": found[0], "slot": found[1]})
 
-    @F.pandas_udf("int")
-    def width_class(length: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(ends, length.to_numpy()))
+    classes = ",".join(map(str, np.searchsorted(ends, np.arange(capacity + 1))))  # of every length, from 0
+    width = F.get(F.split(F.lit(classes), ",").cast("array<int>"), F.col("length").cast("int"))
 
     if place:
         order, slices = [place, "start"], F.struct(F.col(place)["file"], F.floor(F.col(place)["row"] / _SLICE_ROWS))
     else:
         order, slices = ["doc_id", "start"], slices_for(total)
-    ranked = running_total(pieces.withColumn("_width", width_class("length")), ["_width"], order, slices, name="_rank")
+    ranked = running_total(pieces.withColumn("_width", width), ["_width"], order, slices, name="_rank")
     placed = ranked.withColumn("_at", locate("_width", "_rank")).select(*pieces.columns, "_at.sequence_id", F.col("_at.slot").alias("_slot"))
     before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("_slot")

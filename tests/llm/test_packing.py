@@ -69,3 +69,10 @@ def test_pieces_rebuild_every_document(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.assign_sequences(stored(packing.token_pieces(docs, TOKENIZER), "test_pieces")).collect() == []
+
+
+def test_placing_pieces_starts_python_once(spark):
+    """Every further Python step in a plan starts its own workers, whose memory adds up."""
+    pieces = stored(spark.createDataFrame([(1, 0, 2048), (1, 2048, 5), (2, 0, 70)], "doc_id long, start long, length long"), "pieces")
+    plan = packing.assign_sequences(pieces)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
