@@ -20,6 +20,10 @@ WHITESPACE_CLASS = (
     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same without U+0020, which cleaning would replace by itself. The ranges in
+# front settle most characters at once.
+_REPLACED_SPACE = r"[\x{09}-\x{1F}\x{85}-\x{3000}&&" + WHITESPACE_CLASS + "]"
+
 # ASCII apostrophe and any Unicode decimal digit (general category Nd).
 _DELETED_BY_CLEANING = r"['\p{Nd}]"
 
@@ -53,7 +57,7 @@ def clean_text(text) -> Column:
     idempotent. Case and other punctuation stay. Null stays null.
     """
     deleted = F.regexp_replace(_col(text), _DELETED_BY_CLEANING, "")
-    return F.regexp_replace(deleted, WHITESPACE_CLASS, " ")
+    return F.regexp_replace(deleted, _REPLACED_SPACE, " ")
 
 
 def strip_punctuation(text) -> Column:
@@ -69,7 +73,7 @@ def split_tokens(cleaned) -> Column:
 
 def word_tokens(cleaned) -> Column:
     """Split on single spaces and drop empty tokens."""
-    return F.filter(F.split(_col(cleaned), " "), lambda t: t != "")
+    return F.array_remove(F.split(_col(cleaned), " "), "")
 
 
 def extract_hashtags(text) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import extract_hashtags
 from tagpulse.operators.lookups import Subscription
-from tagpulse.operators.matching import TAGS, entries, matched, tokens
+from tagpulse.operators.matching import TAGS, entries, matched
 
 
 CELL = 10  # degrees
@@ -120,5 +120,5 @@ def substring_flags(posts: DataFrame, tags: DataFrame, keep: list) -> DataFrame:
     starts = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=([{first}].{{0,{facts.lengths[-1] - 1}}}))"), 1)
     prefixes = F.array_distinct(F.flatten(F.transform(starts, lambda s: F.transform(F.lit(facts.lengths), lambda n: F.substring(s, F.lit(1), n)))))
     known = entries(tags.select(F.col("tag").alias("key"), F.lit("").alias("topic")).distinct(), TAGS)
-    found = matched(posts, [*keep, F.col("text").isNull().alias("_null")], tokens(prefixes, TAGS), known)
+    found = matched(posts, [*keep, F.col("text").isNull().alias("_null")], {TAGS: prefixes}, known)
     return found.select(*keep, F.when(~F.col("_null"), F.size("found") > 0).alias("flagged"))

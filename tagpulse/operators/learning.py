@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import HASHTAG_PATTERN, clean_text, extract_hashtags, word_tokens
 from tagpulse.operators.lookups import Lexicon, TopicDictionary
-from tagpulse.operators.matching import TAGS, WORDS, matched, tokens, topics_found, words_found
+from tagpulse.operators.matching import TAGS, WORDS, matched, topics_found, words_found
 from tagpulse.operators.sentiment import word_sum
 
 # Runs of letters, numbers or underscores: the words of a post.
@@ -31,7 +31,7 @@ def labelled_features(posts: DataFrame, dictionary: TopicDictionary) -> DataFram
     """
     words = F.regexp_extract_all(F.regexp_replace(F.lower("text"), HASHTAG_PATTERN, " "), F.lit(_WORD), 0)
     tags = extract_hashtags("text")
-    found = matched(posts, ["post_id", words.alias("words"), tags.alias("tags")], tokens(tags, TAGS), dictionary.tags(strict=False))
+    found = matched(posts, ["post_id", words.alias("words"), tags.alias("tags")], {TAGS: tags}, dictionary.tags(strict=False))
     own = F.transform("found", lambda x: x["key"])
     return found.select("post_id", F.get(topics_found(), 0).alias("labelled_topic"), F.concat("words", F.filter("tags", lambda t: ~F.array_contains(own, t))).alias("features_text"))
 
@@ -70,7 +70,7 @@ def induce_valences(posts: DataFrame, lexicon: Lexicon, min_posts: int = 20, pri
     """
     own = F.array_distinct(F.transform(word_tokens(clean_text("text")), lambda t: F.regexp_replace(F.lower(t), _OUTER_MARKS, "")))
     keep = [F.filter(own, lambda w: F.regexp_like(w, F.lit(r"^\p{L}{2,}$"))).alias("own")]
-    found = matched(posts, keep, tokens(word_tokens(clean_text("text")), WORDS), lexicon.words())
+    found = matched(posts, keep, {WORDS: word_tokens(clean_text("text"))}, lexicon.words())
     scored = found.where(F.size("found") > 0).withColumn("_words", words_found())
     context = scored.select((word_sum("_words") / F.size("_words")).alias("context"), F.explode("own").alias("word"))
     stats = context.groupBy("word").agg(F.count(F.lit(1)).alias("posts"), F.sum("context").alias("_sum"))

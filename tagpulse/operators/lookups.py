@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.operators.matching import TAGS, WORDS, entries
+from tagpulse.operators.matching import TAGS, WORDS, entries, short_list
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class TopicDictionary:
 
     table: DataFrame
 
+    @cached_property
+    def short_list(self) -> list[str] | None:
+        return short_list(self.table, "tag")
+
     @cached_property
     def topics(self) -> list[str]:
         """Topic names in priority order, one per topic however many tags there are."""
@@ -46,6 +50,10 @@ class Lexicon:
 
     table: DataFrame
 
+    @cached_property
+    def short_list(self) -> list[str] | None:
+        return short_list(self.table, "word")
+
     def words(self, modifiers: Modifiers | None = None) -> DataFrame:
         """``key``, word and valence, with what ``modifiers`` say about the same words."""
         words = self.table.select(F.col("word").alias("key"), "word", F.col("valence").cast("double").alias("valence"))
@@ -58,6 +66,10 @@ class Modifiers:
 
     table: DataFrame
 
+    @cached_property
+    def short_list(self) -> list[str] | None:
+        return short_list(self.table, "word")
+
     def words(self) -> DataFrame:
         """One row per word: its degree weight (a dampener's before a booster's), negation
         factor, and the factors for the words before and after it."""

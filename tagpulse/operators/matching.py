@@ -5,7 +5,8 @@ with the lookup table, and what they matched is gathered again per unit. Only a
 row number and the columns that the caller keeps travel with the tokens, never
 the text. Spark broadcasts a small lookup table; a large one is shuffled by
 token, and adaptive execution splits the partition of a token that many posts
-hold.
+hold. If the lookup tables are short, tokens that they do not hold are left out
+before the join.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import strip_ascii_punctuation
+from tagpulse.operators.sentiment import shouted
 
 TAGS, WORDS = "tag", "word"
+SHORT = 10_000  # rows up to which a lookup table is short
 # What a lookup table can say about a token.
 ENTRY = {"topic": "string", "word": "string", "valence": "double", "degree": "double", "negation": "double", "before": "double", "after": "double"}
 
@@ -26,26 +29,40 @@ def entries(table: DataFrame, kind: str) -> DataFrame:
     return table.select(F.lit(kind).alias("list"), "key", *values)
 
 
-def tokens(values: Column, kind: str, loud=None) -> Column:
-    """Keys to look up in the tables of one kind; ``loud`` marks shouted tokens."""
-    return F.transform(
-        values, lambda t: F.struct(F.lit(kind).alias("list"), t.alias("token"), (loud(t) if loud else F.lit(False)).alias("loud"))
-    )
+def short_list(table: DataFrame, column: str) -> list[str] | None:
+    """The keys that a short lookup table may have, as written and in lower case; None for a longer table."""
+    rows = table.select(column, F.lower(column)).limit(SHORT + 1).collect()
+    return None if len(rows) > SHORT else sorted({key for row in rows for key in row if key is not None})
 
 
-def matched(units: DataFrame, keep: list, keys: Column, lookup: DataFrame) -> DataFrame:
+def matched(
+    units: DataFrame, keep: list, keys: dict[str, Column], lookup: DataFrame, standing_out: Column | None = None, known: list[str] | None = None, needed: str | None = None
+) -> DataFrame:
     """The ``keep`` columns of every unit and ``found``: what its keys matched, in their order.
 
-    ``keys`` is built by ``tokens`` (several arrays may be concatenated);
-    ``lookup`` is a union of ``entries``. Keys are compared in lower case. A word
-    is looked up as written and without the ASCII punctuation around it; an
-    entry found both ways appears twice, the written form first. A unit without
-    keys, or with none that match, has an empty array.
+    ``keys`` holds an array of tokens for ``TAGS``, ``WORDS`` or both, tags
+    first; ``lookup`` is a union of ``entries``. Keys are compared in lower case.
+    A word is looked up as written and without the ASCII punctuation around it;
+    an entry found both ways appears twice, the written form first. A unit
+    without keys, or with none that match, has an empty array.
+
+    ``standing_out`` tells of each unit whether capitals mark a word as shouted.
+    ``known`` lists all keys of a short ``lookup`` (``short_list``). Units
+    without a token of the kind ``needed`` are left out.
     """
-    numbered = units.select(*keep, F.monotonically_increasing_id().alias("_unit"), keys.alias("_keys"))  # before rows are multiplied
-    rows = numbered.select("_unit", F.struct(numbered.columns[:-1]).alias("_kept"), F.posexplode_outer("_keys").alias("_at", "_k"))
-    low = F.lower("_k.token")
-    rows = rows.select("_unit", "_kept", "_at", "_k.list", "_k.loud", low.alias("_low"), F.when(F.col("_k.list") == WORDS, strip_ascii_punctuation(low)).otherwise(low).alias("_bare"))
+    if needed:
+        units = units.where(F.size(keys[needed]) > 0)
+    out = F.lit(False) if standing_out is None else standing_out
+    tags = F.size(keys[TAGS]) if TAGS in keys else F.lit(0)
+    numbered = units.select(*keep, F.monotonically_increasing_id().alias("_unit"), out.alias("_out"), tags.alias("_tags"), F.concat(*keys.values()).alias("_keys"))  # before rows are multiplied
+    kept = F.struct(numbered.columns[:-3]).alias("_kept")
+    rows = numbered.select("_unit", "_out", "_tags", kept, F.posexplode_outer("_keys").alias("_at", "_token"))
+    kind = F.when(F.col("_at") < F.col("_tags"), TAGS).otherwise(WORDS)
+    rows = rows.select("_unit", "_kept", "_at", kind.alias("list"), shouted("_token", "_out").alias("loud"), F.lower("_token").alias("_low"))
+    rows = rows.withColumn("_bare", F.when(F.col("list") == WORDS, strip_ascii_punctuation("_low")).otherwise(F.col("_low")))
+    first = F.coalesce("_at", F.lit(0)) == 0  # stays, so that no unit is lost
+    if known is not None:
+        rows = rows.where(first | F.col("_low").isin(known) | F.col("_bare").isin(known))
     both = F.array(
         F.struct(F.col("_low").alias("key"), F.lit(False).alias("bare")),
         F.struct(F.col("_bare").alias("key"), F.lit(True).alias("bare")),
@@ -54,7 +71,7 @@ def matched(units: DataFrame, keep: list, keys: Column, lookup: DataFrame) -> Da
     alone = F.array(F.struct(F.coalesce("_low", F.concat(F.lit("\n"), F.col("_unit").cast("string"))).alias("key"), F.lit(True).alias("bare")))
     rows = rows.select("_unit", "_kept", "_at", "list", "loud", F.inline(F.when(F.col("_low") != F.col("_bare"), both).otherwise(alone)))
     joined = rows.join(lookup.withColumn("_hit", F.lit(True)), ["list", "key"], "left")
-    joined = joined.where(F.col("_hit") | (F.coalesce("_at", F.lit(0)) == 0))  # the first key stays, so that no unit is lost
+    joined = joined.where(F.col("_hit") | first)
     hit = F.when(F.col("_hit"), F.struct(F.col("_at").alias("at"), "bare", "loud", "key", *ENTRY))
     found = joined.groupBy("_unit").agg(F.first("_kept").alias("_kept"), F.array_sort(F.collect_list(hit)).alias("found"))
     return found.select("_kept.*", "found").drop("_unit")

@@ -14,7 +14,6 @@ much shorter than the post.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -53,9 +52,10 @@ def not_all_capitals(cleaned: str) -> Column:
     return F.col(cleaned) != F.upper(cleaned)
 
 
-def shouted(standing_out: Column) -> Callable[[Column], Column]:
-    """Test for a token in capitals, within a text where these stand out."""
-    return lambda t: standing_out & (t == F.upper(t)) & (t != F.lower(t))
+def shouted(token: str, standing_out: str) -> Column:
+    """Whether a token is in capitals, within a text where these stand out."""
+    t = F.col(token)
+    return F.col(standing_out) & (t == F.upper(t)) & (t != F.lower(t))
 
 
 def emphasis(text: str, c: RuleConstants = DEFAULTS) -> Column:

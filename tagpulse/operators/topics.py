@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, extract_hashtags
 from tagpulse.operators.lookups import TopicDictionary
-from tagpulse.operators.matching import TAGS, matched, tokens, topics_found
+from tagpulse.operators.matching import TAGS, matched, topics_found
 
 
 def topics_mentioned(posts: DataFrame, dictionary: TopicDictionary, keep: list) -> DataFrame:
     """``keep`` and ``topics``: all topics whose tags a post holds, sorted. A tag of two topics adds both."""
-    found = matched(posts, keep, tokens(extract_hashtags("text"), TAGS), dictionary.all_tags())
+    found = matched(posts, keep, {TAGS: extract_hashtags("text")}, dictionary.all_tags())
     return found.withColumn("topics", F.array_sort(F.array_distinct(topics_found()))).drop("found")
 
 

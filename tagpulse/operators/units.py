@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines, let, split_tokens, word_tokens
+from tagpulse.functions.text import clean_text, extract_hashtags, frame_lines, split_tokens, word_tokens
 from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
-from tagpulse.operators.matching import TAGS, WORDS, matched, tokens, topics_found, words_found
-from tagpulse.operators.sentiment import compound_score, emphasis, not_all_capitals, polarity, shouted, word_sum
+from tagpulse.operators.matching import TAGS, WORDS, matched, topics_found, words_found
+from tagpulse.operators.sentiment import compound_score, emphasis, not_all_capitals, polarity, word_sum
 
 
 def posts_to_lines(posts: DataFrame, keep: list = (), text: str = "text") -> DataFrame:
@@ -24,28 +24,38 @@ def posts_to_lines(posts: DataFrame, keep: list = (), text: str = "text") -> Dat
 
 
 def found_units(
-    units: DataFrame, text: str, keep: list, dictionary: TopicDictionary | None, lexicon: Lexicon | None, modifiers: Modifiers | None = None, strict: bool = False
+    units: DataFrame, text: str, keep: list, dictionary: TopicDictionary | None, lexicon: Lexicon | None, modifiers: Modifiers | None = None, strict: bool = False, matched_only: bool = False
 ) -> DataFrame:
-    """``keep``, ``_null`` (whether the text is), ``_emphasis`` and ``found`` of every unit."""
+    """``keep``, ``_null`` (whether the text is), ``_emphasis`` and ``found`` of every unit.
+
+    With ``matched_only`` units without a hashtag or token to give them a topic are left out.
+    """
     cleaned = units.withColumn("_cleaned", clean_text(text))
-    keys, lookup = [], None
+    keys, lookup = {}, None
     if dictionary is not None:
-        keys.append(tokens(split_tokens("_cleaned") if strict else extract_hashtags(text), TAGS))
+        keys[TAGS] = split_tokens("_cleaned") if strict else extract_hashtags(text)
         lookup = dictionary.tags(strict)
     if lexicon is not None:
-        spoken = word_tokens("_cleaned")
-        loud = let(not_all_capitals("_cleaned"), lambda out: tokens(spoken, WORDS, shouted(out)))
-        keys.append(loud if modifiers else tokens(spoken, WORDS))
+        keys[WORDS] = word_tokens("_cleaned")
         words = lexicon.words(modifiers)
         lookup = words if lookup is None else lookup.unionByName(words)
     marks = emphasis(text) if modifiers else F.lit(0.0)
-    return matched(cleaned, [*keep, F.col(text).isNull().alias("_null"), marks.alias("_emphasis")], F.concat(*keys), lookup)
+    short = [table.short_list for table in (dictionary, lexicon, modifiers) if table is not None]
+    return matched(
+        cleaned,
+        [*keep, F.col(text).isNull().alias("_null"), marks.alias("_emphasis")],
+        keys,
+        lookup,
+        standing_out=not_all_capitals("_cleaned") if modifiers else None,
+        known=None if None in short else sum(short, []),
+        needed=TAGS if matched_only else None,
+    )
 
 
 def _scored(
     units: DataFrame, text: str, keep: list, dictionary: TopicDictionary | None, lexicon: Lexicon | None, modifiers: Modifiers | None, strict: bool, matched_only: bool
 ) -> DataFrame:
-    found = found_units(units, text, list(keep), dictionary, lexicon, modifiers, strict)
+    found = found_units(units, text, list(keep), dictionary, lexicon, modifiers, strict, matched_only and dictionary is not None)
     out = [c for c in found.columns if c not in ("_null", "_emphasis", "found")]
     if dictionary is not None:
         found = found.withColumn("topic", F.get(topics_found(), 0))

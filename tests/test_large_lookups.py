@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import extract_hashtags
-from tagpulse.operators import aggregates, filters
-from tagpulse.operators.lookups import Lexicon, TopicDictionary
+from tagpulse.operators import aggregates, filters, matching
+from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
 from tagpulse.operators.units import normalized_units
 from tagpulse.plans import streams, topic_sentiment
 
@@ -48,6 +48,24 @@ def test_shuffled_join_equals_broadcast_join(spark, odd):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_long_tables_equal_short_ones(spark, odd, monkeypatch):
+    posts, tags, words, more = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("feed_posts", "topic_tags", "lexicon", "valence_modifiers"))
+
+    def units(matched_only):
+        found = normalized_units(posts, TopicDictionary(tags), Lexicon(words), keep=["post_id"], matched_only=matched_only, modifiers=Modifiers(more))
+        return sortable(found.collect())
+
+    short = units(True), units(False)
+    monkeypatch.setattr(matching, "SHORT", 0)
+    assert (units(True), units(False)) == short
+
+
+def test_short_tables_leave_few_tokens_to_join(spark, sf0001):
+    plan = topic_sentiment.topic_sentiment_rule_based(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    join = plan.index("Join [list")
+    assert "INSET" in plan[join:]
+
+
 def test_texts_do_not_travel_with_the_tokens(spark, sf0001):
     posts = spark.read.parquet(f"{sf0001}/feed_posts.parquet")
     tags, words = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("topic_tags", "lexicon"))

@@ -107,3 +107,10 @@ def test_time_buckets_ignore_session_zone(spark):
         assert row.h == 1743552000000000 + 5 * MICROS_PER_HOUR
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cleaning_replaces_every_white_space_character_and_no_other(spark):
+    codes = spark.range(1, 0x3100).where("id != 39")
+    cleaned = codes.select("id", T.clean_text(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')")).alias("c"))
+    spaces = [r["id"] for r in cleaned.where("c = ' '").orderBy("id").collect()]
+    assert spaces == [*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
