@@ -76,8 +76,10 @@ def topic_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     compared as fractions, so equal ones prefer neither.
     """
     posts = inputs.posts(spark, data_dir, ["post_id", "received_at", "author_id", "text"])
-    units = rule_based_units(spark, posts, data_dir, keep=["post_id", "received_at", "author_id"], matched_only=False)
-    once = first_received(units.drop("score")).where(F.col("topic").isNotNull())
+    units = rule_based_units(spark, posts, data_dir, keep=["post_id", "received_at", "author_id"]).drop("score")
+    first = inputs.posts(spark, data_dir, ["post_id", "received_at"]).groupBy("post_id").agg(F.min("received_at").alias("received_at"))
+    # Only posts with a topic are scored; a later delivery with one does not count.
+    once = units.join(first, ["post_id", "received_at"]).dropDuplicates(["post_id"])
     felt = once.groupBy("author_id", "topic").agg(F.sum("polarity").alias("total"), F.count(F.lit(1)).alias("n"))
     topics = felt.groupBy("author_id").agg(F.array_sort(F.collect_list(F.struct("topic", "total", "n"))).alias("topics"))  # one entry per topic
     pairs = topics.select(F.explode(unordered_pairs(F.col("topics"))).alias("p"))

@@ -63,6 +63,23 @@ def test_head_to_head(spark, odd, scored):
     assert got == expected
 
 
+def test_head_to_head_takes_the_first_delivery(spark, sf0001, tmp_path):
+    """Made-up posts: the second one only has a topic in its later delivery."""
+    rows = spark.read.parquet(f"{sf0001}/topic_tags.parquet").orderBy("priority").collect()
+    one, other = rows[0], next(r for r in rows if r.topic != rows[0].topic)
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+
+    def pairs(name, second):
+        posts = [(1, early, 7, one.tag), (1, early, 7, one.tag), (2, early, 7, second), (2, late, 7, other.tag)]
+        spark.createDataFrame(posts, "post_id long, received_at timestamp, author_id long, text string").write.parquet(f"{tmp_path}/{name}/feed_posts.parquet")
+        for table in ("topic_tags", "lexicon", "valence_modifiers"):
+            spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return [(r.accounts, r.prefer_a, r.prefer_b) for r in reports.topic_head_to_head(spark, f"{tmp_path}/{name}").collect()]
+
+    assert pairs("without", "no topic yet") == []
+    assert pairs("with", other.tag) == [(1, 0, 0)]
+
+
 def test_trend_digest(spark, odd, scored):
     posts = {r.post_id: (r, p) for r, _, p in scored[0]}
     users, held = defaultdict(set), defaultdict(list)
