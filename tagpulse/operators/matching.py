@@ -5,8 +5,8 @@ with the lookup table, and what they matched is gathered again per unit. Only a
 row number and the columns that the caller keeps travel with the tokens, never
 the text. Spark broadcasts a small lookup table; a large one is shuffled by
 token, and adaptive execution splits the partition of a token that many posts
-hold. If the lookup tables are short, tokens that they do not hold are left out
-before the join.
+hold. Tokens that a short lookup table does not hold are left out before they
+become rows.
 """
 
 from __future__ import annotations
@@ -35,8 +35,25 @@ def short_list(table: DataFrame, column: str) -> list[str] | None:
     return None if len(rows) > SHORT else sorted({key for row in rows for key in row if key is not None})
 
 
+def _listed(token: Column, kind: str, known: list[str]) -> Column:
+    """Whether ``known`` holds the token in lower case or, for a word, without the punctuation around it."""
+    low = F.lower(token)
+    return low.isin(known) | strip_ascii_punctuation(low).isin(known) if kind == WORDS else low.isin(known)
+
+
+def _placed(tokens: Column, kind: str, offset: Column, known: list[str] | None) -> Column:
+    """The tokens with their places, counted from ``offset``; only those that ``known`` holds, if given."""
+
+    def place(token: Column, i: Column) -> Column:
+        placed = F.struct((i + offset).alias("at"), F.lit(kind).alias("list"), token.alias("token"))
+        return placed if known is None else F.when(_listed(token, kind, known), placed)
+
+    placed = F.transform(tokens, place)
+    return placed if known is None else F.array_compact(placed)
+
+
 def matched(
-    units: DataFrame, keep: list, keys: dict[str, Column], lookup: DataFrame, standing_out: Column | None = None, known: list[str] | None = None, needed: str | None = None
+    units: DataFrame, keep: list, keys: dict[str, Column], lookup: DataFrame, standing_out: Column | None = None, known: dict[str, list[str] | None] | None = None, needed: str | None = None
 ) -> DataFrame:
     """The ``keep`` columns of every unit and ``found``: what its keys matched, in their order.
 
@@ -47,33 +64,34 @@ def matched(
     without keys, or with none that match, has an empty array.
 
     ``standing_out`` tells of each unit whether capitals mark a word as shouted.
-    ``known`` lists all keys of a short ``lookup`` (``short_list``). Units
-    without a token of the kind ``needed`` are left out.
+    ``known`` lists all keys of a kind whose lookup table is short
+    (``short_list``). Units that cannot match a token of the kind ``needed`` are
+    left out, before the rest of their text is looked at.
     """
+    known = known or {}
     if needed:
-        units = units.where(F.size(keys[needed]) > 0)
+        listed = known.get(needed)
+        units = units.where(F.size(keys[needed]) > 0 if listed is None else F.exists(keys[needed], lambda t: _listed(t, needed, listed)))
     out = F.lit(False) if standing_out is None else standing_out
-    tags = F.size(keys[TAGS]) if TAGS in keys else F.lit(0)
-    numbered = units.select(*keep, F.monotonically_increasing_id().alias("_unit"), out.alias("_out"), tags.alias("_tags"), F.concat(*keys.values()).alias("_keys"))  # before rows are multiplied
-    kept = F.struct(numbered.columns[:-3]).alias("_kept")
-    rows = numbered.select("_unit", "_out", "_tags", kept, F.posexplode_outer("_keys").alias("_at", "_token"))
-    kind = F.when(F.col("_at") < F.col("_tags"), TAGS).otherwise(WORDS)
-    rows = rows.select("_unit", "_kept", "_at", kind.alias("list"), shouted("_token", "_out").alias("loud"), F.lower("_token").alias("_low"))
+    names = {kind: f"_{kind}s" for kind in keys}
+    numbered = units.select(*keep, F.monotonically_increasing_id().alias("_unit"), out.alias("_out"), *[tokens.alias(names[kind]) for kind, tokens in keys.items()])  # before rows are multiplied
+    kept = F.struct([c for c in numbered.columns if c not in ("_out", *names.values())]).alias("_kept")
+    offsets = {TAGS: F.lit(0), WORDS: F.greatest(F.size(names[TAGS]), F.lit(0)) if TAGS in keys else F.lit(0)}
+    placed = [F.coalesce(_placed(F.col(name), kind, offsets[kind], known.get(kind)), F.array()) for kind, name in names.items()]
+    rows = numbered.select("_unit", "_out", kept, F.posexplode_outer(F.concat(*placed)).alias("_nth", "_key"))
+    rows = rows.select("_unit", "_kept", "_nth", F.col("_key.at").alias("_at"), F.col("_key.list").alias("list"), shouted("_key.token", "_out").alias("loud"), F.lower("_key.token").alias("_low"))
     rows = rows.withColumn("_bare", F.when(F.col("list") == WORDS, strip_ascii_punctuation("_low")).otherwise(F.col("_low")))
-    first = F.coalesce("_at", F.lit(0)) == 0  # stays, so that no unit is lost
-    if known is not None:
-        rows = rows.where(first | F.col("_low").isin(known) | F.col("_bare").isin(known))
     both = F.array(
         F.struct(F.col("_low").alias("key"), F.lit(False).alias("bare")),
         F.struct(F.col("_bare").alias("key"), F.lit(True).alias("bare")),
     )
     # A unit without keys must not meet all others like it in one task.
     alone = F.array(F.struct(F.coalesce("_low", F.concat(F.lit("\n"), F.col("_unit").cast("string"))).alias("key"), F.lit(True).alias("bare")))
-    rows = rows.select("_unit", "_kept", "_at", "list", "loud", F.inline(F.when(F.col("_low") != F.col("_bare"), both).otherwise(alone)))
+    rows = rows.select("_unit", "_kept", "_nth", "_at", "list", "loud", F.inline(F.when(F.col("_low") != F.col("_bare"), both).otherwise(alone)))
     joined = rows.join(lookup.withColumn("_hit", F.lit(True)), ["list", "key"], "left")
-    joined = joined.where(F.col("_hit") | first)
+    joined = joined.where(F.col("_hit") | (F.coalesce("_nth", F.lit(0)) == 0))  # the first row stays, so that no unit is lost
     hit = F.when(F.col("_hit"), F.struct(F.col("_at").alias("at"), "bare", "loud", "key", *ENTRY))
-    found = joined.groupBy("_unit").agg(F.first("_kept").alias("_kept"), F.array_sort(F.collect_list(hit)).alias("found"))
+    found = joined.groupBy("_unit").agg(F.first("_kept").alias("_kept"), F.sort_array(F.collect_list(hit)).alias("found"))
     return found.select("_kept.*", "found").drop("_unit")
 
 

@@ -61,8 +61,8 @@ def shouted(token: str, standing_out: str) -> Column:
 def emphasis(text: str, c: RuleConstants = DEFAULTS) -> Column:
     """What the exclamation and question marks of a text add to the size of its score."""
     t = F.col(text)
-    exclamations = F.least(F.length(t) - F.length(F.translate(t, "!", "")), F.lit(c.max_exclamations))
-    questions = F.length(t) - F.length(F.translate(t, "?", ""))
+    exclamations = F.least(F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit(""))), F.lit(c.max_exclamations))
+    questions = F.length(t) - F.length(F.replace(t, F.lit("?"), F.lit("")))
     asked = F.when(questions > 1, F.least(questions, F.lit(c.max_questions)) * F.lit(c.question_increment)).otherwise(F.lit(0.0))
     return exclamations * F.lit(c.exclamation_increment) + asked
 

@@ -28,7 +28,7 @@ def found_units(
 ) -> DataFrame:
     """``keep``, ``_null`` (whether the text is), ``_emphasis`` and ``found`` of every unit.
 
-    With ``matched_only`` units without a hashtag or token to give them a topic are left out.
+    With ``matched_only`` units without a hashtag or token that may give them a topic are left out.
     """
     cleaned = units.withColumn("_cleaned", clean_text(text))
     keys, lookup = {}, None
@@ -40,14 +40,17 @@ def found_units(
         words = lexicon.words(modifiers)
         lookup = words if lookup is None else lookup.unionByName(words)
     marks = emphasis(text) if modifiers else F.lit(0.0)
-    short = [table.short_list for table in (dictionary, lexicon, modifiers) if table is not None]
+    known = {TAGS: dictionary.short_list} if dictionary is not None else {}
+    if lexicon is not None:
+        short = [table.short_list for table in (lexicon, modifiers) if table is not None]
+        known[WORDS] = None if None in short else sum(short, [])
     return matched(
         cleaned,
         [*keep, F.col(text).isNull().alias("_null"), marks.alias("_emphasis")],
         keys,
         lookup,
         standing_out=not_all_capitals("_cleaned") if modifiers else None,
-        known=None if None in short else sum(short, []),
+        known=known,
         needed=TAGS if matched_only else None,
     )
 

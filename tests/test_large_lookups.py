@@ -7,7 +7,7 @@ from tagpulse.functions.text import extract_hashtags
 from tagpulse.operators import aggregates, filters, matching
 from tagpulse.operators.lookups import Lexicon, Modifiers, TopicDictionary
 from tagpulse.operators.units import normalized_units
-from tagpulse.plans import streams, topic_sentiment
+from tagpulse.plans import reports, streams, topic_sentiment
 
 from .conftest import sortable
 
@@ -66,6 +66,14 @@ def test_short_tables_leave_few_tokens_to_join(spark, sf0001):
     assert "INSET" in plan[join:]
 
 
+@pytest.mark.parametrize("job", [reports.topic_head_to_head, topic_sentiment.topic_sentiment_rule_based], ids=lambda j: j.__name__)
+def test_only_known_tokens_of_posts_with_a_topic_become_rows(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    [tokens] = [line for line in plan if "Generate posexplode" in line]
+    assert "INSET" in tokens
+    assert any("Filter exists(regexp_extract_all" in line and "INSET" in line for line in plan)
+
+
 def test_texts_do_not_travel_with_the_tokens(spark, sf0001):
     posts = spark.read.parquet(f"{sf0001}/feed_posts.parquet")
     tags, words = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("topic_tags", "lexicon"))
