@@ -26,6 +26,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 20, 4  # a pair at similarity 0.8 shares a band with probability 0.99997
 SMALL_BUCKET = 8  # up to this size all pairs of a bucket are verified
 _ID_BITS = 48
+_SLOTS = 1 << 23  # what is broadcast to find the texts of some documents never has more rows
 
 
 def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,6 +139,18 @@ def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     return _similar(pairs, sets)
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents whose doc_id is in ``ids``.
+
+    A join by doc_id alone would shuffle every text. The hash slots of the
+    wanted ids are broadcast first, so that few other texts are shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS)).alias("slot")
+    slots = ids.select(slot).distinct()
+    likely = documents.select("doc_id", "text", slot).join(F.broadcast(slots), "slot", "left_semi")
+    return likely.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+
+
 def _arcs(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
@@ -217,7 +230,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     found = rows.join(shared, "key")
     weight = found.groupBy("doc_id").agg(F.sum(F.log("n")).alias("weight"))
     buckets = stored(found.select("key", "doc_id").join(weight, "doc_id"), "near_buckets")
-    members = documents.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    members = _texts_of(documents, buckets.select("doc_id").distinct())
     sets = stored(members.mapInArrow(_sets, f"doc_id {id_type}, shingles array<long>"), "near_sets")
 
     links = _links(buckets, sets)

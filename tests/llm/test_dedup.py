@@ -49,6 +49,18 @@ def test_near_duplicate_classes_equal_all_pairs(spark, invented):
     assert {r["doc_id"] for r in kept.collect()} == set(label)
 
 
+def test_texts_that_are_not_wanted_are_left_out_before_the_shuffle(spark):
+    texts = corpus(spark, [f"invented text {i}" for i in range(50)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_dedup._texts_of(texts, texts.where("doc_id % 10 = 3").select("doc_id"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: f"invented text {i}" for i in (3, 13, 23, 33, 43)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin [doc_id") < plan.index("Exchange hashpartitioning(doc_id") < plan.index("BroadcastHashJoin [")
+
+
 def test_copies_that_drift_away_stay_in_one_class(spark):
     """Each text is similar to the next ones only, so no text is near to all others of its class."""
     pick = random.Random(5)
