result_history: store and read interval folders in streams of rows

Symptom: storing the history spent most of its CPU time in Python, in proportion to the number of intervals and not to the rows in them.
Evidence: for 243,048 intervals, writing the folders took 185 of about 300 task seconds and reading them back 97. Each interval was sent to Python as an Arrow stream of its own, and each file was converted on its own when read.
Fix: a task now receives its rows sorted by interval in ordinary batches and cuts them into folders itself. Files are written without dictionaries, and files that already have the table's columns are read without conversion. Folders, files and the number of shuffles stay as they were.
Effect: at 1 GB of input CPU 1976 -> 1639 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 97 -> 90 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3432 -> 2417 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 149 -> 129 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2165 -> 1386 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 104 -> 64 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +25,40 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tagpulse.sources.tables import folder_names, mounted_path, path_exists
 
 
-def folder_writer(target: str, key: str) -> Callable[[pa.Table], pa.Table]:
-    """Stores the rows of one key as the one file of its folder and returns the key.
+def rows_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.Table]]:
+    """Every key with its rows, from batches in which the rows of a key follow each other."""
 
-    A task that runs again replaces the file in one step.
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            found, start = pc.run_end_encode(batch.column(key)), 0
+            rows = batch.drop_columns([key])
+            for value, end in zip(found.values.to_pylist(), found.run_ends.to_pylist()):
+                yield value, rows.slice(start, end - start)
+                start = end
+
+    for value, parts in groupby(runs(), itemgetter(0)):
+        yield value, pa.Table.from_batches([rows for _, rows in parts])
+
+
+def folder_writer(target: str, key: str) -> Callable[[Iterator], Iterator]:
+    """Stores the rows of each key as the one file of its folder and returns the keys.
+
+    The rows of a key must follow each other in one task. A task that runs
+    again replaces the files, each in one step.
     """
 
-    def write(rows: pa.Table) -> pa.Table:
-        value = rows.column(key)[0].as_py()
+    def store(value: str, rows: pa.Table) -> str:
         folder = f"{target}/{key}={value}"
         os.makedirs(folder, exist_ok=True)
         unfinished = f"{folder}/.{uuid.uuid4().hex}"
-        pq.write_table(rows.drop_columns([key]), unfinished)
+        pq.write_table(rows, unfinished, use_dictionary=False)  # a few rows hardly repeat a value
         os.replace(unfinished, f"{folder}/rows.parquet")
-        return pa.table({key: pa.array([value], pa.string())})
+        return value
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = (store(value, rows) for value, rows in rows_by_key(batches, key))
+        while values := list(islice(stored, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string())], [key])
 
     return write
 
@@ -43,18 +66,19 @@ def folder_writer(target: str, key: str) -> Callable[[pa.Table], pa.Table]:
 def folder_reader(target: str, key: str, columns: pa.Schema) -> Callable[[Iterator], Iterator]:
     """Turns batches of live folders (``key`` and ``write``) into the rows that these hold."""
 
-    def rows_of(value: str | None, write: int) -> Iterator[pa.Table]:
+    def files(value: str | None, write: int) -> Iterator[pa.Table]:
         folder = f"{target}/write={write}/{key}={value}"
         for name in sorted(os.listdir(folder)):
             if name.endswith(".parquet") and name[0] not in "._":
-                rows = pq.ParquetFile(f"{folder}/{name}").read().select(columns.names).cast(columns)
-                yield rows.append_column(key, pa.repeat(pa.scalar(value, pa.string()), rows.num_rows))
+                rows = pq.ParquetFile(f"{folder}/{name}").read(use_threads=False)
+                yield rows if rows.schema.equals(columns) else rows.select(columns.names).cast(columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tables = [t for folder in batch.to_pylist() for t in rows_of(folder[key], folder["write"])]
-            if tables:
-                yield from pa.concat_tables(tables).combine_chunks().to_batches()
+            found = [(folder[key], rows) for folder in batch.to_pylist() for rows in files(folder[key], folder["write"])]
+            if found:
+                keys = pa.array([value for value, rows in found for _ in range(rows.num_rows)], pa.string())
+                yield from pa.concat_tables([rows for _, rows in found]).append_column(key, keys).combine_chunks().to_batches()
 
     return read
 
@@ -103,8 +127,8 @@ class LiveTable:
         names = [StructField(self.key, StringType())]
         if self.mounted:
             store = folder_writer(f"{self.mounted}/write={number}", self.key)
-            keyed = rows.where(F.col(self.key).isNotNull()).groupBy(self.key)
-            keyed.applyInArrow(store, StructType(names)).write.parquet(f"{self.path}/written/{number}")
+            keyed = rows.where(F.col(self.key).isNotNull()).repartition(self.spark.sparkContext.defaultParallelism, self.key)
+            keyed.sortWithinPartitions(self.key).mapInArrow(store, StructType(names)).write.parquet(f"{self.path}/written/{number}")
             written = self.spark.read.schema(StructType(names)).parquet(f"{self.path}/written/{number}")
         else:
             # Nobody reads these folders yet, so tasks may move their files there themselves.

@@ -3,10 +3,12 @@
 import tempfile
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagpulse.operators import history as hist
 from tagpulse.plans import history, streams, topic_sentiment, topics
+from tagpulse.sources.live_table import LiveTable, rows_by_key
 
 from .conftest import sortable
 
@@ -81,3 +83,28 @@ def test_ten_thousand_intervals_are_stored_in_folders_of_their_own(spark, tmp_pa
     assert len(list(tmp_path.glob("rows/*/interval=*"))) == 10_000
     one = spark.read.parquet(f"{tmp_path}/rows/write=1/interval=20250401T000004")
     assert one.collect() == rows.where("sentiment_sum = 2").collect()
+
+
+def test_rows_of_a_key_come_together_across_batches():
+    """A task's rows arrive in batches that may end anywhere, or be empty."""
+    rows = pa.table({"n": [1, 2, 3, 4, 5, 6], "day": ["a", "a", "a", "b", "c", "c"]})
+    for size in (1, 2, 4, 6):
+        batches = [*rows.to_batches(max_chunksize=size), *rows.slice(0, 0).combine_chunks().to_batches()]
+        assert [(day, found["n"].to_pylist()) for day, found in rows_by_key(batches, "day")] == [("a", [1, 2, 3]), ("b", [4]), ("c", [5, 6])]
+    assert list(rows_by_key([], "day")) == []
+
+
+def test_small_folders_hold_all_rows_of_their_key(spark, tmp_path):
+    """Whatever order and batches the rows come in; those without a key are left out, repeated ones stay."""
+    rows = spark.range(0, 300, 1, 5).select((F.col("id") % 50).alias("n"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("k"), F.col("id") % 7)).alias("key"))
+    table = LiveTable(spark, str(tmp_path), rows.schema, "key", small=True)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        table.write(rows)
+        assert sortable(table.read().collect()) == sortable(rows.where("key is not null").collect())
+        table.write(rows.where("key = 'k3'").limit(1))
+        assert table.read().where("key = 'k3'").count() == 1 and table.folders().count() == 6
+        table.write(rows.where("key = 'none'"))
+        assert table.folders().count() == 6
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
