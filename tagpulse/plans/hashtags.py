hashtag_cooccurrence: bring copies of a post together before listing its pairs

Symptom: counting hashtag pairs shuffled almost three times the size of the posts table.
Evidence: on 1,076,295 posts (0.07 GB) the first shuffle carried one row per post and pair, 4,962,533 rows and 104 MB, only so that copies of a post count once; the second carried 94 MB of partial counts.
Fix: the first shuffle now carries one row per post with its sorted tags. Pairs are listed after it, once per post, and counted as before. No table is broadcast. A post id with many differing texts still ends in one row, so it was tried with a fifth of the posts under one id: same result, no more time than before.
Effect: at 1 GB of input CPU 515 -> 386 s, shuffle 2.18 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2218 -> 1462 s, shuffle 13.45 -> 4.77 GB, spill 0.00 -> 0.34 GB, read 2.99 -> 2.99 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 494 -> 344 s, shuffle 2.18 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -69,17 +69,18 @@ def hashtag_burst_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooccurrence_edges(posts: DataFrame) -> DataFrame:
     """Per unordered hashtag pair: the number of distinct posts holding both.
 
-    Copies of a post hold the same pairs, so distinct post ids are counted
-    per pair (Spark's distinct aggregation shuffles on (pair, post_id) first,
-    which spreads a hot pair over many tasks).
+    Copies of a post are brought together while it is still one short row, not
+    one row per pair. Each post then lists its pairs once, so that a hot pair
+    comes down to one partial count per task before the second shuffle.
     """
-    tags = ht.distinct_tags_per_row(posts.select("post_id", "text"), keep=["post_id"])
-    pairs = tags.where(F.size("tags") > 1).select(
-        "post_id", F.explode(unordered_pairs(F.col("tags"), "hashtag_a", "hashtag_b")).alias("pr")
-    )
-    return pairs.groupBy(F.col("pr.hashtag_a").alias("hashtag_a"), F.col("pr.hashtag_b").alias("hashtag_b")).agg(
-        F.count_distinct("post_id").alias("posts")
-    )
+    tags = ht.distinct_tags_per_row(posts.select("post_id", "text"), keep=["post_id"]).where(F.size("tags") > 1)
+    texts = tags.groupBy("post_id").agg(F.collect_set("tags").alias("texts"))
+    pairs = F.flatten(F.transform("texts", lambda t: unordered_pairs(t, "hashtag_a", "hashtag_b")))
+    listed = texts.select("post_id", F.size("texts").alias("n"), F.sort_array(pairs).alias("pairs"))
+    # Differing texts of one post may share pairs, which are neighbours now.
+    once = F.filter("pairs", lambda pair, i: (i == 0) | (pair != F.get("pairs", i - 1)))
+    rows = listed.select("post_id", F.explode(F.when(F.col("n") > 1, once).otherwise(F.col("pairs"))).alias("pr"))
+    return rows.groupBy("pr.hashtag_a", "pr.hashtag_b").agg(F.count("post_id").alias("posts"))
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from tagpulse.functions.text import extract_hashtags
 from tagpulse.operators.filters import passing_subscriptions, subscription_test_counts
 from tagpulse.operators.lookups import load_subscriptions
 from tagpulse.operators.ranking import top_k
+from tagpulse.plans.hashtags import cooccurrence_edges
 from tagpulse.sources.tables import read_spread
 
 
@@ -38,3 +39,23 @@ def test_subscription_needs_language_and_tag_or_box(spark, sf0001):
     assert [r.post_id for r in passing_subscriptions(posts, table.where(F.col("sub_id") == first.sub_id)).collect()] == [1]
     counts = subscription_test_counts(posts, [first]).first()
     assert (counts.language_kept, counts.track_kept, counts.box_kept, counts.kept) == (3, 3, 0, 1)
+
+
+def test_pairs_count_each_post_once_whatever_its_copies_hold(spark):
+    posts = spark.createDataFrame(
+        [(1, "#b #a #c"), (1, "#b #a #c"), (1, "#A #b #d"), (2, "#a #b #a"), (3, "#a"), (3, "#b"), (4, None), (5, ""), (None, "#x #y"), (None, "#a #b")],
+        "post_id long, text string",
+    )
+    edges = cooccurrence_edges(posts)
+    assert edges.columns == ["hashtag_a", "hashtag_b", "posts"]
+    assert sorted(map(tuple, edges.collect())) == [
+        ("#a", "#b", 2), ("#a", "#c", 1), ("#a", "#d", 1), ("#b", "#c", 1), ("#b", "#d", 1), ("#x", "#y", 0),
+    ]
+    assert cooccurrence_edges(posts.limit(0)).collect() == []
+
+
+def test_posts_are_shuffled_before_their_pairs_are_listed(spark):
+    posts = spark.createDataFrame([(1, "#a #b")], "post_id long, text string")
+    plan = cooccurrence_edges(posts)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and "hashpartitioning(post_id" in shuffles[1] and "post_id" not in shuffles[0]
