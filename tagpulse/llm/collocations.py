@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +78,11 @@ class PhraseText:
         at = np.flatnonzero(possible)
         return at, checksums[at]
 
-    def words(self, at: np.ndarray) -> pa.Array:
-        """The words at these places."""
+    def written(self, at: np.ndarray, size: int) -> pa.Array:
+        """The phrases of so many words that start at these places, with one blank between words."""
         offsets = pa.py_buffer(self.edges.astype(np.int32))  # words and the gaps between them take turns
         every = pa.Array.from_buffers(pa.string(), len(self.edges) - 1, [None, offsets, pa.py_buffer(self.data)])
-        return every.take(pa.array(2 * at))
+        return pc.binary_join_element_wise(*[every.take(pa.array(2 * (at + i))) for i in range(size)], " ")
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PhraseText, list[str]]]:
@@ -128,12 +129,13 @@ def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
                 places, checksums = text.phrases(size, sieves)
                 _, first, n = np.unique(checksums, return_index=True, return_counts=True)
                 at = places[first]
-                words = [text.words(at + i) if i < size else pa.nulls(len(at), pa.string()) for i in range(3)]
                 language = pa.array(languages, pa.string()).take(pa.array(text.owner[at]))
-                yield pa.RecordBatch.from_arrays([language, *words, pa.array(n, pa.int64())], ["lang", *_WORDS, "n"])
+                yield pa.RecordBatch.from_arrays([language, text.written(at, size), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
-    counts = texts.mapInArrow(count, "lang string, w1 string, w2 string, w3 string, n long").groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
-    return counts.where(F.col("w2").isNull() | (F.col("n") >= least))
+    # Phrases are counted as one text, which makes smaller rows than a column per word.
+    counts = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    kept = counts.where(~F.contains("phrase", F.lit(" ")) | (F.col("n") >= least))
+    return kept.select("lang", *[F.get(F.split("phrase", " "), i).alias(word) for i, word in enumerate(_WORDS)], "n")
 
 
 def _merged(stream: DataFrame, other: DataFrame, on: dict[str, str], how: str = "inner", **values: str) -> DataFrame:

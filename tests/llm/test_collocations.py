@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tagpulse.llm.collocations import collocations
+from tagpulse.llm.collocations import collocations, phrase_counts
 
 
 def expected(docs, least, top, covered=50):
@@ -61,3 +61,15 @@ def test_products_beyond_64_bits_stay_exact(spark):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_phrases_are_shuffled_as_one_text(spark):
+    """Rows with a column per word take more room; the words come apart again after counting."""
+    docs = spark.createDataFrame([("en", "New \t york  city, É É"), (None, "new york"), ("en", "new york"), ("en", None)], "lang string, text string")
+    counts = phrase_counts(docs, 2)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert [line.count("#") for line in plan.splitlines() if "Exchange hashpartitioning" in line] == [2]
+    assert {tuple(r) for r in counts.collect()} == {
+        ("en", "new", None, None, 2), ("en", "york", None, None, 2), ("en", "city", None, None, 1), ("en", "É", None, None, 2),
+        ("en", "new", "york", None, 2), ("und", "new", None, None, 1), ("und", "york", None, None, 1),
+    }
